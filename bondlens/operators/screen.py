@@ -49,8 +49,14 @@ def price_premium_screen(universe: DataFrame, p: Params = DEFAULT) -> DataFrame:
     return universe.where(price_premium_ok(p))
 
 
-BY_DOUBLE_LOW = (F.asc_nulls_last("double_low"), F.asc("code"))
-BY_PRICE_DESC = (F.desc_nulls_last("price"), F.asc("code"))
+def by_double_low() -> tuple[Column, ...]:
+    """Double-low ascending, missing last, then code."""
+    return (F.asc_nulls_last("double_low"), F.asc("code"))
+
+
+def by_price_desc() -> tuple[Column, ...]:
+    """Price descending, then code."""
+    return (F.desc_nulls_last("price"), F.asc("code"))
 
 
 def ranked(df: DataFrame, order: tuple[Column, ...], cols: tuple[str, ...] = LIST_COLUMNS) -> DataFrame:
@@ -61,17 +67,17 @@ def ranked(df: DataFrame, order: tuple[Column, ...], cols: tuple[str, ...] = LIS
 
 def screen_candidates(universe: DataFrame, p: Params = DEFAULT, cols: tuple[str, ...] = LIST_COLUMNS) -> DataFrame:
     """Safe, mid-sized, reasonably priced bonds ranked by lowest double-low; all of them."""
-    return ranked(universe.where(rating_ok(p) & size_ok(p) & price_premium_ok(p)), BY_DOUBLE_LOW, cols)
+    return ranked(universe.where(rating_ok(p) & size_ok(p) & price_premium_ok(p)), by_double_low(), cols)
 
 
 def redemption_watch(universe: DataFrame, p: Params = DEFAULT) -> DataFrame:
     """Bonds priced at or above the watch floor, highest price first."""
-    return ranked(universe.where(F.col("price") >= p.watch_min_price), BY_PRICE_DESC)
+    return ranked(universe.where(F.col("price") >= p.watch_min_price), by_price_desc())
 
 
 def market_ranking(universe: DataFrame) -> DataFrame:
     """The whole tradable market of each run date ranked by double-low."""
-    return ranked(universe, BY_DOUBLE_LOW)
+    return ranked(universe, by_double_low())
 
 
 def top_ranked(df: DataFrame, order: tuple[Column, ...], k: int) -> DataFrame:
@@ -87,9 +93,9 @@ def top_ranked(df: DataFrame, order: tuple[Column, ...], k: int) -> DataFrame:
 def top_candidates(universe: DataFrame, p: Params = DEFAULT) -> DataFrame:
     """The first candidates of each run date."""
     cands = universe.where(rating_ok(p) & size_ok(p) & price_premium_ok(p))
-    return top_ranked(cands, BY_DOUBLE_LOW, p.top_candidates)
+    return top_ranked(cands, by_double_low(), p.top_candidates)
 
 
 def top_watch(universe: DataFrame, p: Params = DEFAULT) -> DataFrame:
     """The highest-priced bonds of each run date's watch list."""
-    return top_ranked(universe.where(F.col("price") >= p.watch_min_price), BY_PRICE_DESC, p.top_watch)
+    return top_ranked(universe.where(F.col("price") >= p.watch_min_price), by_price_desc(), p.top_watch)

@@ -133,9 +133,9 @@ def daily_quotes(quotes: DataFrame, resolved: DataFrame) -> DataFrame:
     chosen = resolved.where(F.col("feed") == "quotes").select(
         "snapshot_date", "segment", "source_date", "as_of", "capture_id"
     )
-    return chosen.join(quotes.drop("segment"), "capture_id").select(
+    return chosen.join(quotes.drop("segment", "captured_at"), "capture_id").select(
         "snapshot_date", "segment", "source_date", "as_of", "capture_id", *[
-            c for c in quotes.columns if c not in ("capture_id", "segment")
+            c for c in quotes.columns if c not in ("capture_id", "segment", "captured_at")
         ]
     )
 

@@ -17,7 +17,11 @@ from bondlens.params import REPORT_COLUMNS
 PLACEHOLDER = "placeholder"
 
 
-def _overwrite_dates(df: DataFrame, path: str, fmt: str = "parquet", **options) -> None:
+def _overwrite_dates(df: DataFrame, path: str, fmt: str = "parquet", rebalance: bool = True, **options) -> None:
+    # Rebalancing on the date lets adaptive execution write about one file per
+    # date while still splitting a crowded date across several tasks.
+    if rebalance:
+        df = df.hint("rebalance", "snapshot_date")
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -75,7 +79,8 @@ def write_candidates_csv(candidates: DataFrame, path: str) -> None:
     Doubles are written in full precision, so they read back to the same value.
     """
     out = candidates.select(*CSV_COLUMNS).repartition("snapshot_date").sortWithinPartitions("snapshot_date", "rank")
-    _overwrite_dates(out, path, fmt="csv", header="true", timestampNTZFormat="yyyy-MM-dd'T'HH:mm:ss")
+    _overwrite_dates(out, path, fmt="csv", rebalance=False, header="true",
+                     timestampNTZFormat="yyyy-MM-dd'T'HH:mm:ss")
 
 
 CANDIDATE_CSV_SCHEMA = (
