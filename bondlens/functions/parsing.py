@@ -15,6 +15,20 @@ from pyspark.sql import functions as F
 # (U+3000 ideographic space included).
 WS = r"[\s\p{Z}]"
 
+# The same white space as explicit characters: tab, line feed, vertical tab,
+# form feed, carriage return, then the Unicode space, line and paragraph
+# separators (U+0020, U+00A0, U+1680, U+2000 to U+200A, U+2028, U+2029,
+# U+202F, U+205F, U+3000).
+WS_CHARS = (
+    "\t\n\x0b\x0c\r"
+    "\u0020\u00a0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
+
+# Characters a plain decimal may contain.
+DECIMAL_CHARS = "0123456789.+-"
+
 # Full-width digits and point, and their ASCII equivalents.
 FULL_WIDTH = "０１２３４５６７８９．"
 ASCII_DIGITS = "0123456789."
@@ -30,7 +44,7 @@ def _col(c: Column | str) -> Column:
 
 def strip_ws(c: Column | str) -> Column:
     """Remove leading and trailing white space, tabs and U+3000 included."""
-    return F.regexp_replace(_col(c), rf"^{WS}+|{WS}+$", "")
+    return F.btrim(_col(c), F.lit(WS_CHARS))
 
 
 def fold_digits(c: Column | str) -> Column:
@@ -49,8 +63,18 @@ def to_double(c: Column | str) -> Column:
     Trims white space, folds full-width digits, then accepts only a plain
     decimal such as '12', '-3.5' or '.5'. '-', '', 'NaN', infinities,
     '1.1.0' and '1d' all give NULL.
+
+    Text made only of digits, points and signs is a plain decimal exactly
+    when the numeric cast accepts it, so a character test replaces a
+    regular expression on this hot path. Most feed values are already plain
+    ASCII and take the first branch; only the rest are trimmed and folded.
     """
-    return decimal_or_null(fold_digits(strip_ws(c)))
+    raw = _col(c)
+    t = fold_digits(strip_ws(raw))
+    return (
+        F.when(F.translate(raw, DECIMAL_CHARS, "") == F.lit(""), raw.try_cast("double"))
+        .when(F.translate(t, DECIMAL_CHARS, "") == F.lit(""), t.try_cast("double"))
+    )
 
 
 def pad_code(c: Column | str) -> Column:

@@ -17,11 +17,20 @@ from bondlens.params import REPORT_COLUMNS
 PLACEHOLDER = "placeholder"
 
 
-def _overwrite_dates(df: DataFrame, path: str, fmt: str = "parquet", rebalance: bool = True, **options) -> None:
-    # Rebalancing on the date lets adaptive execution write about one file per
-    # date while still splitting a crowded date across several tasks.
-    if rebalance:
-        df = df.hint("rebalance", "snapshot_date")
+def by_date(df: DataFrame) -> DataFrame:
+    """Hash-partition on the date so each date is written by one task, one file per date.
+
+    The partition count is fixed to the session's shuffle partitions, so many
+    small dates are written in parallel instead of being coalesced into a
+    single writer. A date's report rows are bounded by the size of the market.
+    """
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(n, "snapshot_date")
+
+
+def _overwrite_dates(df: DataFrame, path: str, fmt: str = "parquet", spread: bool = True, **options) -> None:
+    if spread:
+        df = by_date(df)
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -78,8 +87,8 @@ def write_candidates_csv(candidates: DataFrame, path: str) -> None:
 
     Doubles are written in full precision, so they read back to the same value.
     """
-    out = candidates.select(*CSV_COLUMNS).repartition("snapshot_date").sortWithinPartitions("snapshot_date", "rank")
-    _overwrite_dates(out, path, fmt="csv", rebalance=False, header="true",
+    out = by_date(candidates.select(*CSV_COLUMNS)).sortWithinPartitions("snapshot_date", "rank")
+    _overwrite_dates(out, path, fmt="csv", spread=False, header="true",
                      timestampNTZFormat="yyyy-MM-dd'T'HH:mm:ss")
 
 
