@@ -15,12 +15,22 @@ from bondlens.functions.parsing import round2
 from bondlens.params import DEFAULT, REGIME_LABELS, Params
 
 
+def exact_mean(name: str) -> Column:
+    """Mean of a price column, summed as decimals so the result is exact and order-free.
+
+    A floating-point sum depends on how rows are split across tasks, which
+    can move a mean across a rounding tie; feed prices are short decimals,
+    so their decimal sum is exact.
+    """
+    return F.avg(F.col(name).cast("decimal(28,10)")).cast("double")
+
+
 def _daily_stats(universe: DataFrame, p: Params) -> DataFrame:
     lo, hi = p.double_low_cuts
     return universe.groupBy("snapshot_date").agg(
         F.count(F.lit(1)).alias("tradable_count"),
         F.median("price").alias("price_median"),
-        F.avg("price").alias("price_mean"),
+        exact_mean("price").alias("price_mean"),
         F.median("premium").alias("premium_median"),
         F.median("double_low").alias("dl_median"),
         F.count_if(F.col("price") < p.cheap_price).alias("cheap_count"),

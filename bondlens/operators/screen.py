@@ -49,14 +49,24 @@ def price_premium_screen(universe: DataFrame, p: Params = DEFAULT) -> DataFrame:
     return universe.where(price_premium_ok(p))
 
 
+# After the documented keys, the other list columns break remaining ties, so
+# a ranking never depends on how rows are partitioned; only rows identical
+# in every listed column are left in either order.
+TIE_BREAK = ("segment", "name", "price", "premium", "rating", "issue_size", "years_left", "anchor", "is_overpriced")
+
+
+def _then(*first: Column) -> tuple[Column, ...]:
+    return (*first, *[F.asc_nulls_last(c) for c in TIE_BREAK])
+
+
 def by_double_low() -> tuple[Column, ...]:
     """Double-low ascending, missing last, then code."""
-    return (F.asc_nulls_last("double_low"), F.asc("code"))
+    return _then(F.asc_nulls_last("double_low"), F.asc("code"))
 
 
 def by_price_desc() -> tuple[Column, ...]:
     """Price descending, then code."""
-    return (F.desc_nulls_last("price"), F.asc("code"))
+    return _then(F.desc_nulls_last("price"), F.asc("code"))
 
 
 def ranked(df: DataFrame, order: tuple[Column, ...], cols: tuple[str, ...] = LIST_COLUMNS) -> DataFrame:

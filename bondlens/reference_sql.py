@@ -190,7 +190,7 @@ watch_ranked AS (
 stats AS (
   SELECT r.run_date AS snapshot_date,
          CAST(count(u.snapshot_date) AS BIGINT) AS tradable_count,
-         median(u.price) AS price_median, avg(u.price) AS price_mean,
+         median(u.price) AS price_median, CAST(avg(CAST(u.price AS DECIMAL(28, 10))) AS DOUBLE) AS price_mean,
          median(u.premium) AS premium_median, median(u.double_low) AS dl_median,
          CAST(count(*) FILTER (WHERE u.price < 115) AS BIGINT) AS cheap_count,
          CAST(count(*) FILTER (WHERE u.price >= 130) AS BIGINT) AS watch_count,
