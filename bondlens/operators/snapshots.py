@@ -181,3 +181,17 @@ def input_check(quotes_per_run: DataFrame, terms_per_run: DataFrame, resolved: D
 def rows_per_run(df: DataFrame) -> DataFrame:
     """Row count of each capture run."""
     return df.groupBy("capture_id").agg(F.count(F.lit(1)).alias("rows"))
+
+
+def select_source(rows: DataFrame, priority: list[str], source_col: str = "source") -> DataFrame:
+    """Per run date, every row of the first source in priority order that has rows.
+
+    Sources are never blended: a date served by a live mirror ignores the
+    saved snapshot and older files entirely. Sources not in the list never serve.
+    """
+    order = F.create_map(*[x for i, s in enumerate(priority) for x in (F.lit(s), F.lit(i))])
+    ranked = rows.withColumn("_priority", F.element_at(order, F.col(source_col)))
+    best = ranked.where(F.col("_priority").isNotNull()).groupBy("snapshot_date").agg(
+        F.min("_priority").alias("_priority")
+    )
+    return ranked.join(best, ["snapshot_date", "_priority"], "left_semi").drop("_priority")

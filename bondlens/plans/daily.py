@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from bondlens.operators import market, normalize, screen, snapshots, valuation
 from bondlens.params import DEFAULT, Params
+from bondlens.plans.sizing import broadcast_if_small
 from bondlens.sources.tables import Captures
 
 
@@ -53,13 +54,24 @@ class DailyScreen:
         c = self.captures
         return snapshots.resolve_snapshots(c.capture_log, c.run_dates, self.p)
 
+    @cached_property
+    def serving(self) -> DataFrame:
+        """The chosen runs, broadcast to the row-level joins when their size allows.
+
+        One row per run date, segment and feed: bounded by the calendar and
+        the number of segments, never by the number of quote rows. Broadcasting
+        it lets quote rows join their run where they are scanned, without a
+        shuffle of the raw rows.
+        """
+        return broadcast_if_small(self.resolved)
+
     @cached_property
     def daily_quotes(self) -> DataFrame:
-        return snapshots.daily_quotes(self.quote_rows, self.resolved)
+        return snapshots.daily_quotes(self.quote_rows, self.serving)
 
     @cached_property
     def daily_terms(self) -> DataFrame:
-        return snapshots.daily_terms(self.terms_valued, self.resolved)
+        return snapshots.daily_terms(self.terms_valued, self.serving)
 
     @cached_property
     def input_check(self) -> DataFrame:
@@ -74,7 +86,7 @@ class DailyScreen:
     # Valuation and screens.
     @cached_property
     def enriched(self) -> DataFrame:
-        return valuation.enriched_bonds(self.daily_quotes, self.terms_valued, self.resolved, self.p)
+        return valuation.enriched_bonds(self.daily_quotes, self.terms_valued, self.serving, self.p)
 
     @cached_property
     def universe(self) -> DataFrame:

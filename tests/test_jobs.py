@@ -159,3 +159,24 @@ def test_backfill_twice_is_idempotent(spark, tmp_path, data_dir):
     assert sorted(first) == sorted(second)
     legacy = history.import_legacy(Captures(spark, root).legacy_history).count()
     assert len(second) > legacy
+
+
+def test_select_source_never_blends(spark):
+    d1, d2 = dt.date(2026, 8, 21), dt.date(2026, 8, 22)
+    rows = spark.createDataFrame(
+        [(d1, "mirror-b", 1)] + [(d1, "cache", i) for i in range(100)] + [(d2, "cache", 7), (d2, "legacy", 8),
+                                                                          (d2, "unknown", 9)],
+        "snapshot_date date, source string, v int",
+    )
+    got = snapshots.select_source(rows, ["mirror-a", "mirror-b", "mirror-c", "cache", "legacy"])
+    assert sorted((r.snapshot_date, r.source, r.v) for r in got.collect()) == [(d1, "mirror-b", 1), (d2, "cache", 7)]
+
+
+def test_report_columns_labels(spark, data_dir):
+    from bondlens.operators.reports import report_columns
+    from bondlens.params import REPORT_COLUMNS, REPORT_LABELS_CN
+    from bondlens.plans.daily import DailyScreen
+
+    enriched = DailyScreen.from_folder(spark, f"{data_dir}/sf0.001").enriched
+    assert report_columns(enriched).columns == list(REPORT_COLUMNS)
+    assert report_columns(enriched, "cn").columns == list(REPORT_LABELS_CN)
