@@ -394,7 +394,7 @@ def report_tables_write(spark: SparkSession, root: str) -> DataFrame:
     s = _screen(spark, root)
     out = backfill.Layout(new_run_dir(spark, "report_tables_write"))
     dates = s.captures.run_dates.select(F.col("run_date").alias("snapshot_date"))
-    outputs = backfill.screen_outputs(s.universe, s.captures.run_dates)
+    outputs = backfill.screen_outputs(s.universe, s.captures.run_dates, rows_per_date=s.rows_per_date)
     store.write_report_tables(outputs, out.reports, dates)
     counts = [
         store.dated_row_counts(spark, f"{out.reports}/{name}").select(F.lit(name).alias("dataset"), "snapshot_date", "rows")
@@ -410,7 +410,8 @@ def candidates_csv_export(spark: SparkSession, root: str) -> DataFrame:
     """All candidates exported as one CSV per date; returns the files read back."""
     s = _screen(spark, root)
     path = f"{new_run_dir(spark, 'candidates_csv_export')}/candidates_csv"
-    store.write_candidates_csv(screen.screen_candidates(s.universe, cols=store.CSV_COLUMNS), path)
+    cands = screen.screen_candidates(s.universe, cols=store.CSV_COLUMNS, rows_per_date=s.rows_per_date)
+    store.write_candidates_csv(cands, path)
     return store.read_candidates_csv(spark, path).select(*store.CSV_COLUMNS)
 
 

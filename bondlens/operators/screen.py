@@ -69,25 +69,75 @@ def by_price_desc() -> tuple[Column, ...]:
     return _then(F.desc_nulls_last("price"), F.asc("code"))
 
 
-def ranked(df: DataFrame, order: tuple[Column, ...], cols: tuple[str, ...] = LIST_COLUMNS) -> DataFrame:
-    """Number rows 1, 2, ... per run date in the given order, across all segments."""
-    w = Window.partitionBy("snapshot_date").orderBy(*order)
-    return df.withColumn("rank", F.row_number().over(w)).select(*cols)
+# Rows one task may rank; a date expected to exceed it is split into key ranges.
+ROWS_PER_TASK = 2_000_000
+
+
+def ranked(df: DataFrame, order: tuple[Column, ...], cols: tuple[str, ...] = LIST_COLUMNS,
+           key: str | None = None, descending: bool = False, rows_per_date: int | None = None,
+           rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """Number rows 1, 2, ... per run date in the given order, across all segments.
+
+    A date normally fits one task and is numbered by one window partition.
+    When rows_per_date (an upper bound from the scrape sizes) says a date may
+    not, the date is cut into ranges of its leading sort key first, so no
+    single task ranks more than about rows_per_task rows.
+    """
+    if key is None or rows_per_date is None or rows_per_date <= rows_per_task:
+        w = Window.partitionBy("snapshot_date").orderBy(*order)
+        return df.withColumn("rank", F.row_number().over(w)).select(*cols)
+    buckets = min(1024, -(-rows_per_date // rows_per_task))
+    return ranked_in_ranges(df, order, key, descending, buckets).select(*cols)
+
+
+def ranked_in_ranges(df: DataFrame, order: tuple[Column, ...], key: str, descending: bool,
+                     buckets: int) -> DataFrame:
+    """Exact per-date numbering computed over key ranges of each date.
+
+    Range bounds are approximate quantiles of the leading key per date. A row's
+    range depends on its leading key alone, so rows equal on it share a range
+    and ranges follow the sort order; NULL keys form the last range. Rows are
+    numbered within (date, range), then shifted by the row counts of the
+    date's earlier ranges, which gives exactly the one-window numbering.
+    """
+    from bondlens.plans.sizing import broadcast_if_small
 
+    fractions = [i / buckets for i in range(1, buckets)]
+    bounds = df.groupBy("snapshot_date").agg(
+        F.percentile_approx(key, fractions, 10000).alias("_bounds")
+    )
+    k = F.col(key)
+    beyond = (lambda b: b > k) if descending else (lambda b: b < k)
+    with_range = df.join(broadcast_if_small(bounds), "snapshot_date").withColumn(
+        "_range", F.when(k.isNull(), F.lit(buckets)).otherwise(F.size(F.filter("_bounds", beyond)))
+    ).drop("_bounds")
+    local = Window.partitionBy("snapshot_date", "_range").orderBy(*order)
+    numbered = with_range.withColumn("_local", F.row_number().over(local))
+    sizes = with_range.groupBy("snapshot_date", "_range").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy("snapshot_date").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(
+        "snapshot_date", "_range", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset")
+    )
+    out = numbered.join(broadcast_if_small(offsets), ["snapshot_date", "_range"])
+    return out.withColumn("rank", (F.col("_offset") + F.col("_local")).cast("int"))
 
-def screen_candidates(universe: DataFrame, p: Params = DEFAULT, cols: tuple[str, ...] = LIST_COLUMNS) -> DataFrame:
+
+def screen_candidates(universe: DataFrame, p: Params = DEFAULT, cols: tuple[str, ...] = LIST_COLUMNS,
+                      rows_per_date: int | None = None) -> DataFrame:
     """Safe, mid-sized, reasonably priced bonds ranked by lowest double-low; all of them."""
-    return ranked(universe.where(rating_ok(p) & size_ok(p) & price_premium_ok(p)), by_double_low(), cols)
+    cands = universe.where(rating_ok(p) & size_ok(p) & price_premium_ok(p))
+    return ranked(cands, by_double_low(), cols, "double_low", False, rows_per_date)
 
 
-def redemption_watch(universe: DataFrame, p: Params = DEFAULT) -> DataFrame:
+def redemption_watch(universe: DataFrame, p: Params = DEFAULT, rows_per_date: int | None = None) -> DataFrame:
     """Bonds priced at or above the watch floor, highest price first."""
-    return ranked(universe.where(F.col("price") >= p.watch_min_price), by_price_desc())
+    watch = universe.where(F.col("price") >= p.watch_min_price)
+    return ranked(watch, by_price_desc(), LIST_COLUMNS, "price", True, rows_per_date)
 
 
-def market_ranking(universe: DataFrame) -> DataFrame:
+def market_ranking(universe: DataFrame, rows_per_date: int | None = None) -> DataFrame:
     """The whole tradable market of each run date ranked by double-low."""
-    return ranked(universe, by_double_low())
+    return ranked(universe, by_double_low(), LIST_COLUMNS, "double_low", False, rows_per_date)
 
 
 def top_ranked(df: DataFrame, order: tuple[Column, ...], k: int) -> DataFrame:

@@ -180,3 +180,16 @@ def test_report_columns_labels(spark, data_dir):
     enriched = DailyScreen.from_folder(spark, f"{data_dir}/sf0.001").enriched
     assert report_columns(enriched).columns == list(REPORT_COLUMNS)
     assert report_columns(enriched, "cn").columns == list(REPORT_LABELS_CN)
+
+
+@pytest.mark.parametrize("buckets", [2, 7, 64])
+def test_ranges_number_exactly_like_one_window(spark, data_dir, buckets):
+    from bondlens.operators import screen
+    from bondlens.plans.daily import DailyScreen
+
+    universe = DailyScreen.from_folder(spark, f"{data_dir}/odd").universe.cache()
+    for key, desc, order in (("double_low", False, screen.by_double_low()), ("price", True, screen.by_price_desc())):
+        whole = screen.ranked(universe, order)
+        split = screen.ranked_in_ranges(universe, order, key, desc, buckets).select(*whole.columns)
+        assert whole.exceptAll(split).count() == 0 and split.exceptAll(whole).count() == 0
+    universe.unpersist()
