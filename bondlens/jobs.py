@@ -262,6 +262,18 @@ def candidate_days(spark: SparkSession, root: str) -> DataFrame:
     return movements.candidate_days(_screen(spark, root).candidates, DEFAULT.top_candidates)
 
 
+def candidate_streaks(spark: SparkSession, root: str) -> DataFrame:
+    """Each bond's longest and current run of consecutive run dates on the candidate list."""
+    s = _screen(spark, root)
+    return movements.candidate_streaks(s.candidates, s.captures.run_dates)
+
+
+def anchor_discount_ranking(spark: SparkSession, root: str) -> DataFrame:
+    """Candidates ranked by price over buy ceiling, cheapest against their own anchor first."""
+    s = _screen(spark, root)
+    return screen.anchor_discount_ranking(s.universe, rows_per_date=s.rows_per_date)
+
+
 def top20_turnover(spark: SparkSession, root: str) -> DataFrame:
     """Entries into and exits from the top 20 between consecutive run dates."""
     s = _screen(spark, root)
@@ -296,6 +308,13 @@ def capture_audit(spark: SparkSession, root: str) -> DataFrame:
     return audit
 
 
+def quarantine_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Raw quote rows of every scrape run the capture audit does not trust, with the run's verdict."""
+    s = _screen(spark, root)
+    audit = monitoring.capture_audit(s.quote_rows, s.captures.capture_log)
+    return monitoring.quarantine(s.captures.quote_capture, audit)
+
+
 # History.
 
 def _history(spark: SparkSession, root: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bondlens.functions.parsing import seconds_between
+from bondlens.plans.sizing import broadcast_if_small
 
 
 def landing_latency(quote_capture: DataFrame, capture_log: DataFrame, late_after_s: int = 86400) -> DataFrame:
@@ -61,9 +62,14 @@ def capture_audit(quotes: DataFrame, capture_log: DataFrame) -> DataFrame:
 
 
 def quarantine(quote_capture: DataFrame, audit: DataFrame) -> DataFrame:
-    """Raw quote rows of runs whose audit verdict is not 'ok', tagged with the verdict."""
+    """Raw quote rows of runs whose audit verdict is not 'ok', tagged with the verdict.
+
+    The audit holds one row per scrape run, so the untrusted runs are
+    broadcast when their count allows and the raw rows are filtered where
+    they are scanned, without a shuffle.
+    """
     bad = audit.where(F.col("verdict") != "ok").select("capture_id", "verdict")
-    return quote_capture.join(bad, "capture_id")
+    return quote_capture.join(broadcast_if_small(bad), "capture_id").select(*quote_capture.columns, "verdict")
 
 
 def clause_parse_coverage(terms_valued: DataFrame) -> DataFrame:

@@ -1,10 +1,12 @@
-"""Changes over time: flag flips, candidate tenure, top-list turnover and rating moves."""
+"""Changes over time: flag flips, candidate tenure and streaks, top-list turnover and rating moves."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from bondlens.plans.sizing import broadcast_if_small
+
 
 def overpriced_flag_flips(universe: DataFrame) -> DataFrame:
     """Bonds whose overpriced flag changed from one tradable date to the next."""
@@ -81,3 +83,45 @@ def rating_migrations(terms_valued: DataFrame, capture_log: DataFrame) -> DataFr
     return moved.withColumn(
         "direction", F.when(F.col("rank") < F.col("prev_rank"), F.lit("down")).otherwise(F.lit("up"))
     ).withColumn("prev_rank", F.col("prev_rank").cast("int")).withColumn("rank", F.col("rank").cast("int"))
+
+
+def candidate_streaks(candidates: DataFrame, run_dates: DataFrame) -> DataFrame:
+    """Per bond, its runs of consecutive run dates on the candidate list.
+
+    Run dates are numbered in calendar order; a bond's dates on the list,
+    numbered in the same order, form islands where the two numbers keep
+    the same difference. Each island is one streak. The longest streak
+    wins ties by its later start; the current streak is the one reaching
+    the last run date (0 days when the bond is off the list then).
+
+    The calendar numbering is one small window over the run calendar, which
+    holds one row per day; the bond-level work is partitioned by bond.
+    """
+    days = run_dates.select(
+        F.col("run_date").alias("snapshot_date"), F.row_number().over(Window.orderBy("run_date")).alias("day_no")
+    )
+    last_day = days.select(F.max("day_no")).scalar()
+    on_list = candidates.select("segment", "code", "snapshot_date").distinct().join(
+        broadcast_if_small(days), "snapshot_date"
+    )
+    w = Window.partitionBy("segment", "code").orderBy("day_no")
+    islands = on_list.withColumn("island", F.col("day_no") - F.row_number().over(w))
+    streaks = islands.groupBy("segment", "code", "island").agg(
+        F.count(F.lit(1)).alias("days"),
+        F.min("snapshot_date").alias("start_date"),
+        F.max("snapshot_date").alias("end_date"),
+        F.max("day_no").alias("last_no"),
+    )
+    per_bond = streaks.groupBy("segment", "code").agg(
+        F.count(F.lit(1)).alias("streaks"),
+        F.max(F.struct("days", "start_date", "end_date")).alias("longest"),
+        F.coalesce(F.max(F.when(F.col("last_no") == last_day, F.col("days"))), F.lit(0)).alias("current_days"),
+    )
+    return per_bond.select(
+        "segment", "code", "streaks",
+        F.col("longest.days").alias("longest_days"),
+        F.col("longest.start_date").alias("longest_start"),
+        F.col("longest.end_date").alias("longest_end"),
+        F.col("current_days").cast("bigint").alias("current_days"),
+        (F.col("current_days") > 0).alias("running"),
+    )

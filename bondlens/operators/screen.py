@@ -159,3 +159,26 @@ def top_candidates(universe: DataFrame, p: Params = DEFAULT) -> DataFrame:
 def top_watch(universe: DataFrame, p: Params = DEFAULT) -> DataFrame:
     """The highest-priced bonds of each run date's watch list."""
     return top_ranked(universe.where(F.col("price") >= p.watch_min_price), by_price_desc(), p.top_watch)
+
+
+DISCOUNT_COLUMNS = (
+    "snapshot_date", "rank", "segment", "code", "name", "price", "anchor", "buy_ceiling", "anchor_source",
+    "to_ceiling", "headroom", "double_low", "is_overpriced",
+)
+
+
+def anchor_discount_ranking(universe: DataFrame, p: Params = DEFAULT, rows_per_date: int | None = None) -> DataFrame:
+    """Candidates with a positive anchor ranked by price over buy ceiling, cheapest first.
+
+    to_ceiling is price / buy_ceiling (below 1 means under the ceiling) and
+    headroom is buy_ceiling - price; ties go by code. Ranking by the ratio to
+    the ceiling is ranking by the ratio to the anchor, since the buffer is a
+    fixed factor.
+    """
+    cands = universe.where(rating_ok(p) & size_ok(p) & price_premium_ok(p) & (F.col("anchor") > 0))
+    valued = cands.withColumns({
+        "to_ceiling": F.col("price") / F.col("buy_ceiling"),
+        "headroom": F.col("buy_ceiling") - F.col("price"),
+    })
+    order = _then(F.asc("to_ceiling"), F.asc("code"))
+    return ranked(valued, order, DISCOUNT_COLUMNS, "to_ceiling", False, rows_per_date)

@@ -358,7 +358,7 @@ SELECT q.capture_id, count(*) AS rows, count(DISTINCT q.page_no) AS pages,
        bool_or(l.capture_id IS NOT NULL) AS logged
 FROM quote_capture q LEFT JOIN capture_log l ON l.capture_id = q.capture_id
 GROUP BY q.capture_id""")
-CAPTURE_AUDIT_SQL = _with("""
+_AUDIT = """
 SELECT ids.capture_id, l.segment, l.status, l.pages_landed,
        CAST(coalesce(a.pages_seen, 0) AS BIGINT) AS pages_seen, CAST(coalesce(a.rows, 0) AS BIGINT) AS rows,
        CAST(coalesce(a.rows, 0) - coalesce(a.pairs, 0) AS BIGINT) AS repeated_rows,
@@ -369,7 +369,13 @@ FROM (SELECT capture_id FROM capture_log WHERE feed = 'quotes' UNION SELECT capt
 LEFT JOIN capture_log l ON l.capture_id = ids.capture_id
 LEFT JOIN (SELECT capture_id, count(*) AS rows, count(DISTINCT page_no) AS pages_seen,
                   count(DISTINCT (page_no, code)) AS pairs
-           FROM qr GROUP BY capture_id) a ON a.capture_id = ids.capture_id""")
+           FROM qr GROUP BY capture_id) a ON a.capture_id = ids.capture_id"""
+CAPTURE_AUDIT_SQL = _with(_AUDIT)
+QUARANTINE_ROWS_SQL = _with(f"""
+SELECT q.capture_id, q.page_no, q.captured_at, q.landed_at, q.f12, q.f14, q.f2, q.f3, q.f227, q.f235,
+       q.f236, q.f237, q.f240, a.verdict
+FROM quote_capture q JOIN ({_AUDIT}) a ON a.capture_id = q.capture_id
+WHERE a.verdict <> 'ok'""")
 HISTORY_IMPORT_LEGACY_SQL = _with("SELECT * FROM legacy")
 NEW_HISTORY_ROWS_SQL = _with("SELECT * FROM new_rows")
 HISTORY_TABLE_SQL = _with("SELECT * FROM hist")
@@ -421,6 +427,28 @@ SELECT segment, code, count(DISTINCT snapshot_date) AS days, min(snapshot_date)
        max(snapshot_date) AS last_date, CAST(min(rank) AS INTEGER) AS best_rank,
        count(DISTINCT snapshot_date) FILTER (WHERE rank <= 20) AS top20_days
 FROM cands_ranked GROUP BY segment, code""")
+CANDIDATE_STREAKS_SQL = _with("""
+, days AS (SELECT run_date AS snapshot_date, row_number() OVER (ORDER BY run_date) AS day_no FROM run_dates)
+, on_list AS (SELECT DISTINCT c.segment, c.code, c.snapshot_date, d.day_no
+              FROM cands_ranked c JOIN days d ON d.snapshot_date = c.snapshot_date)
+, islands AS (SELECT *, day_no - row_number() OVER (PARTITION BY segment, code ORDER BY day_no) AS island FROM on_list)
+, streaks AS (SELECT segment, code, island, count(*) AS days, min(snapshot_date) AS start_date,
+                     max(snapshot_date) AS end_date, max(day_no) AS last_no
+              FROM islands GROUP BY segment, code, island)
+, best AS (SELECT * FROM streaks
+           QUALIFY row_number() OVER (PARTITION BY segment, code ORDER BY days DESC, start_date DESC) = 1)
+SELECT b.segment, b.code, a.streaks, b.days AS longest_days, b.start_date AS longest_start,
+       b.end_date AS longest_end, a.current_days, a.current_days > 0 AS running
+FROM best b JOIN (
+  SELECT segment, code, count(*) AS streaks,
+         CAST(coalesce(max(days) FILTER (WHERE last_no = (SELECT count(*) FROM run_dates)), 0) AS BIGINT) AS current_days
+  FROM streaks GROUP BY segment, code) a ON a.segment = b.segment AND a.code = b.code""")
+ANCHOR_DISCOUNT_RANKING_SQL = _with("""
+SELECT snapshot_date,
+       CAST(row_number() OVER (PARTITION BY snapshot_date ORDER BY price / buy_ceiling, code) AS INTEGER) AS rank,
+       segment, code, name, price, anchor, buy_ceiling, anchor_source, price / buy_ceiling AS to_ceiling,
+       buy_ceiling - price AS headroom, double_low, is_overpriced
+FROM cands WHERE anchor > 0""")
 TOP20_TURNOVER_SQL = _with("""
 SELECT d.run_date AS snapshot_date,
   (SELECT count(*) FROM (SELECT DISTINCT segment, code FROM cands_ranked WHERE rank <= 20 AND snapshot_date = d.run_date

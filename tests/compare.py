@@ -72,6 +72,7 @@ RANK_KEYS = {
     "top_candidates": (("double_low", "code"), False),
     "redemption_watch": (("price", "code"), True),
     "top_watch": (("price", "code"), True),
+    "anchor_discount_ranking": (("to_ceiling", "code"), False),
 }
 
 
