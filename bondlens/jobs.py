@@ -404,7 +404,7 @@ def snapshot_store_write(spark: SparkSession, root: str) -> DataFrame:
         "f12", "f14", "f2", "f3", "f227", "f235", "f236", "f237", "f240",
     )
     path = f"{new_run_dir(spark, 'snapshot_store_write')}/snapshots"
-    store.write_snapshots(raw, path)
+    store.write_snapshots(raw, path, s.rows_per_date)
     return spark.read.parquet(path).select(*raw.columns)
 
 
@@ -414,7 +414,7 @@ def report_tables_write(spark: SparkSession, root: str) -> DataFrame:
     out = backfill.Layout(new_run_dir(spark, "report_tables_write"))
     dates = s.captures.run_dates.select(F.col("run_date").alias("snapshot_date"))
     outputs = backfill.screen_outputs(s.universe, s.captures.run_dates, rows_per_date=s.rows_per_date)
-    store.write_report_tables(outputs, out.reports, dates)
+    store.write_report_tables(outputs, out.reports, dates, s.rows_per_date)
     counts = [
         store.dated_row_counts(spark, f"{out.reports}/{name}").select(F.lit(name).alias("dataset"), "snapshot_date", "rows")
         for name in store.REPORT_DATASETS

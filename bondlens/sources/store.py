@@ -17,20 +17,36 @@ from bondlens.params import REPORT_COLUMNS
 PLACEHOLDER = "placeholder"
 
 
-def by_date(df: DataFrame) -> DataFrame:
+# Rows one task writes into one date's folder; a date that may hold more is
+# written by several tasks, as several files.
+ROWS_PER_FILE = 2_000_000
+
+
+def by_date(df: DataFrame, rows_per_date: int | None = None, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
     """Hash-partition on the date so each date is written by one task, one file per date.
 
     The partition count is fixed to the session's shuffle partitions, so many
     small dates are written in parallel instead of being coalesced into a
-    single writer. A date's report rows are bounded by the size of the market.
+    single writer. When rows_per_date (an upper bound on a date's rows) says a
+    date may exceed rows_per_file, each date is cut into pieces first: rank
+    ranges for ranked lists, a hash of the whole row otherwise. Then no
+    single task writes a whole large date.
     """
     n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartition(n, "snapshot_date")
-
-
-def _overwrite_dates(df: DataFrame, path: str, fmt: str = "parquet", spread: bool = True, **options) -> None:
+    if rows_per_date is None or rows_per_date <= rows_per_file:
+        return df.repartition(n, "snapshot_date")
+    pieces = -(-rows_per_date // rows_per_file)
+    if "rank" in df.columns:
+        piece = F.floor((F.col("rank") - F.lit(1)) / F.lit(rows_per_file))
+    else:
+        piece = F.pmod(F.hash(*df.columns), F.lit(pieces))
+    return df.repartition(n, F.col("snapshot_date"), piece)
+
+
+def _overwrite_dates(df: DataFrame, path: str, fmt: str = "parquet", spread: bool = True,
+                     rows_per_date: int | None = None, **options) -> None:
     if spread:
-        df = by_date(df)
+        df = by_date(df, rows_per_date)
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -49,9 +65,9 @@ def with_placeholders(df: DataFrame, dates: DataFrame) -> DataFrame:
     return marked.unionByName(filler, allowMissingColumns=True)
 
 
-def write_dated(df: DataFrame, path: str, dates: DataFrame) -> None:
+def write_dated(df: DataFrame, path: str, dates: DataFrame, rows_per_date: int | None = None) -> None:
     """Replace the given dates of a dated dataset with these rows (none is allowed)."""
-    _overwrite_dates(with_placeholders(df, dates), path)
+    _overwrite_dates(with_placeholders(df, dates), path, rows_per_date=rows_per_date)
 
 
 def read_dated(spark: SparkSession, path: str) -> DataFrame:
@@ -71,15 +87,16 @@ CSV_COLUMNS = ("snapshot_date", "rank", *REPORT_COLUMNS)
 REPORT_DATASETS = ("universe", "candidates", "watch", "summary")
 
 
-def write_report_tables(reports: dict[str, DataFrame], path: str, dates: DataFrame) -> None:
+def write_report_tables(reports: dict[str, DataFrame], path: str, dates: DataFrame,
+                        rows_per_date: int | None = None) -> None:
     """Write the four report datasets of the given dates under path/<dataset>."""
     for name in REPORT_DATASETS:
-        write_dated(reports[name], f"{path}/{name}", dates)
+        write_dated(reports[name], f"{path}/{name}", dates, rows_per_date)
 
 
-def write_snapshots(raw_board: DataFrame, path: str) -> None:
+def write_snapshots(raw_board: DataFrame, path: str, rows_per_date: int | None = None) -> None:
     """Save raw quote rows under their snapshot date; a rerun of a date replaces its rows."""
-    _overwrite_dates(raw_board, path)
+    _overwrite_dates(raw_board, path, rows_per_date=rows_per_date)
 
 
 def write_candidates_csv(candidates: DataFrame, path: str) -> None:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from bondlens.operators import history, snapshots
 from bondlens.plans import backfill
 from bondlens.sources import store
-from bondlens.sources.history_store import append_history, read_history
+from bondlens.sources.history_store import append_history, read_history, replace_history_dates
 from bondlens.sources.tables import SCHEMAS, Captures
 from bondlens.streaming import incremental, markers
 
@@ -95,6 +95,33 @@ def test_rerun_with_no_rows_clears_a_date(spark, tmp_path):
     assert [r.code for r in store.read_dated(spark, path).collect()] == ["a"]
 
 
+def test_large_dates_are_written_by_several_tasks(spark, tmp_path):
+    d = dt.date(2026, 8, 21)
+    rows = spark.createDataFrame([(d, r, f"{r:06d}") for r in range(1, 11)], "snapshot_date date, rank int, code string")
+    spread = store.by_date(rows, rows_per_date=10, rows_per_file=3)
+    assert spread.select(F.spark_partition_id()).distinct().count() > 1
+    small = store.by_date(rows, rows_per_date=10)
+    assert small.select(F.spark_partition_id()).distinct().count() == 1
+    unranked = store.by_date(rows.drop("rank"), rows_per_date=10, rows_per_file=3)
+    assert unranked.select(F.spark_partition_id()).distinct().count() > 1
+    path = str(tmp_path / "universe")
+    store.write_dated(rows, path, rows.select("snapshot_date").distinct(), rows_per_date=10)
+    assert sorted(r.rank for r in store.read_dated(spark, path).collect()) == list(range(1, 11))
+
+
+def test_replacing_history_dates_keeps_the_rest_of_the_year(spark, tmp_path):
+    path = str(tmp_path / "history")
+    d1, d2, d3 = dt.date(2025, 12, 31), dt.date(2026, 1, 2), dt.date(2026, 1, 3)
+    first = history_rows(spark, [
+        (d, 1.0, 1.0, 1.0, 1.0, 1, 1, 1, "high", True, "screen") for d in (d1, d2, d3)
+    ])
+    append_history(spark, first, path)
+    again = history_rows(spark, [(d2, 2.0, 2.0, 2.0, 2.0, 2, 2, 2, "low", False, "screen")])
+    replace_history_dates(again, path)
+    got = {r.snapshot_date: r.price_median for r in read_history(spark, path).collect()}
+    assert got == {d1: 1.0, d2: 2.0, d3: 1.0}
+
+
 def split_parquet(src, dest_dir, parts, key):
     """Copy a parquet table into several files ordered by key, so a stream sees it arrive in steps."""
     table = pq.read_table(src).sort_by(key)
