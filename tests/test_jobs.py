@@ -5,6 +5,7 @@ import uuid
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from bondlens.operators import history, snapshots
@@ -199,6 +200,32 @@ def test_select_source_never_blends(spark):
     assert sorted((r.snapshot_date, r.source, r.v) for r in got.collect()) == [(d1, "mirror-b", 1), (d2, "cache", 7)]
 
 
+def test_ranges_split_hot_values_and_copies(spark):
+    from bondlens.operators import screen
+
+    # Made-up universe: one date where a single double-low, the missing
+    # double-low and one repeated row each hold many rows.
+    d = dt.date(2026, 8, 21)
+    rows = [(d, "hot", f"{i:06d}", 100.0, 30.0) for i in range(40)]
+    rows += [(d, "nul", f"{i:06d}", 100.0, None) for i in range(30)]
+    rows += [(d, "cpy", "123456", 101.0, 20.0)] * 50
+    rows += [(d, "low", f"{i:06d}", 90.0 + i, 10.0 + i) for i in range(25)]
+    rows += [(dt.date(2026, 8, 22), "one", "000001", 99.0, 99.0)]
+    cols = ("snapshot_date", "segment", "code", "price", "double_low")
+    universe = spark.createDataFrame(rows, ", ".join(f"{c} {t}" for c, t in zip(
+        cols, ("date", "string", "string", "double", "double"))))
+    order = (F.asc_nulls_last("double_low"), F.asc("code"), F.asc("segment"), F.asc("price"))
+    out = ("snapshot_date", "rank", *cols[1:])
+    w = Window.partitionBy("snapshot_date").orderBy(*order)
+    whole = universe.withColumn("rank", F.row_number().over(w)).select(*out)
+    split = screen.ranked_in_ranges(universe, order, "double_low", False, 4, out, range_rows=5,
+                                    copies_per_chunk=7)
+    assert split.count() == universe.count()
+    assert whole.exceptAll(split).count() == 0 and split.exceptAll(whole).count() == 0
+    ranks = [r["rank"] for r in split.where(F.col("snapshot_date") == d).collect()]
+    assert sorted(ranks) == list(range(1, len(rows)))
+
+
 def test_report_columns_labels(spark, data_dir):
     from bondlens.operators.reports import report_columns
     from bondlens.params import REPORT_COLUMNS, REPORT_LABELS_CN
@@ -209,14 +236,15 @@ def test_report_columns_labels(spark, data_dir):
     assert report_columns(enriched, "cn").columns == list(REPORT_LABELS_CN)
 
 
-@pytest.mark.parametrize("buckets", [2, 7, 64])
-def test_ranges_number_exactly_like_one_window(spark, data_dir, buckets):
+@pytest.mark.parametrize("buckets,range_rows,chunk", [(2, 2_000_000, 1_000_000), (7, 3, 2), (64, 1, 1)])
+def test_ranges_number_exactly_like_one_window(spark, data_dir, buckets, range_rows, chunk):
     from bondlens.operators import screen
     from bondlens.plans.daily import DailyScreen
 
     universe = DailyScreen.from_folder(spark, f"{data_dir}/odd").universe.cache()
     for key, desc, order in (("double_low", False, screen.by_double_low()), ("price", True, screen.by_price_desc())):
         whole = screen.ranked(universe, order)
-        split = screen.ranked_in_ranges(universe, order, key, desc, buckets).select(*whole.columns)
+        split = screen.ranked_in_ranges(universe, order, key, desc, buckets, range_rows=range_rows,
+                                        copies_per_chunk=chunk).select(*whole.columns)
         assert whole.exceptAll(split).count() == 0 and split.exceptAll(whole).count() == 0
     universe.unpersist()
