@@ -83,6 +83,9 @@ def ranked(df: DataFrame, order: tuple[Column, ...], cols: tuple[str, ...] = LIS
     not, the date is cut into ranges of its sort order first, so no single
     task ranks more than about rows_per_task rows.
     """
+    # Output columns outside the sort keys break the remaining ties, so the
+    # numbering of the selected columns never depends on partitioning.
+    order = (*order, *[F.asc_nulls_last(c) for c in cols if c not in ("snapshot_date", "rank", *TIE_BREAK)])
     if key is None or rows_per_date is None or rows_per_date <= rows_per_task:
         w = Window.partitionBy("snapshot_date").orderBy(*order)
         return df.withColumn("rank", F.row_number().over(w)).select(*cols)
