@@ -158,6 +158,12 @@ def screen_candidates(spark: SparkSession, root: str) -> DataFrame:
     return _screen(spark, root).candidates
 
 
+def screen_attrition(spark: SparkSession, root: str) -> DataFrame:
+    """Per run date, tradable bonds rejected by each screen and left after each stage."""
+    s = _screen(spark, root)
+    return screen.screen_attrition(s.universe, s.captures.run_dates, s.p)
+
+
 def redemption_watch(spark: SparkSession, root: str) -> DataFrame:
     """High-priced bonds at risk of an early call, highest price first."""
     return _screen(spark, root).watch

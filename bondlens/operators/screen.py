@@ -239,3 +239,34 @@ def anchor_discount_ranking(universe: DataFrame, p: Params = DEFAULT, rows_per_d
     })
     order = _then(F.asc("to_ceiling"), F.asc("code"))
     return ranked(valued, order, DISCOUNT_COLUMNS, "to_ceiling", False, rows_per_date)
+
+
+ATTRITION_COLUMNS = (
+    "snapshot_date", "tradable", "rating_fail", "size_fail", "price_premium_fail",
+    "after_rating", "after_size", "candidates",
+)
+
+
+def screen_attrition(universe: DataFrame, run_dates: DataFrame, p: Params = DEFAULT) -> DataFrame:
+    """Per run date, how many tradable bonds each screen rejects and how many survive each stage.
+
+    The *_fail counts test every screen on the whole universe, so a bond
+    failing two screens counts in both; the funnel applies the screens in
+    order: rating, then issue size, then price and premium, whose last
+    stage is the candidate list. One grouped aggregate per date, combined
+    map-side; dates with an empty universe get zeros.
+    """
+    counts = universe.groupBy("snapshot_date").agg(
+        F.count(F.lit(1)).alias("tradable"),
+        F.count_if(~rating_ok(p)).alias("rating_fail"),
+        F.count_if(~size_ok(p)).alias("size_fail"),
+        F.count_if(~price_premium_ok(p)).alias("price_premium_fail"),
+        F.count_if(rating_ok(p)).alias("after_rating"),
+        F.count_if(rating_ok(p) & size_ok(p)).alias("after_size"),
+        F.count_if(rating_ok(p) & size_ok(p) & price_premium_ok(p)).alias("candidates"),
+    )
+    days = run_dates.select(F.col("run_date").alias("snapshot_date"))
+    out = days.join(counts, "snapshot_date", "left")
+    return out.select(
+        "snapshot_date", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ATTRITION_COLUMNS[1:]]
+    )

@@ -316,6 +316,22 @@ SELECT {_LIST} FROM (
             AS rank FROM univ)""")
 TOP_CANDIDATES_SQL = _with(f"SELECT {_LIST} FROM cands_ranked WHERE rank <= 20")
 TOP_WATCH_SQL = _with(f"SELECT {_LIST} FROM watch_ranked WHERE rank <= 10")
+SCREEN_ATTRITION_SQL = _with("""
+SELECT r.run_date AS snapshot_date,
+       CAST(count(u.snapshot_date) AS BIGINT) AS tradable,
+       CAST(count(*) FILTER (WHERE u.snapshot_date IS NOT NULL AND NOT coalesce(u.rating_rank >= 16, false))
+         AS BIGINT) AS rating_fail,
+       CAST(count(*) FILTER (WHERE u.snapshot_date IS NOT NULL AND NOT (coalesce(u.issue_size, 0) BETWEEN 2 AND 30))
+         AS BIGINT) AS size_fail,
+       CAST(count(*) FILTER (WHERE NOT (u.price <= 130 AND coalesce(u.premium, 0) >= 0)) AS BIGINT)
+         AS price_premium_fail,
+       CAST(count(*) FILTER (WHERE u.rating_rank >= 16) AS BIGINT) AS after_rating,
+       CAST(count(*) FILTER (WHERE u.rating_rank >= 16 AND coalesce(u.issue_size, 0) BETWEEN 2 AND 30) AS BIGINT)
+         AS after_size,
+       CAST(count(*) FILTER (WHERE u.rating_rank >= 16 AND coalesce(u.issue_size, 0) BETWEEN 2 AND 30
+                               AND u.price <= 130 AND coalesce(u.premium, 0) >= 0) AS BIGINT) AS candidates
+FROM run_dates r LEFT JOIN univ u ON u.snapshot_date = r.run_date
+GROUP BY r.run_date""")
 TRADABLE_COUNT_SQL = _with("SELECT snapshot_date, tradable_count FROM stats")
 MARKET_MEDIANS_SQL = _with("SELECT snapshot_date, price_median, premium_median, dl_median FROM stats")
 MEAN_PRICE_SQL = _with("SELECT snapshot_date, price_mean FROM stats")
