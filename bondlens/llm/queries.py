@@ -7,10 +7,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bondlens.llm import quality_model
+from bondlens.llm import quality_model, toxicity
 from bondlens.llm.sampling import held_out, labelled_sample
 
 LABELLED_PER_CLASS = 8_000
+TOXIC_PER_CLASS = 4_000
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -23,3 +24,11 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     sample = labelled_sample(docs, table(spark, folder, "labels"), "quality", LABELLED_PER_CLASS)
     scored = quality_model.score_quality(docs, quality_model.fit_quality(sample))
     return scored.select("doc_id", held_out().alias("held_out"), "score", "predicted")
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """A toxicity score for every document, learned from four fifths of the labelled ones."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    sample = labelled_sample(docs, table(spark, folder, "labels"), "toxic", TOXIC_PER_CLASS)
+    scored = toxicity.score_toxicity(docs, toxicity.fit_toxicity(sample))
+    return scored.select("doc_id", held_out().alias("held_out"), "score", "predicted")
