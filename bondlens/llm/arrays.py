@@ -140,6 +140,12 @@ def repeats(hashes: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return shared, later
 
 
+def covered(starts: np.ndarray, size: int | np.ndarray, n: int) -> np.ndarray:
+    """For n positions in a row: does any run that begins at ``starts`` and is ``size`` long hold it?"""
+    edges = np.bincount(starts, minlength=n + 1)[: n + 1] - np.bincount(starts + size, minlength=n + 1)[: n + 1]
+    return np.cumsum(edges[:n]) > 0
+
+
 def text_slices(column: pa.Array | pa.ChunkedArray, limit: int = SLICE_BYTES) -> Iterator[tuple[int, int, Texts]]:
     """Cut a string column into runs of rows with about ``limit`` bytes, at least one row each."""
     if isinstance(column, pa.ChunkedArray):

@@ -7,11 +7,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bondlens.llm import quality_model, toxicity
+from bondlens.llm import decontamination, quality_model, quality_rules, toxicity
 from bondlens.llm.sampling import held_out, labelled_sample
 
 LABELLED_PER_CLASS = 8_000
 TOXIC_PER_CLASS = 4_000
+TRUSTED_TEXTS = 20_000
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -32,3 +33,25 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     sample = labelled_sample(docs, table(spark, folder, "labels"), "toxic", TOXIC_PER_CLASS)
     scored = toxicity.score_toxicity(docs, toxicity.fit_toxicity(sample))
     return scored.select("doc_id", held_out().alias("held_out"), "score", "predicted")
+
+
+def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document repeats benchmark items, and which ones."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    found = decontamination.find_passages(docs, table(spark, folder, "benchmark"))
+    return found.select(
+        "doc_id", "n_words", F.size("hit_words").cast("long").alias("n_hit"), F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.size("hit_words") > 0).alias("contaminated"),
+    )
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Rule counts and the verdict against trusted text for every document.
+
+    The trusted target is a set of at most TRUSTED_TEXTS documents labelled as good.
+    """
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    labelled = labelled_sample(docs, table(spark, folder, "labels"), "quality", TRUSTED_TEXTS)
+    target = quality_rules.gram_counts(labelled.where("label = 1"))
+    ratios = quality_rules.log_ratios(target, quality_rules.gram_counts(docs))
+    return quality_rules.judge(docs, ratios).drop("text")
