@@ -147,10 +147,10 @@ def covered(starts: np.ndarray, size: int | np.ndarray, n: int) -> np.ndarray:
 
 
 def text_slices(column: pa.Array | pa.ChunkedArray, limit: int = SLICE_BYTES) -> Iterator[tuple[int, int, Texts]]:
-    """Cut a string column into runs of rows with about ``limit`` bytes, at least one row each."""
+    """Cut a string or binary column into runs of rows with about ``limit`` bytes, at least one row each."""
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
-    column = pc.fill_null(column.cast(pa.large_string()), "")
+    column = pc.fill_null(column.cast(pa.large_binary()), b"")
     if not len(column):
         return
     _, offsets, data = column.buffers()
@@ -170,7 +170,7 @@ def with_text_columns(
     names = {f.name.lower() for f in fields}
     keep = [f for f in df.schema if f.name.lower() not in names]
     passed = [f.name for f in keep]
-    source = df.select(*[df[f"`{c}`"] for c in passed], df[f"`{text}`"].cast("string").alias("_measured_text"))
+    source = df.select(*[df[f"`{c}`"] for c in passed], df[f"`{text}`"].alias("_measured_text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

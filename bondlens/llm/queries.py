@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bondlens.llm import decontamination, quality_model, quality_rules, toxicity
+from bondlens.llm import byte_bpe, decontamination, quality_model, quality_rules, token_counts, toxicity
 from bondlens.llm.sampling import held_out, labelled_sample
 
 LABELLED_PER_CLASS = 8_000
@@ -55,3 +55,21 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     target = quality_rules.gram_counts(labelled.where("label = 1"))
     ratios = quality_rules.log_ratios(target, quality_rules.gram_counts(docs))
     return quality_rules.judge(docs, ratios).drop("text")
+
+
+def piece_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes and SentencePiece tokens of every document."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return token_counts.count_tokens(docs, model).drop("text")
+
+
+def byte_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document encoded to token ids and decoded again, as digests of both."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    ranks = byte_bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    encoded = byte_bpe.encode(docs, ranks).drop("text")
+    return byte_bpe.decode(encoded, ranks).select(
+        "doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
