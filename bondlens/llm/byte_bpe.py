@@ -26,7 +26,7 @@ from bondlens.llm.arrays import Texts, mix, prefix_hashes, span_hashes, with_tex
 
 LETTER, NUMBER, SPACE, OTHER = 1, 2, 3, 0
 CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")  # after an apostrophe
-REMEMBERED = 400_000
+REMEMBERED = 300_000
 
 
 @lru_cache(maxsize=1)

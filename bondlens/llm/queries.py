@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bondlens.llm import byte_bpe, decontamination, quality_model, quality_rules, token_counts, toxicity
+from bondlens.llm import (
+    byte_bpe, decontamination, licenses, line_dedup, near_dedup, quality_model, quality_rules, token_counts, toxicity,
+)
 from bondlens.llm.sampling import held_out, labelled_sample
 
 LABELLED_PER_CLASS = 8_000
@@ -73,3 +75,15 @@ def byte_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the three-line passages that occur earlier, and how many lines went."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    return line_dedup.dedup_lines(docs).select("doc_id", "n_lines", "n_removed", "text")
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near-copies that every document belongs to; the one with the smallest id is kept."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    return near_dedup.near_duplicate_groups(docs, similarity=85)
