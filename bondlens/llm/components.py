@@ -14,7 +14,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     the graph becomes a set of stars after about log(nodes) rounds. Only links
     move, each round is checkpointed, and the driver sees two numbers a round.
     """
-    edges = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a != b").distinct()
+    edges = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a != b").distinct().checkpoint()
     before = None
     while True:
         both = edges.union(edges.select("b", "a"))

@@ -1,8 +1,9 @@
 """Near-duplicate documents: an exact-threshold join of MinHash signatures, confirmed on full shingle sets.
 
 Each text becomes a set of five-word shingles and a signature of 60 MinHash
-values of 16 bits. Texts that share at least 85 % of their shingles differ in 9
-values on average, and in more than 23 only about once in 300,000 pairs.
+values of 16 bits. Texts that share 85 % of their shingles differ in 9 values on
+average, and in more than 23 about once in 300,000 pairs; at 80 %, in 12 on
+average, and in more than 23 about once in 3,000 pairs.
 
 All pairs that differ in at most 23 values are found without comparing
 signatures pairwise. The 60 values are cut into 12 chunks of five; 23
@@ -11,9 +12,10 @@ every chunk is looked up five times, each time with another value left out,
 and two signatures within the threshold meet in at least one lookup.
 
 Groups of copies are not expanded into pairs. Texts with equal sets are one
-node. Each node is first compared with a single hub that it meets, and only
-nodes that are still in different groups and meet somewhere are compared
-after that. Every link is confirmed on the full shingle sets.
+node. Each node is first compared with a hub that it meets. Nodes that are
+within the threshold of one another then form families, and inside a family
+the full shingle sets of all that is still apart are compared, tile by tile.
+No step writes a row for each pair.
 """
 
 from __future__ import annotations
@@ -26,13 +28,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField
 
-from bondlens.llm.arrays import BLANKS, LOWER, Texts, mix, prefix_hashes, repeats, span_hashes, text_slices, windows, with_text_columns
+from bondlens.llm.arrays import (
+    BLANKS, LOWER, Texts, mix, prefix_hashes, repeats, span_hashes, text_slices, windows, with_text_columns,
+)
 from bondlens.llm.components import connected_components
 
 SHINGLE = 5
 VALUES, CHUNK = 60, 5
 MOST_DIFFERENT = 2 * (VALUES // CHUNK) - 1
-TILE = 4_096  # nodes under one key that are compared in one go
+TILE = 4_096  # nodes under one key whose signatures are compared in one go
+BLOCK = 250  # texts whose whole sets are compared in one go
 MULTIPLIERS = mix(np.arange(1000, 1000 + VALUES, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -99,57 +104,90 @@ def _values(column: pa.Array) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), dtype=np.uint16).reshape(-1, VALUES)
 
 
-def _meetings(similarity: int, only_nearest: bool):
+def grouped(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[pa.Table]:
+    """The rows of each group, from rows sorted by their first ``keys`` columns."""
+    waiting: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not len(batch):
+            continue
+        waiting.append(batch)
+        rows = pa.Table.from_batches(waiting)
+        values = np.column_stack([rows.column(c).to_numpy() for c in range(keys)])
+        cuts = [0, *(np.flatnonzero((values[1:] != values[:-1]).any(1)) + 1)]
+        for a, b in zip(cuts, cuts[1:]):
+            yield rows.slice(a, b - a)
+        waiting = rows.slice(cuts[-1]).to_batches()
+    if waiting:
+        yield pa.Table.from_batches(waiting)
+
+
+def _meetings(similarity: int):
     """Compare the signatures of nodes that meet under one key and are in different parts.
 
-    Rows come sorted by (key, i, j). Gives the pairs (a, b) within the
-    threshold, or for each node only the nearest one. Sets whose sizes alone
-    rule out the similarity are not compared.
+    Gives the pairs within the threshold as far as they join what was apart: a
+    spanning forest, never more pairs than nodes. Sets whose sizes alone rule
+    out the similarity are not compared.
     """
 
-    def pairs(rows: pa.Table) -> Iterator[pa.RecordBatch]:
-        node, part, size = (rows.column(c).to_numpy() for c in ("node", "part", "n_shingles"))
-        order = np.argsort(size, kind="stable")
-        node, part, size = node[order], part[order], size[order]
-        names, which, often = np.unique(part, return_inverse=True, return_counts=True)
-        if len(names) < 2:
-            return
-        values = _values(rows.column("signature").combine_chunks())[order]
-        for i in np.flatnonzero(which != np.argmax(often)):  # the largest part needs no comparison within itself
-            low = np.searchsorted(size, size[i] * similarity / 100 - 1e-6)
-            high = np.searchsorted(size, size[i] * 100 / similarity + 1e-6, side="right")
-            far = (values[low:high] != values[i]).sum(1)
-            near = np.flatnonzero((far <= MOST_DIFFERENT) & (part[low:high] != part[i]))
-            if only_nearest and len(near):
-                near = near[[np.argmin(far[near])]]
-            if len(near):
-                other = node[low + near]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.minimum(other, node[i])), pa.array(np.maximum(other, node[i]))], names=["a", "b"]
-                )
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting: list[pa.RecordBatch] = []
-        for batch in batches:
-            if not len(batch):
+        for rows in grouped(batches, 3):
+            rows = rows.sort_by("n_shingles")
+            node, part, size = (rows.column(c).to_numpy() for c in ("node", "part", "n_shingles"))
+            _, joined, often = np.unique(part, return_inverse=True, return_counts=True)
+            if len(often) < 2:
                 continue
-            waiting.append(batch)
-            rows = pa.Table.from_batches(waiting)
-            keys = np.column_stack([rows.column(c).to_numpy() for c in ("key", "i", "j")])
-            cuts = [0, *(np.flatnonzero((keys[1:] != keys[:-1]).any(1)) + 1)]
-            yield from _merged(found for a, b in zip(cuts, cuts[1:]) for found in pairs(rows.slice(a, b - a)))
-            waiting = rows.slice(cuts[-1]).to_batches()
-        if waiting:
-            yield from _merged(pairs(pa.Table.from_batches(waiting)))
+            values = _values(rows.column("signature").combine_chunks())
+            one, two = [], []
+            for i in np.flatnonzero(joined != np.argmax(often)):  # the largest part needs no comparison within itself
+                low = np.searchsorted(size, size[i] * similarity / 100 - 1e-6)
+                high = np.searchsorted(size, size[i] * 100 / similarity + 1e-6, side="right")
+                new = low + np.flatnonzero(joined[low:high] != joined[i])
+                near = new[(values[new] != values[i]).sum(1) <= MOST_DIFFERENT]
+                if len(near):
+                    others, first = np.unique(joined[near], return_index=True)
+                    one.append(np.full(len(first), node[i]))
+                    two.append(node[near[first]])
+                    joined[np.isin(joined, others)] = joined[i]
+            if one:
+                columns = [pa.array(np.concatenate(c)) for c in (one, two)]
+                yield pa.RecordBatch.from_arrays(columns, names=["a", "b"])
 
     return run
 
 
-def _merged(small: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows in one batch."""
-    found = list(small)
-    if found:
-        yield from pa.Table.from_batches(found).combine_chunks().to_batches()
+def _families(similarity: int):
+    """Links between different parts, from rows (family, i, j, node, part, text).
+
+    Each set is held against all others of its tile at once. As above, only
+    links that join what was apart are given.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in grouped(batches, 3):
+            node, part = (rows.column(c).to_numpy() for c in ("node", "part"))
+            _, joined, often = np.unique(part, return_inverse=True, return_counts=True)
+            if len(often) < 2:
+                continue
+            found = [shingles(texts) for _, _, texts in text_slices(rows.column("text"))]
+            size = np.concatenate([np.diff(cut) for _, cut in found])
+            known, at = np.unique(np.concatenate([runs for runs, _ in found]), return_inverse=True)
+            begin, mark, one, two = np.cumsum(size) - size, np.zeros(len(known), dtype=np.int64), [], []
+            for k in np.flatnonzero(joined != np.argmax(often)):
+                mine = at[begin[k] : begin[k] + size[k]]
+                mark[mine] = 1
+                common = np.add.reduceat(mark[at], begin)
+                mark[mine] = 0
+                linked = np.flatnonzero((100 * common >= similarity * (size + size[k] - common)) & (joined != joined[k]))
+                if len(linked):
+                    others, first = np.unique(joined[linked], return_index=True)
+                    one.append(np.full(len(first), node[k]))
+                    two.append(node[linked[first]])
+                    joined[np.isin(joined, others)] = joined[k]
+            if one:
+                columns = [pa.array(np.concatenate(c)) for c in (one, two)]
+                yield pa.RecordBatch.from_arrays(columns, names=["a", "b"])
+
+    return run
 
 
 def _alike(similarity: int):
@@ -173,6 +211,20 @@ def _alike(similarity: int):
     return run
 
 
+def _tiled(rows: DataFrame, group: str, most: int) -> DataFrame:
+    """Deal the nodes of each group, which has n, to tiles (i, j): any two share one, and none has many over 2 * most."""
+    tiles = F.ceil(F.col("n") / most).cast("int")
+    own = F.pmod(F.xxhash64("node"), tiles).cast("int")
+    dealt = rows.select(group, "node", own.alias("own"), F.explode(F.sequence(F.lit(0), tiles - 1)).alias("other"))
+    return dealt.select(group, "node", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
+
+
+def _sorted(rows: DataFrame) -> DataFrame:
+    """The rows of each tile, named by the first three columns, one after the other in one task."""
+    tile = rows.columns[:3]
+    return rows.repartition(*tile).sortWithinPartitions(*tile)
+
+
 def near_duplicate_groups(docs: DataFrame, similarity: int = 80, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
     """Per document: its id, ``n_shingles``, ``component_id`` and ``kept``.
 
@@ -194,7 +246,8 @@ def near_duplicate_groups(docs: DataFrame, similarity: int = 80, text: str = "te
     meeting = keys.groupBy("key").agg(F.min("node").alias("hub"), F.max("node").alias("last")).where("hub != last")
     met = keys.join(meeting.select("key", "hub"), "key").checkpoint()
     involved = met.select("node").distinct()
-    texts = source.select(place.alias("place"), "text").join(nodes.join(involved, "node"), "place").select("node", "text").checkpoint()
+    texts = source.select(place.alias("place"), "text").join(nodes.join(involved, "node"), "place")
+    texts = texts.select("node", "text").checkpoint()
 
     def links(pairs: DataFrame) -> DataFrame:
         """Confirm pairs (a, b) on the full sets."""
@@ -204,24 +257,28 @@ def near_duplicate_groups(docs: DataFrame, similarity: int = 80, text: str = "te
 
     nearest = met.where("node != hub").groupBy(F.col("node").alias("a")).agg(F.min("hub").alias("b"))
     found = links(nearest).checkpoint()
-    for only_nearest in (True, True, False):
-        grouped = connected_components(found)
-        placed = met.select("key", "node").join(grouped, "node", "left").withColumn("part", F.coalesce("component", "node"))
-        apart = placed.groupBy("key").agg(F.min("part").alias("p"), F.max("part").alias("q"), F.count("*").alias("n")).where("p != q")
-        tiles = F.ceil(F.col("n") / TILE).cast("int")
-        own = F.pmod(F.xxhash64("node"), tiles).cast("int")
-        shared = placed.join(apart.select("key", "n"), "key").select(
-            "key", "node", "part", F.explode(F.sequence(F.lit(0), tiles - 1)).alias("other"), own.alias("own")
-        )
-        shared = shared.select("key", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "node", "part")
-        rows_ = shared.join(nodes.select("node", "n_shingles", "signature"), "node")
-        dealt = rows_.repartition("key", "i", "j").sortWithinPartitions("key", "i", "j")
-        columns = dealt.select("key", "i", "j", "node", "part", "n_shingles", "signature")
-        pairs = columns.mapInArrow(_meetings(similarity, only_nearest), "a long, b long").distinct()
-        found = found.union(links(pairs)).checkpoint()
-
-    grouped = connected_components(found)
-    whole = rows.join(grouped, "node", "left").withColumn("part", F.coalesce("component", "node"))
+
+    parts = nodes.join(involved, "node").join(connected_components(found), "node", "left").select(
+        "node", F.coalesce("component", "node").alias("part"), "n_shingles", "signature"
+    ).checkpoint()
+    placed = met.select("key", "node").join(parts.select("node", "part"), "node")
+    apart = placed.groupBy("key").agg(F.min("part").alias("p"), F.max("part").alias("q"), F.count("*").alias("n"))
+    apart = apart.where("p != q").select("key", "n")
+    tiles = _tiled(placed.join(apart, "key"), "key", TILE).join(parts, "node")
+    near = _sorted(tiles.select("key", "i", "j", "node", "part", "n_shingles", "signature"))
+    near = near.mapInArrow(_meetings(similarity), "a long, b long")
+
+    family = connected_components(found.union(near)).withColumnRenamed("component", "family")
+    members = parts.select("node", "part").join(family, "node")
+    open_ = members.groupBy("family").agg(F.min("part").alias("p"), F.max("part").alias("q"), F.count("*").alias("n"))
+    open_ = open_.where("p != q").select("family", "n")
+    tiles = _tiled(members.join(open_, "family"), "family", BLOCK)
+    tiles = tiles.join(parts.select("node", "part"), "node").join(texts, "node")
+    more = _sorted(tiles.select("family", "i", "j", "node", "part", "text"))
+    more = more.mapInArrow(_families(similarity), "a long, b long")
+    found = found.union(more)
+
+    whole = rows.join(connected_components(found), "node", "left").withColumn("part", F.coalesce("component", "node"))
     names = whole.where("n_shingles > 0").groupBy("part").agg(F.min("place.doc_id").alias("component_id"))
     named = whole.join(names, "part", "left")
     component = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("place.doc_id"))

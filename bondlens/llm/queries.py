@@ -29,11 +29,15 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select("doc_id", held_out().alias("held_out"), "score", "predicted")
 
 
+def toxicity_model(spark: SparkSession, folder: str) -> toxicity.ToxicityModel | None:
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    return toxicity.fit_toxicity(labelled_sample(docs, table(spark, folder, "labels"), "toxic", TOXIC_PER_CLASS))
+
+
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """A toxicity score for every document, learned from four fifths of the labelled ones."""
     docs = table(spark, folder, "documents").select("doc_id", "text")
-    sample = labelled_sample(docs, table(spark, folder, "labels"), "toxic", TOXIC_PER_CLASS)
-    scored = toxicity.score_toxicity(docs, toxicity.fit_toxicity(sample))
+    scored = toxicity.score_toxicity(docs, toxicity_model(spark, folder))
     return scored.select("doc_id", held_out().alias("held_out"), "score", "predicted")
 
 
