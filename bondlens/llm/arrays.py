@@ -164,20 +164,23 @@ def text_slices(column: pa.Array | pa.ChunkedArray, limit: int = SLICE_BYTES) ->
 
 
 def with_text_columns(
-    df: DataFrame, text: str, fields: list[StructField], measure: Callable[[Texts], list[np.ndarray | pa.Array]]
+    df: DataFrame, text: str, fields: list[StructField], measure: Callable[[Texts], list[np.ndarray | pa.Array]],
+    keep_text: bool = True,
 ) -> DataFrame:
-    """Add columns that ``measure`` computes from many texts at a time; an input column of the same name gives way."""
+    """Add columns that ``measure`` computes from many texts at a time; an input column of the same name gives way.
+
+    Without ``keep_text`` the texts are not sent back.
+    """
     names = {f.name.lower() for f in fields}
-    keep = [f for f in df.schema if f.name.lower() not in names]
+    keep = [f for f in df.schema if f.name.lower() not in names and (keep_text or f.name != text)]
     passed = [f.name for f in keep]
-    source = df.select(*[df[f"`{c}`"] for c in passed], df[f"`{text}`"].alias("_measured_text"))
+    sent = passed if text in passed else [*passed, text]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch.column(len(passed))
-            for low, high, part in text_slices(texts):
+            for low, high, part in text_slices(batch.column(sent.index(text))):
                 made = [x if isinstance(x, (pa.Array, pa.ChunkedArray)) else pa.array(x) for x in measure(part)]
                 kept = [batch.column(i).slice(low, high - low) for i in range(len(passed))]
                 yield pa.RecordBatch.from_arrays([*kept, *made], names=[*passed, *(f.name for f in fields)])
 
-    return source.mapInArrow(run, StructType([*keep, *fields]))
+    return df.select(*[df[f"`{c}`"] for c in sent]).mapInArrow(run, StructType([*keep, *fields]))

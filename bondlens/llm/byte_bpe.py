@@ -232,18 +232,23 @@ def _binary(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return column.cast(pa.binary())
 
 
-def encode(docs: DataFrame, ranks: bytes, text: str = "text", ids: str = "ids") -> DataFrame:
+def encode(
+    docs: DataFrame, ranks: bytes, text: str = "text", ids: str = "ids", decoded: str | None = None, keep_text: bool = True
+) -> DataFrame:
     """Add a binary column of token ids to every row; a null or empty text has none.
 
-    Strings that look like special tokens are ordinary text. A column that has
-    the new name already is replaced.
+    With a name for ``decoded``, the ids are decoded again in the same pass, so
+    that the round trip can be checked. Strings that look like special tokens
+    are ordinary text. A column that has a new name already is replaced.
     """
 
     def run(texts: Texts) -> list[pa.Array]:
         found, offsets = codec(ranks).encode(texts)
-        return [_binary(found.view(np.uint8), offsets * 4)]
+        out = [_binary(found.view(np.uint8), offsets * 4)]
+        return [*out, _binary(*codec(ranks).decode(found, offsets))] if decoded else out
 
-    return with_text_columns(docs, text, [StructField(ids, BinaryType())], run)
+    fields = [StructField(c, BinaryType()) for c in (ids, decoded) if c]
+    return with_text_columns(docs, text, fields, run, keep_text)
 
 
 def decode(encoded: DataFrame, ranks: bytes, ids: str = "ids", decoded: str = "decoded") -> DataFrame:

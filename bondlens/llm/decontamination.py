@@ -165,7 +165,7 @@ def _occurrences(
 
 def find_passages(
     docs: DataFrame, benchmark: DataFrame, text: str = "text", item_id: str = "item_id", item_text: str = "text",
-    window: int = 10, shingle: int = 3,
+    window: int = 10, shingle: int = 3, keep_text: bool = True,
 ) -> DataFrame:
     """Add to every document the benchmark passages in it.
 
@@ -202,5 +202,5 @@ def find_passages(
         positions = pa.ListArray.from_arrays(pa.array(cut, pa.int32()), pa.array(hit - bounds[owner]))
         return [np.diff(bounds), positions, pa.array([sorted(n) for n in names], pa.list_(pa.string()))]
 
-    return with_text_columns(docs, text, result, run)
+    return with_text_columns(docs, text, result, run, keep_text)
 

@@ -236,17 +236,16 @@ def near_duplicate_groups(docs: DataFrame, similarity: int = 80, text: str = "te
     id takes part, but names no component.
     """
     fields = [StructField("n_shingles", LongType()), StructField("node", LongType()), StructField("signature", BinaryType())]
-    source = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).cast("string").alias("text"))
-    place = F.struct("doc_id", F.xxhash64("text").alias("copy"))
-    measured = with_text_columns(source, "text", fields, signatures)
-    rows = measured.select(place.alias("place"), "n_shingles", "node", "signature").checkpoint()
+    place = F.struct(F.col(doc_id).alias("doc_id"), F.xxhash64(text).alias("copy"))
+    source = docs.select(place.alias("place"), F.col(text).alias("text"))
+    rows = with_text_columns(source, "text", fields, signatures, keep_text=False).checkpoint()
     nodes = rows.where("n_shingles > 0").groupBy("node").agg(F.min("place").alias("place"), F.min("signature").alias("signature"), F.min("n_shingles").alias("n_shingles"))
 
     keys = nodes.select("node", "signature").mapInArrow(lookup_keys, "node long, key long")
     meeting = keys.groupBy("key").agg(F.min("node").alias("hub"), F.max("node").alias("last")).where("hub != last")
     met = keys.join(meeting.select("key", "hub"), "key").checkpoint()
     involved = met.select("node").distinct()
-    texts = source.select(place.alias("place"), "text").join(nodes.join(involved, "node"), "place")
+    texts = source.join(nodes.join(involved, "node"), "place")
     texts = texts.select("node", "text").checkpoint()
 
     def links(pairs: DataFrame) -> DataFrame:

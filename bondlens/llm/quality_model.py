@@ -187,12 +187,14 @@ class AdditiveModel:
 def fit_quality(sample: DataFrame) -> AdditiveModel:
     """Fit the model to a bounded DataFrame of (text, label); only measures reach the driver."""
     fields = [StructField(m, DoubleType()) for m in MEASURES]
-    rows = with_text_columns(sample, "text", fields, lambda t: list(measures(t).T)).drop("text").toPandas()
+    rows = with_text_columns(sample, "text", fields, lambda t: list(measures(t).T), keep_text=False).toPandas()
     rows = rows.sort_values(list(rows.columns))  # the same model whatever the order of partitions
     return AdditiveModel.fit(rows[list(MEASURES)].to_numpy(), rows["label"].to_numpy(dtype=float))
 
 
-def score_quality(docs: DataFrame, model: AdditiveModel, text: str = "text", threshold: float = 0.3) -> DataFrame:
+def score_quality(
+    docs: DataFrame, model: AdditiveModel, text: str = "text", threshold: float = 0.3, keep_text: bool = True
+) -> DataFrame:
     """Add ``score`` (0 to 1, higher is better text) and ``predicted`` (1 from the threshold on) to every row.
 
     Null and empty texts are scored like any text of length zero. Repeated
@@ -203,4 +205,5 @@ def score_quality(docs: DataFrame, model: AdditiveModel, text: str = "text", thr
         score = model.score(measures(texts))
         return [score, (score >= threshold).astype(np.int32)]
 
-    return with_text_columns(docs, text, [StructField("score", DoubleType()), StructField("predicted", IntegerType())], run)
+    fields = [StructField("score", DoubleType()), StructField("predicted", IntegerType())]
+    return with_text_columns(docs, text, fields, run, keep_text)

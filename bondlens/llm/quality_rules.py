@@ -101,7 +101,7 @@ def text_counts(texts: Texts) -> dict[str, np.ndarray]:
 
 def judge(
     docs: DataFrame, ratios: np.ndarray, text: str = "text", least_words: int = 20, most_repeated: int = 30,
-    threshold: float = -0.4,
+    threshold: float = -0.4, keep_text: bool = True,
 ) -> DataFrame:
     """Add the counts and the verdict to every row.
 
@@ -129,4 +129,4 @@ def judge(
 
     fields = [StructField(c, LongType()) for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")]
     fields += [StructField("base_failed", BooleanType()), StructField("log_ratio", DoubleType()), StructField("kept", BooleanType())]
-    return with_text_columns(docs, text, fields, run)
+    return with_text_columns(docs, text, fields, run, keep_text)

@@ -25,7 +25,7 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """A quality score for every document, learned from four fifths of the labelled ones."""
     docs = table(spark, folder, "documents").select("doc_id", "text")
     sample = labelled_sample(docs, table(spark, folder, "labels"), "quality", LABELLED_PER_CLASS)
-    scored = quality_model.score_quality(docs, quality_model.fit_quality(sample))
+    scored = quality_model.score_quality(docs, quality_model.fit_quality(sample), keep_text=False)
     return scored.select("doc_id", held_out().alias("held_out"), "score", "predicted")
 
 
@@ -37,14 +37,14 @@ def toxicity_model(spark: SparkSession, folder: str) -> toxicity.ToxicityModel |
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """A toxicity score for every document, learned from four fifths of the labelled ones."""
     docs = table(spark, folder, "documents").select("doc_id", "text")
-    scored = toxicity.score_toxicity(docs, toxicity_model(spark, folder))
+    scored = toxicity.score_toxicity(docs, toxicity_model(spark, folder), keep_text=False)
     return scored.select("doc_id", held_out().alias("held_out"), "score", "predicted")
 
 
 def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
     """How much of every document repeats benchmark items, and which ones."""
     docs = table(spark, folder, "documents").select("doc_id", "text")
-    found = decontamination.find_passages(docs, table(spark, folder, "benchmark"))
+    found = decontamination.find_passages(docs, table(spark, folder, "benchmark"), keep_text=False)
     return found.select(
         "doc_id", "n_words", F.size("hit_words").cast("long").alias("n_hit"), F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.size("hit_words") > 0).alias("contaminated"),
@@ -60,22 +60,21 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     labelled = labelled_sample(docs, table(spark, folder, "labels"), "quality", TRUSTED_TEXTS)
     target = quality_rules.gram_counts(labelled.where("label = 1"))
     ratios = quality_rules.log_ratios(target, quality_rules.gram_counts(docs))
-    return quality_rules.judge(docs, ratios).drop("text")
+    return quality_rules.judge(docs, ratios, keep_text=False)
 
 
 def piece_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Bytes and SentencePiece tokens of every document."""
     docs = table(spark, folder, "documents").select("doc_id", "text")
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    return token_counts.count_tokens(docs, model).drop("text")
+    return token_counts.count_tokens(docs, model, keep_text=False)
 
 
 def byte_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Every document encoded to token ids and decoded again, as digests of both."""
     docs = table(spark, folder, "documents").select("doc_id", "text")
     ranks = byte_bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
-    encoded = byte_bpe.encode(docs, ranks).drop("text")
-    return byte_bpe.decode(encoded, ranks).select(
+    return byte_bpe.encode(docs, ranks, decoded="decoded", keep_text=False).select(
         "doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )

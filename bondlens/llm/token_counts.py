@@ -85,7 +85,7 @@ def _counter(model: bytes) -> Counter:
     return Counter(model)
 
 
-def count_tokens(docs: DataFrame, model_path: str, text: str = "text", limit: int = 4096) -> DataFrame:
+def count_tokens(docs: DataFrame, model_path: str, text: str = "text", limit: int = 4096, keep_text: bool = True) -> DataFrame:
     """Add ``n_bytes`` (UTF-8), ``n_tokens`` and ``over_limit`` (more than ``limit`` tokens) to every row.
 
     Begin and end tokens are not counted. Null and empty texts have none.
@@ -101,4 +101,4 @@ def count_tokens(docs: DataFrame, model_path: str, text: str = "text", limit: in
         return [np.diff(texts.offsets), tokens, tokens > limit]
 
     fields = [StructField("n_bytes", LongType()), StructField("n_tokens", LongType()), StructField("over_limit", BooleanType())]
-    return with_text_columns(docs, text, fields, run)
+    return with_text_columns(docs, text, fields, run, keep_text)

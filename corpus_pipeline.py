@@ -23,7 +23,7 @@ from bondlens.sources.workspace import new_run_dir
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the toxicity classifier does not reject."""
-    scored = score_toxicity(docs.withColumn("_text", F.col("text")), toxicity_model(spark, folder), "_text")
+    scored = score_toxicity(docs, toxicity_model(spark, folder))
     return scored.where("predicted = 0").select(docs.columns)
 
 
@@ -40,7 +40,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without any passage of a benchmark item."""
-    found = decontamination.find_passages(docs.withColumn("_text", F.col("text")), table(spark, folder, "benchmark"), "_text")
+    found = decontamination.find_passages(docs, table(spark, folder, "benchmark"))
     return found.where(F.size("hit_words") == 0).select(docs.columns)
 
 
@@ -48,9 +48,9 @@ def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of every document, with a check that they decode to its text."""
     ranks = byte_bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
     digest = F.sha2(F.coalesce("text", F.lit("")), 256)
-    encoded = byte_bpe.encode(docs.select("doc_id", "lang", "source", digest.alias("digest"), "text"), ranks).drop("text")
+    docs = docs.select("doc_id", "lang", "source", digest.alias("digest"), "text")
     same = F.sha2("decoded", 256) == F.col("digest")
-    return byte_bpe.decode(encoded, ranks).select(
+    return byte_bpe.encode(docs, ranks, decoded="decoded", keep_text=False).select(
         "doc_id", "lang", "source", "ids", (F.length("ids") / 4).cast("long").alias("n_tokens"), same.alias("round_trip")
     )
 
