@@ -13,7 +13,7 @@ from bondlens.llm import (
 from bondlens.llm.sampling import held_out, labelled_sample
 
 LABELLED_PER_CLASS = 8_000
-TOXIC_PER_CLASS = 3_000
+TOXIC_PER_CLASS = 2_000
 TRUSTED_TEXTS = 20_000
 
 
