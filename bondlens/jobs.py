@@ -468,6 +468,6 @@ def incremental_screen_stream(spark: SparkSession, root: str) -> DataFrame:
     for _ in range(2):
         incremental.run_incremental(
             spark, root, root, f"{run}/out", f"{run}/checkpoint",
-            quote_glob="quote_capture.parquet", log_glob="capture_log.parquet",
+            quote_table="quote_capture.parquet", log_table="capture_log.parquet",
         )
     return incremental.incremental_history(spark, f"{run}/out")

@@ -20,9 +20,11 @@ def exact_mean(name: str) -> Column:
 
     A floating-point sum depends on how rows are split across tasks, which
     can move a mean across a rounding tie; feed prices are short decimals,
-    so their decimal sum is exact.
+    so their decimal sum is exact. If a price is too large for a decimal, that
+    group's mean is a plain floating-point one.
     """
-    return F.avg(F.col(name).cast("decimal(28,10)")).cast("double")
+    exact = F.col(name).try_cast("decimal(28,10)")
+    return F.when(F.count(exact) == F.count(name), F.avg(exact).cast("double")).otherwise(F.avg(name))
 
 
 def _daily_stats(universe: DataFrame, p: Params) -> DataFrame:

@@ -102,10 +102,12 @@ def write_snapshots(raw_board: DataFrame, path: str, rows_per_date: int | None =
 def write_candidates_csv(candidates: DataFrame, path: str) -> None:
     """All candidates, one CSV per date in rank order, with a header row.
 
-    Doubles are written in full precision, so they read back to the same value.
+    Doubles are written in full precision and text with its outer blanks, so
+    both read back to the same value.
     """
     out = by_date(candidates.select(*CSV_COLUMNS)).sortWithinPartitions("snapshot_date", "rank")
     _overwrite_dates(out, path, fmt="csv", spread=False, header="true",
+                     ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false",
                      timestampNTZFormat="yyyy-MM-dd'T'HH:mm:ss")
 
 

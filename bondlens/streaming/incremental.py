@@ -97,21 +97,22 @@ def refresh(spark: SparkSession, captures: Captures, out: Layout, p: Params = DE
 
 
 def run_incremental(spark: SparkSession, landing: str, static_root: str, out_root: str, checkpoint: str,
-                    p: Params = DEFAULT, quote_glob: str | None = None, log_glob: str | None = None) -> None:
-    """Process everything landed so far, then stop; call again to resume with new files."""
+                    p: Params = DEFAULT, quote_table: str = "quote_capture", log_table: str = "capture_log") -> None:
+    """Process everything landed so far, then stop; call again to resume with new files.
+
+    Each table is a file or a folder of part files under the landing folder.
+    """
     out = Layout(out_root)
     landed = f"{out_root}/_landed"
     captures = LandedCaptures(spark, static_root, landed=landed)
     ensure_history(spark, captures, out.history)
 
-    def reader(name: str, glob: str | None) -> DataFrame:
-        r = spark.readStream.schema(SCHEMAS[name])
-        if glob:
-            r = r.option("pathGlobFilter", glob)
-        return r.parquet(f"{landing}/{name}" if glob is None else landing)
+    def reader(name: str, table: str) -> DataFrame:
+        # A pattern, since a stream takes a plain path for a folder.
+        return spark.readStream.schema(SCHEMAS[name]).parquet(f"{landing}/{table}*")
 
-    log = reader("capture_log", log_glob).withColumn("kind", F.lit("log"))
-    quotes = reader("quote_capture", quote_glob).withColumn("kind", F.lit("quote"))
+    log = reader("capture_log", log_table).withColumn("kind", F.lit("log"))
+    quotes = reader("quote_capture", quote_table).withColumn("kind", F.lit("quote"))
     both = log.unionByName(quotes, allowMissingColumns=True)
     log_cols = [f.name for f in log.schema.fields if f.name != "kind"]
     quote_cols = [f.name for f in quotes.schema.fields if f.name != "kind"]

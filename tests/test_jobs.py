@@ -8,7 +8,9 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from bondlens import jobs
 from bondlens.operators import history, snapshots
+from bondlens.operators.market import exact_mean
 from bondlens.plans import backfill
 from bondlens.sources import store
 from bondlens.sources.history_store import append_history, read_history, replace_history_dates
@@ -248,3 +250,32 @@ def test_ranges_number_exactly_like_one_window(spark, data_dir, buckets, range_r
                                         copies_per_chunk=chunk).select(*whole.columns)
         assert whole.exceptAll(split).count() == 0 and split.exceptAll(whole).count() == 0
     universe.unpersist()
+
+
+def test_streams_read_tables_stored_as_folders(spark, tmp_path, data_dir):
+    root = f"{data_dir}/sf0.001"
+    for name in SCHEMAS:
+        if name in ("capture_log", "quote_capture"):
+            (tmp_path / f"{name}.parquet").mkdir()
+            for f, chunk in split_parquet(f"{root}/{name}.parquet", tmp_path / f"{name}.parquet", 3, "capture_id"):
+                pq.write_table(chunk, f)
+        else:
+            (tmp_path / f"{name}.parquet").symlink_to(f"{root}/{name}.parquet")
+    for query in (jobs.completion_markers_stream, jobs.incremental_screen_stream):
+        parts, single = query(spark, str(tmp_path)).collect(), query(spark, root).collect()
+        assert len(single) > 0 and sorted(parts, key=str) == sorted(single, key=str), query.__name__
+
+
+def test_candidate_csv_keeps_every_value(spark, data_dir):
+    root = f"{data_dir}/sf0.01"
+    written = jobs.candidates_csv_export(spark, root)
+    want = jobs.screen_candidates(spark, root).select(*[c for c in written.columns if c in jobs.screen_candidates(spark, root).columns])
+    got = written.select(want.columns)
+    assert want.where("name != trim(name)").count() > 0
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_mean_price_survives_an_absurd_price(spark):
+    rows = spark.createDataFrame([("a", 1e20), ("a", 2e20), ("b", 100.1), ("b", 100.2), ("b", None)], "k string, price double")
+    got = dict(rows.groupBy("k").agg(exact_mean("price")).collect())
+    assert got == {"a": 1.5e20, "b": 100.15}
