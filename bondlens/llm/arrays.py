@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructField, StructType
 
 SLICE_BYTES = 1 << 20
-_BASE = np.uint64(0x9E3779B97F4A7C15)  # odd, so it has an inverse modulo 2**64
-_BASE_INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
+BASE = np.uint64(0x9E3779B97F4A7C15)  # odd, so it has an inverse modulo 2**64
+BASE_INVERSE = np.uint64(pow(int(BASE), -1, 1 << 64))
 
 
 def mix(h: np.ndarray) -> np.ndarray:
@@ -50,13 +50,13 @@ def prefix_hashes(data: np.ndarray) -> np.ndarray:
     """Polynomial hashes of all prefixes; any span's hash follows from two of them."""
     out = np.empty(len(data) + 1, dtype=np.uint64)
     out[0] = 0
-    np.cumsum(_BYTE_VALUES[data] * powers(_BASE, len(data)), out=out[1:])
+    np.cumsum(_BYTE_VALUES[data] * powers(BASE, len(data)), out=out[1:])
     return out
 
 
 def span_hashes(prefix: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """64-bit hashes of the byte spans [start, end); equal bytes give equal hashes wherever they lie."""
-    inverse = powers(_BASE_INVERSE, len(prefix))
+    inverse = powers(BASE_INVERSE, len(prefix))
     return mix((prefix[ends] - prefix[starts]) * inverse[starts] + (ends - starts).astype(np.uint64))
 
 
@@ -114,7 +114,7 @@ def windows(tokens: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np.ndarr
         return np.empty(0, dtype=np.uint64), np.empty(0, dtype=np.int64)
     rolling = np.zeros(n, dtype=np.uint64)
     for k in range(size):
-        rolling *= _BASE
+        rolling *= BASE
         rolling += tokens[k : k + n]
     fits = np.zeros(len(tokens) + 1, dtype=np.int32)
     lengths = np.diff(bounds)

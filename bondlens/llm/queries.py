@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bondlens.llm import (
-    byte_bpe, decontamination, licenses, line_dedup, near_dedup, quality_model, quality_rules, token_counts, toxicity,
+    byte_bpe, decontamination, licenses, line_dedup, near_dedup, quality_model, quality_rules,
+    substring_dedup, token_counts, toxicity,
 )
 from bondlens.llm.sampling import held_out, labelled_sample
 
@@ -90,3 +91,9 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near-copies that every document belongs to; the one with the smallest id is kept."""
     docs = table(spark, folder, "documents").select("doc_id", "text")
     return near_dedup.near_duplicate_groups(docs, similarity=85)
+
+
+def repeated_substrings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the 100-byte strings that start earlier in the corpus, as counts and a digest."""
+    cut = substring_dedup.remove_repeats(table(spark, folder, "documents"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
