@@ -36,7 +36,7 @@ TITLE = r"^\s*[^\n]{0,40}licen[cs]e( \([^\n]{1,12}\))?[ \t]*\n"
 
 def canonical(text: Column) -> Column:
     """The words of a licence text in lower case, without title and copyright lines, in one spelling."""
-    out = F.regexp_replace(F.regexp_replace(F.lower(text), TITLE, ""), COPYRIGHT_LINE, " ")
+    out = F.regexp_replace(F.regexp_replace(F.lower(text), COPYRIGHT_LINE, " "), TITLE, "")
     out = F.trim(F.regexp_replace(out, r"[^\p{L}\p{N}]+", " "))
     for word, same in SPELLINGS.items():
         out = _word(out, word, same)
