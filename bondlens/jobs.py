@@ -10,12 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bondlens.functions.rating import rating_rank as rank_of_rating
 from bondlens.operators import history as hist
-from bondlens.operators import market, monitoring, movements, normalize, reports, screen, snapshots, trends
-from bondlens.operators import valuation
+from bondlens.operators import market, monitoring, movements, normalize, reports, screen, snapshots, strategy, trends
+from bondlens.operators import valuation, versions
 from bondlens.params import DEFAULT
-from bondlens.plans import backfill
+from bondlens.plans import backfill, daily
 from bondlens.plans.daily import DailyScreen
+from bondlens.plans.sizing import broadcast_if_small
 from bondlens.sources import store
 from bondlens.sources.history_store import append_history, read_history, read_history_csv, write_history_csv
 from bondlens.sources.tables import Captures
@@ -321,6 +323,47 @@ def quarantine_rows(spark: SparkSession, root: str) -> DataFrame:
     return monitoring.quarantine(s.captures.quote_capture, audit)
 
 
+def terms_versions(spark: SparkSession, root: str) -> DataFrame:
+    """Each bond's terms as versions with the period in which they held."""
+    s = _screen(spark, root)
+    terms = s.terms_rows.withColumn("rating_rank", rank_of_rating(F.col("rating")))
+    return versions.terms_versions(terms, s.captures.capture_log)
+
+
+def failover_board(spark: SparkSession, root: str) -> DataFrame:
+    """The quote board of each run date by source priority: live mirrors, saved snapshot, legacy files."""
+    s = _screen(spark, root)
+    c = s.captures
+    runs = snapshots.failover_runs(c.capture_log, snapshots.rows_per_run(c.quote_capture), c.run_dates)
+    board = broadcast_if_small(runs).join(s.typed_quotes.drop("captured_at"), "capture_id")
+    first = ["snapshot_date", "segment", "source_date", "source", "capture_id"]
+    return board.select(*first, *[x for x in board.columns if x not in first])
+
+
+def call_trigger_progress(spark: SparkSession, root: str) -> DataFrame:
+    """How near each bond is to an early call on each trading day."""
+    s = _screen(spark, root)
+    return strategy.call_trigger_progress(s.typed_quotes, snapshots.rows_per_run(s.captures.quote_capture), s.resolved)
+
+
+def double_low_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """Returns of holding the top candidates from run to run, beside those of the whole market."""
+    s = _screen(spark, root)
+    return strategy.double_low_backtest(s.universe, s.top_candidates, market.stay_out_signal(s.stats), s.captures.run_dates)
+
+
+def late_data_restatement(spark: SparkSession, root: str) -> DataFrame:
+    """Market figures known when each daily job ran beside the final ones."""
+    return daily.late_data_restatement(_screen(spark, root))
+
+
+def report_columns_cn(spark: SparkSession, root: str) -> DataFrame:
+    """The candidates of every run date under the Chinese labels that report readers know."""
+    s = _screen(spark, root)
+    ranked = screen.screen_candidates(s.universe, cols=store.CSV_COLUMNS, rows_per_date=s.rows_per_date)
+    return reports.report_columns(ranked, "cn", keep=("snapshot_date", "rank"))
+
+
 # History.
 
 def _history(spark: SparkSession, root: str) -> DataFrame:

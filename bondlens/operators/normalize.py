@@ -9,6 +9,7 @@ from bondlens.functions.clauses import coupon_schedule, redemption_price
 from bondlens.functions.parsing import pad_code, to_double, to_ts
 from bondlens.functions.rating import rating_rank
 from bondlens.params import DEFAULT, Params
+from bondlens.plans.sizing import broadcast_if_small
 
 # Feed field of each typed quote column.
 QUOTE_NUMBERS = {
@@ -26,25 +27,30 @@ def _segments(capture_log: DataFrame) -> DataFrame:
     return capture_log.select("capture_id", "segment")
 
 
-def quote_rows(quote_capture: DataFrame, capture_log: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """One typed row per landed quote row; repeats stay.
-
-    The segment comes from the run's log row (NULL for an unlogged run). The
-    capture log has one row per run, so the lookup never multiplies rows.
-    """
-    q = quote_capture.join(_segments(capture_log), "capture_id", "left")
-    return q.select(
+def typed_quotes(quote_capture: DataFrame) -> DataFrame:
+    """One typed row per landed quote row; repeats stay."""
+    return quote_capture.select(
         "capture_id",
         "page_no",
         "captured_at",
-        *keep,
-        "segment",
         pad_code("f12").alias("code"),
         F.col("f14").alias("name"),
         *[to_double(src).alias(dst) for dst, src in QUOTE_NUMBERS.items()],
     )
 
 
+def quote_rows(quote_capture: DataFrame, capture_log: DataFrame) -> DataFrame:
+    """Typed quote rows with the segment of their run (NULL for an unlogged run).
+
+    The capture log has one row per run, so the lookup never multiplies rows.
+    It is broadcast when its size allows, so the raw rows are not shuffled.
+    """
+    typed = typed_quotes(quote_capture)
+    first = ["capture_id", "page_no", "captured_at", "segment"]
+    q = typed.join(broadcast_if_small(_segments(capture_log)), "capture_id", "left")
+    return q.select(*first, *[c for c in typed.columns if c not in first])
+
+
 def issue_size_unit(terms_capture: DataFrame, p: Params = DEFAULT) -> DataFrame:
     """Per terms run, the median raw size and the divisor to units of 100 million yuan.
 

@@ -133,9 +133,9 @@ def daily_quotes(quotes: DataFrame, resolved: DataFrame) -> DataFrame:
     chosen = resolved.where(F.col("feed") == "quotes").select(
         "snapshot_date", "segment", "source_date", "as_of", "capture_id"
     )
-    return chosen.join(quotes.drop("segment", "captured_at"), "capture_id").select(
+    return chosen.join(quotes.drop("captured_at"), "capture_id").select(
         "snapshot_date", "segment", "source_date", "as_of", "capture_id", *[
-            c for c in quotes.columns if c not in ("capture_id", "segment", "captured_at")
+            c for c in quotes.columns if c not in ("capture_id", "captured_at")
         ]
     )
 
@@ -183,15 +183,64 @@ def rows_per_run(df: DataFrame) -> DataFrame:
     return df.groupBy("capture_id").agg(F.count(F.lit(1)).alias("rows"))
 
 
-def select_source(rows: DataFrame, priority: list[str], source_col: str = "source") -> DataFrame:
-    """Per run date, every row of the first source in priority order that has rows.
+# Sources of a quote board, first choice first: live mirrors, the saved snapshot, legacy files.
+SOURCE_PRIORITY = ("mirror-a", "mirror-b", "mirror-c", "cache", "legacy")
 
-    Sources are never blended: a date served by a live mirror ignores the
-    saved snapshot and older files entirely. Sources not in the list never serve.
+
+def failover_runs(capture_log: DataFrame, runs_with_rows: DataFrame, run_dates: DataFrame,
+                  p: Params = DEFAULT) -> DataFrame:
+    """The quote run that source priority picks for each run date and segment.
+
+    Of the newest day with a run that started in time and has rows, the first
+    source in priority order serves, by its latest run, complete or not. Boards
+    are never blended. Each day has at most two winners: one among the runs up
+    to the valuation time, which serves the day itself, and one among all its
+    runs, which serves the days until the next winner.
+    """
+    order = F.create_map(*[x for i, s in enumerate(SOURCE_PRIORITY) for x in (F.lit(s), F.lit(-i))])
+    day = F.to_date("started_at")
+    runs = capture_log.where((F.col("feed") == "quotes") & F.col("source").isin(*SOURCE_PRIORITY))
+    runs = runs.join(runs_with_rows, "capture_id", "left_semi").select(
+        "segment", day.alias("source_date"),
+        (_first_day_serving(F.col("started_at"), p.valuation_hour) == day).alias("in_time"),
+        F.struct(F.element_at(order, F.col("source")).alias("priority"), "started_at", "capture_id", "source").alias("run"),
+    )
+    days = runs.groupBy("segment", "source_date").agg(
+        F.max(F.when(F.col("in_time"), F.col("run"))).alias("same_day"), F.max("run").alias("later")
+    )
+    by_day = Window.partitionBy("segment").orderBy("source_date")
+    first, last = run_dates.select(F.min("run_date")).scalar(), run_dates.select(F.max("run_date")).scalar()
+    next_start = F.lead(F.when(F.col("same_day").isNotNull(), F.date_sub("source_date", 1)).otherwise(F.col("source_date")))
+    days = days.withColumn("until", F.coalesce(next_start.over(by_day), last))
+    own = F.when(F.col("same_day").isNotNull(), F.array("source_date")).otherwise(F.array().cast("array<date>"))
+    after = _day_range(F.greatest(F.date_add("source_date", 1), first), F.least("until", last))
+    served = days.select("segment", "source_date", F.col("same_day").alias("run"), F.explode(own).alias("snapshot_date")).unionByName(
+        days.select("segment", "source_date", F.col("later").alias("run"), F.explode(after).alias("snapshot_date"))
+    )
+    return served.join(run_dates.select(F.col("run_date").alias("snapshot_date")), "snapshot_date").select(
+        "snapshot_date", "segment", "source_date", "run.source", "run.capture_id"
+    )
+
+
+def known_runs(resolved: DataFrame, capture_log: DataFrame, quote_landings: DataFrame, run_dates: DataFrame) -> DataFrame:
+    """The quote runs of resolve_snapshots that had landed too late for their run date, with the run known then.
+
+    quote_landings: last_landed per capture_id. known_id is the newest complete
+    run of the segment whose rows had all landed when the daily job ran, null if
+    there was none. Only late choices look back, each through its segment's list
+    of runs, so no pairs of dates and runs are made.
     """
-    order = F.create_map(*[x for i, s in enumerate(priority) for x in (F.lit(s), F.lit(i))])
-    ranked = rows.withColumn("_priority", F.element_at(order, F.col(source_col)))
-    best = ranked.where(F.col("_priority").isNotNull()).groupBy("snapshot_date").agg(
-        F.min("_priority").alias("_priority")
+    landed = capture_log.where((F.col("feed") == "quotes") & (F.col("status") == "complete")).join(
+        quote_landings, "capture_id", "left"
+    )
+    chosen = resolved.where(F.col("feed") == "quotes").join(
+        run_dates.select(F.col("run_date").alias("snapshot_date"), "run_at"), "snapshot_date"
+    )
+    late = chosen.join(landed.select("capture_id", "last_landed"), "capture_id").where(F.col("last_landed") > F.col("run_at"))
+    runs = landed.groupBy("segment").agg(
+        F.sort_array(F.collect_list(F.struct("started_at", "capture_id", "last_landed")), asc=False).alias("runs")
     )
-    return ranked.join(best, ["snapshot_date", "_priority"], "left_semi").drop("_priority")
+    known = F.filter("runs", lambda r: (r.started_at <= F.col("as_of")) & (r.last_landed.isNull() | (r.last_landed <= F.col("run_at"))))
+    return late.join(runs, "segment").select(
+        "snapshot_date", "segment", "capture_id", F.get(known, 0).alias("known")
+    ).select("snapshot_date", "segment", "capture_id", F.col("known.capture_id").alias("known_id"), F.to_date("known.started_at").alias("known_date"))

@@ -39,6 +39,10 @@ class DailyScreen:
         c = self.captures
         return normalize.quote_rows(c.quote_capture, c.capture_log)
 
+    @cached_property
+    def typed_quotes(self) -> DataFrame:
+        return normalize.typed_quotes(self.captures.quote_capture)
+
     @cached_property
     def terms_rows(self) -> DataFrame:
         c = self.captures
@@ -67,7 +71,7 @@ class DailyScreen:
 
     @cached_property
     def daily_quotes(self) -> DataFrame:
-        return snapshots.daily_quotes(self.quote_rows, self.serving)
+        return snapshots.daily_quotes(self.typed_quotes, self.serving)
 
     @cached_property
     def daily_terms(self) -> DataFrame:
@@ -155,3 +159,44 @@ class _Restricted(DailyScreen):
     @cached_property
     def stats(self) -> DataFrame:
         return market.market_stats(self.universe, self._run_dates, self.p)
+
+
+class _Known(_Restricted):
+    """A daily screen of some dates with other quote runs than those chosen now."""
+
+    def __init__(self, base: DailyScreen, dates: DataFrame, replaced: DataFrame):
+        super().__init__(base, dates)
+        self._replaced = replaced
+
+    @cached_property
+    def resolved(self) -> DataFrame:
+        keys = ["snapshot_date", "segment", "feed"]
+        now = super().resolved.join(self._replaced.withColumn("feed", F.lit("quotes")).drop("capture_id"), keys, "left")
+        late = F.col("late")
+        return now.withColumn("capture_id", F.when(late, F.col("known_id")).otherwise(F.col("capture_id"))).withColumn(
+            "source_date", F.when(late, F.col("known_date")).otherwise(F.col("source_date"))
+        ).where(F.col("capture_id").isNotNull()).drop("late", "known_id", "known_date")
+
+
+RESTATED = ("tradable_count", "price_median", "dl130_count", "regime", "stay_out")
+
+
+def late_data_restatement(daily: DailyScreen) -> DataFrame:
+    """Per run date, the market figures known when the daily job ran beside the final ones.
+
+    Quote runs with rows that landed after the job ran could not serve then; an
+    older board did. Only dates with such a run are screened a second time.
+    """
+    c = daily.captures
+    landings = c.quote_capture.groupBy("capture_id").agg(F.max("landed_at").alias("last_landed"))
+    late = snapshots.known_runs(daily.resolved, c.capture_log, landings, c.run_dates).withColumn("late", F.lit(True)).checkpoint()
+    per_date = late.groupBy("snapshot_date").agg(F.count("*").alias("late_segments"))
+    known = _Known(daily, per_date, late).summary.select("snapshot_date", F.struct(*RESTATED).alias("known"))
+    final = daily.summary.select("snapshot_date", F.struct(*RESTATED).alias("final"))
+    both = final.join(per_date, "snapshot_date", "left").join(known, "snapshot_date", "left")
+    both = both.withColumn("known", F.when(F.col("late_segments") > 0, F.col("known")).otherwise(F.col("final")))
+    return both.select(
+        "snapshot_date", F.coalesce("late_segments", F.lit(0)).cast("bigint").alias("late_segments"),
+        *[x for c in RESTATED for x in (F.col(f"known.{c}").alias(f"known_{c}"), F.col(f"final.{c}"))],
+        (~F.col("known").eqNullSafe(F.col("final"))).alias("restated"),
+    )

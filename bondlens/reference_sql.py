@@ -526,6 +526,132 @@ SELECT * FROM (
 WHERE snapshot_date = (SELECT max(snapshot_date) FROM summary)""")
 
 
+TERMS_VERSIONS_SQL = _with(f"""
+, seen AS (
+  SELECT l.segment, t.code, l.started_at, l.capture_id, min({_RATING_CASE}) AS rating_rank,
+         min(t.issue_size) AS issue_size, min(t.is_listed) AS is_listed, min(t.expire_ts) AS expire_ts
+  FROM tr t JOIN capture_log l ON l.capture_id = t.capture_id
+  WHERE l.feed = 'terms' AND l.status = 'complete' AND t.code IS NOT NULL
+  GROUP BY l.segment, t.code, l.started_at, l.capture_id
+),
+known AS (
+  SELECT segment, code, started_at, capture_id,
+         last_value(rating_rank IGNORE NULLS) OVER w AS rating_rank, last_value(issue_size IGNORE NULLS) OVER w AS issue_size,
+         last_value(is_listed IGNORE NULLS) OVER w AS is_listed, last_value(expire_ts IGNORE NULLS) OVER w AS expire_ts
+  FROM seen WINDOW w AS (PARTITION BY segment, code ORDER BY started_at, capture_id
+                         ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+),
+steps AS (
+  SELECT *, row_number() OVER w = 1 OR rating_rank IS DISTINCT FROM lag(rating_rank) OVER w
+         OR issue_size IS DISTINCT FROM lag(issue_size) OVER w OR is_listed IS DISTINCT FROM lag(is_listed) OVER w
+         OR expire_ts IS DISTINCT FROM lag(expire_ts) OVER w AS changed
+  FROM known WINDOW w AS (PARTITION BY segment, code ORDER BY started_at, capture_id)
+),
+numbered AS (
+  SELECT *, CAST(sum(CAST(changed AS INTEGER)) OVER (PARTITION BY segment, code ORDER BY started_at, capture_id) AS INTEGER) AS version
+  FROM steps
+),
+stretches AS (
+  SELECT segment, code, version, min(started_at) AS valid_from, any_value(rating_rank) AS rating_rank,
+         any_value(issue_size) AS issue_size, any_value(is_listed) AS is_listed, any_value(expire_ts) AS expire_ts, count(*) AS runs
+  FROM numbered GROUP BY segment, code, version
+)
+SELECT segment, code, version, valid_from, lead(valid_from) OVER (PARTITION BY segment, code ORDER BY version) AS valid_to,
+       rating_rank, issue_size, is_listed, expire_ts, runs FROM stretches""")
+FAILOVER_BOARD_SQL = _with("""
+, sources(source, priority) AS (VALUES ('mirror-a', 1), ('mirror-b', 2), ('mirror-c', 3), ('cache', 4), ('legacy', 5)),
+eligible AS (
+  SELECT r.run_date AS snapshot_date, l.segment, CAST(l.started_at AS DATE) AS source_date, l.source, l.capture_id,
+         row_number() OVER (PARTITION BY r.run_date, l.segment ORDER BY CAST(l.started_at AS DATE) DESC, s.priority,
+                            l.started_at DESC, l.capture_id DESC) AS choice
+  FROM run_dates r JOIN capture_log l ON l.started_at <= CAST(r.run_date AS TIMESTAMP) + INTERVAL 14 HOUR
+  JOIN sources s ON s.source = l.source
+  WHERE l.feed = 'quotes' AND l.capture_id IN (SELECT capture_id FROM quote_capture)
+)
+SELECT e.snapshot_date, e.segment, e.source_date, e.source, e.capture_id, q.page_no, q.code, q.name, q.price, q.pchange,
+       q.bond_value, q.stock_price, q.convert_value, q.premium, q.redeem_trig
+FROM eligible e JOIN qr q ON q.capture_id = e.capture_id WHERE e.choice = 1""")
+CALL_TRIGGER_PROGRESS_SQL = _with("""
+, fresh AS (SELECT * FROM dq WHERE source_date = snapshot_date AND isodow(snapshot_date) <= 5),
+days AS (
+  SELECT segment, snapshot_date, row_number() OVER (PARTITION BY segment ORDER BY snapshot_date) AS day
+  FROM (SELECT DISTINCT segment, snapshot_date FROM fresh)
+),
+met AS (
+  SELECT f.segment, f.code, f.snapshot_date, d.day, bool_or(coalesce(f.stock_price >= f.redeem_trig, false)) AS met
+  FROM fresh f JOIN days d ON d.segment = f.segment AND d.snapshot_date = f.snapshot_date
+  WHERE f.code IS NOT NULL GROUP BY ALL
+),
+counted AS (
+  SELECT a.snapshot_date, a.segment, a.code, count(*) FILTER (WHERE b.met) AS days_met
+  FROM met a JOIN met b ON b.segment = a.segment AND b.code = a.code AND b.day BETWEEN a.day - 29 AND a.day
+  GROUP BY ALL
+)
+SELECT snapshot_date, segment, code, days_met, days_met >= 15 AS is_callable,
+       min(CASE WHEN days_met >= 15 THEN snapshot_date END) OVER (PARTITION BY segment, code ORDER BY snapshot_date) AS first_callable
+FROM counted""")
+DOUBLE_LOW_BACKTEST_SQL = _with("""
+, periods AS (
+  SELECT run_date AS snapshot_date, lead(run_date) OVER (ORDER BY run_date) AS next_date FROM run_dates
+),
+prices AS (SELECT snapshot_date, code, max(price) AS price FROM univ WHERE code IS NOT NULL GROUP BY ALL),
+moves AS (
+  SELECT p.snapshot_date, p.code, coalesce(n.price / p.price - 1, 0) AS gain,
+         (p.snapshot_date, p.code) IN (SELECT (snapshot_date, code) FROM cands_ranked WHERE rank <= 20) AS listed
+  FROM prices p JOIN periods d ON d.snapshot_date = p.snapshot_date
+  LEFT JOIN prices n ON n.snapshot_date = d.next_date AND n.code = p.code
+),
+per_day AS (
+  SELECT d.snapshot_date, d.next_date, count(*) FILTER (WHERE m.listed) AS held,
+         coalesce(avg(m.gain) FILTER (WHERE m.listed), 0) AS list_return, coalesce(avg(m.gain), 0) AS market_return
+  FROM periods d LEFT JOIN moves m ON m.snapshot_date = d.snapshot_date WHERE d.next_date IS NOT NULL GROUP BY ALL
+),
+returns AS (
+  SELECT p.*, s.stay_out, CASE WHEN s.stay_out THEN 0.0 ELSE list_return END AS strategy_return
+  FROM per_day p JOIN summary s ON s.snapshot_date = p.snapshot_date
+)
+SELECT snapshot_date, next_date, held, stay_out, list_return, strategy_return, market_return,
+       product(1 + strategy_return) OVER (ORDER BY snapshot_date) AS nav,
+       product(1 + market_return) OVER (ORDER BY snapshot_date) AS market_nav
+FROM returns""")
+
+# The same chain of steps, in which only quote runs that had landed by the day's run can be picked.
+_BASE_KNOWN = _BASE.replace(
+    "FROM grid g JOIN capture_log c\n",
+    """FROM grid g JOIN run_dates d ON d.run_date = g.snapshot_date
+  JOIN (SELECT l.*, (SELECT max(landed_at) FROM quote_capture q WHERE q.capture_id = l.capture_id) AS last_landed
+        FROM capture_log l) c
+""",
+).replace(
+    "AND c.started_at <= g.as_of\n",
+    "AND c.started_at <= g.as_of\n    AND (c.feed = 'terms' OR c.last_landed IS NULL OR c.last_landed <= d.run_at)\n",
+)
+LATE_DATA_RESTATEMENT_SQL = f"""
+WITH now AS (WITH {_BASE.strip()} SELECT * FROM summary),
+then_known AS (WITH {_BASE_KNOWN.strip()} SELECT * FROM summary),
+runs_now AS (WITH {_BASE.strip()} SELECT * FROM res WHERE feed = 'quotes'),
+runs_then AS (WITH {_BASE_KNOWN.strip()} SELECT * FROM res WHERE feed = 'quotes'),
+late AS (
+  SELECT a.snapshot_date, count(*) AS n FROM runs_now a
+  LEFT JOIN runs_then b ON b.snapshot_date = a.snapshot_date AND b.segment = a.segment
+  WHERE a.capture_id IS DISTINCT FROM b.capture_id GROUP BY a.snapshot_date
+)
+SELECT a.snapshot_date, coalesce(l.n, 0) AS late_segments, k.tradable_count AS known_tradable_count, a.tradable_count,
+       k.price_median AS known_price_median, a.price_median, k.dl130_count AS known_dl130_count, a.dl130_count,
+       k.regime AS known_regime, a.regime, k.stay_out AS known_stay_out, a.stay_out,
+       k.tradable_count IS DISTINCT FROM a.tradable_count OR k.price_median IS DISTINCT FROM a.price_median
+       OR k.dl130_count IS DISTINCT FROM a.dl130_count OR k.regime IS DISTINCT FROM a.regime
+       OR k.stay_out IS DISTINCT FROM a.stay_out AS restated
+FROM now a JOIN then_known k ON k.snapshot_date = a.snapshot_date LEFT JOIN late l ON l.snapshot_date = a.snapshot_date"""
+REPORT_COLUMNS_CN_SQL = _with("""
+SELECT snapshot_date, rank, code AS "转债代码", name AS "转债名称", price AS "转债价格", pchange AS "转债涨跌%",
+       double_low AS "双低值", premium AS "转股溢价率%", convert_value AS "转股价值", stock_price AS "正股价",
+       bond_value AS "纯债价值", rating AS "评级", issue_size AS "发行规模(亿)", years_left AS "剩余年限",
+       anchor AS "剩余本息锚", buy_ceiling AS "买入上限", is_overpriced AS "价格超买入上限", anchor_source AS "锚来源",
+       expire_ts AS "到期日", is_listed AS "存续"
+FROM cands_ranked""")
+
+
 def statements() -> dict[str, str]:
     """Statement of each query that has one, keyed by query name."""
     return {

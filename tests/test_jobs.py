@@ -191,15 +191,20 @@ def test_backfill_twice_is_idempotent(spark, tmp_path, data_dir):
     assert len(second) > legacy
 
 
-def test_select_source_never_blends(spark):
-    d1, d2 = dt.date(2026, 8, 21), dt.date(2026, 8, 22)
-    rows = spark.createDataFrame(
-        [(d1, "mirror-b", 1)] + [(d1, "cache", i) for i in range(100)] + [(d2, "cache", 7), (d2, "legacy", 8),
-                                                                          (d2, "unknown", 9)],
-        "snapshot_date date, source string, v int",
-    )
-    got = snapshots.select_source(rows, ["mirror-a", "mirror-b", "mirror-c", "cache", "legacy"])
-    assert sorted((r.snapshot_date, r.source, r.v) for r in got.collect()) == [(d1, "mirror-b", 1), (d2, "cache", 7)]
+def test_failover_never_blends_sources(spark):
+    def run(cid, day, hour, source):
+        return (cid, "seg00", "quotes", source, ts(day, hour), None, 1, 1, "partial")
+
+    log = spark.createDataFrame([
+        run(1, 21, 10, "cache"), run(2, 21, 9, "mirror-b"), run(3, 21, 8, "mirror-b"),
+        run(4, 21, 15, "mirror-a"),                             # too late for its own day, serves the next one
+        run(5, 23, 16, "cache"), run(6, 23, 9, "unknown"),
+        run(7, 24, 9, "mirror-a"),                              # landed nothing
+    ], LOG)
+    landed = spark.createDataFrame([(i,) for i in range(1, 7)], "capture_id bigint")
+    days = spark.createDataFrame([(dt.date(2026, 8, d), ts(d, 14)) for d in range(20, 26)], SCHEMAS["run_dates"])
+    got = {r.snapshot_date.day: r.capture_id for r in snapshots.failover_runs(log, landed, days).collect()}
+    assert got == {21: 2, 22: 4, 23: 4, 24: 5, 25: 5}
 
 
 def test_ranges_split_hot_values_and_copies(spark):

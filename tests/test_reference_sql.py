@@ -7,7 +7,7 @@ from tests.compare import RANK_KEYS, diff, duck
 
 STATEMENTS = reference_sql.statements()
 # The display cells of tied list rows may swap between ranks, like the rows themselves.
-DROP = {"display_columns": ("rank",), "latest_snapshot": ("position",)}
+DROP = {"display_columns": ("rank",), "latest_snapshot": ("position",), "report_columns_cn": ("rank",)}
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
