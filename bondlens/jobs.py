@@ -7,6 +7,8 @@ the session's shared checkpoint folder and return what reads back.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -253,9 +255,9 @@ def daily_digest(spark: SparkSession, root: str) -> DataFrame:
 
 def latest_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """The newest screened day's headline figures and both top lists."""
-    s = _screen(spark, root)
-    rows = reports.front_page_rows(reports.headline_metrics(s.summary), s.top_candidates, s.top_watch)
-    return reports.latest_of(rows, s.summary)
+    whole = _screen(spark, root)
+    s = whole.restricted_to(whole.captures.run_dates.agg(F.max("run_date").alias("snapshot_date")))
+    return reports.front_page_rows(reports.headline_metrics(s.summary), s.top_candidates, s.top_watch)
 
 
 # Changes over time and scrape checks.
@@ -305,13 +307,15 @@ def landing_latency(spark: SparkSession, root: str) -> DataFrame:
     return monitoring.landing_latency(c.quote_capture, c.capture_log)
 
 
+def _stored_audit(s: DailyScreen, out: str) -> DataFrame:
+    monitoring.capture_audit(s.typed_quotes, s.captures.capture_log).write.parquet(f"{out}/audit")
+    return s.spark.read.parquet(f"{out}/audit")
+
+
 def capture_audit(spark: SparkSession, root: str) -> DataFrame:
     """Every quote run's landed pages checked against its log; untrusted rows quarantined."""
-    s = _screen(spark, root)
-    audit = monitoring.capture_audit(s.quote_rows, s.captures.capture_log)
-    out = new_run_dir(spark, "capture_audit")
-    audit.write.parquet(f"{out}/audit")
-    audit = spark.read.parquet(f"{out}/audit")
+    s, out = _screen(spark, root), new_run_dir(spark, "capture_audit")
+    audit = _stored_audit(s, out)
     monitoring.quarantine(s.captures.quote_capture, audit).write.parquet(f"{out}/quarantine")
     return audit
 
@@ -319,8 +323,7 @@ def capture_audit(spark: SparkSession, root: str) -> DataFrame:
 def quarantine_rows(spark: SparkSession, root: str) -> DataFrame:
     """Raw quote rows of every scrape run the capture audit does not trust, with the run's verdict."""
     s = _screen(spark, root)
-    audit = monitoring.capture_audit(s.quote_rows, s.captures.capture_log)
-    return monitoring.quarantine(s.captures.quote_capture, audit)
+    return monitoring.quarantine(s.captures.quote_capture, _stored_audit(s, new_run_dir(spark, "quarantine_rows")))
 
 
 def terms_versions(spark: SparkSession, root: str) -> DataFrame:
@@ -431,14 +434,13 @@ def regime_spells(spark: SparkSession, root: str) -> DataFrame:
 
 
 def history_append_job(spark: SparkSession, root: str) -> DataFrame:
-    """History created from the legacy file, then extended twice with the same summaries."""
+    """History created from the legacy file, then extended with the summaries of later run dates."""
     s = _screen(spark, root)
     path = f"{new_run_dir(spark, 'history_append_job')}/history"
     backfill.ensure_history(spark, s.captures, path)
     legacy = hist.import_legacy(s.captures.legacy_history)
     rows = hist.new_history_rows(s.summary, s.input_check, legacy).withColumn("origin", F.lit("screen"))
     append_history(spark, rows, path)
-    append_history(spark, rows, path)
     return read_history(spark, path)
 
 
@@ -447,7 +449,7 @@ def history_append_job(spark: SparkSession, root: str) -> DataFrame:
 def snapshot_store_write(spark: SparkSession, root: str) -> DataFrame:
     """Each run date's chosen raw quote board saved under its date, then read back."""
     s = _screen(spark, root)
-    chosen = s.resolved.where(F.col("feed") == "quotes").select("snapshot_date", "segment", "capture_id")
+    chosen = s.serving.where(F.col("feed") == "quotes").select("snapshot_date", "segment", "capture_id")
     raw = chosen.join(s.captures.quote_capture, "capture_id").select(
         "snapshot_date", "segment", "capture_id", "page_no",
         "f12", "f14", "f2", "f3", "f227", "f235", "f236", "f237", "f240",
@@ -462,16 +464,11 @@ def report_tables_write(spark: SparkSession, root: str) -> DataFrame:
     s = _screen(spark, root)
     out = backfill.Layout(new_run_dir(spark, "report_tables_write"))
     dates = s.captures.run_dates.select(F.col("run_date").alias("snapshot_date"))
-    outputs = backfill.screen_outputs(s.universe, s.captures.run_dates, rows_per_date=s.rows_per_date)
-    store.write_report_tables(outputs, out.reports, dates, s.rows_per_date)
     counts = [
-        store.dated_row_counts(spark, f"{out.reports}/{name}").select(F.lit(name).alias("dataset"), "snapshot_date", "rows")
-        for name in store.REPORT_DATASETS
+        store.dated_row_counts(spark, f"{out.reports}/{name}", dates).select(F.lit(name).alias("dataset"), "snapshot_date", "rows")
+        for name in backfill.write_reports(s, dates, out)
     ]
-    result = counts[0]
-    for c in counts[1:]:
-        result = result.unionByName(c)
-    return result
+    return reduce(DataFrame.unionByName, counts)
 
 
 def candidates_csv_export(spark: SparkSession, root: str) -> DataFrame:
@@ -479,16 +476,17 @@ def candidates_csv_export(spark: SparkSession, root: str) -> DataFrame:
     s = _screen(spark, root)
     path = f"{new_run_dir(spark, 'candidates_csv_export')}/candidates_csv"
     cands = screen.screen_candidates(s.universe, cols=store.CSV_COLUMNS, rows_per_date=s.rows_per_date)
-    store.write_candidates_csv(cands, path)
+    store.write_candidates_csv(cands, path, s.captures.run_dates.select(F.col("run_date").alias("snapshot_date")))
     return store.read_candidates_csv(spark, path).select(*store.CSV_COLUMNS)
 
 
 def publish_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """Dated archive of headline figures and top lists; returns the newest day read back."""
     s = _screen(spark, root)
-    path = f"{new_run_dir(spark, 'publish_snapshot')}/archive"
-    backfill.publish(spark, s.universe, s.summary, path)
-    return backfill.latest_from_archive(spark, path)
+    out = backfill.Layout(new_run_dir(spark, "publish_snapshot"))
+    dates = s.captures.run_dates.select(F.col("run_date").alias("snapshot_date"))
+    backfill.publish(backfill.write_reports(s, dates, out), out.archive)
+    return backfill.latest_from_archive(spark, out.archive)
 
 
 def daily_screen_backfill(spark: SparkSession, root: str) -> DataFrame:

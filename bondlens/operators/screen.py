@@ -186,15 +186,17 @@ def screen_candidates(universe: DataFrame, p: Params = DEFAULT, cols: tuple[str,
     return ranked(cands, by_double_low(), cols, "double_low", False, rows_per_date)
 
 
-def redemption_watch(universe: DataFrame, p: Params = DEFAULT, rows_per_date: int | None = None) -> DataFrame:
+def redemption_watch(universe: DataFrame, p: Params = DEFAULT, rows_per_date: int | None = None,
+                     cols: tuple[str, ...] = LIST_COLUMNS) -> DataFrame:
     """Bonds priced at or above the watch floor, highest price first."""
     watch = universe.where(F.col("price") >= p.watch_min_price)
-    return ranked(watch, by_price_desc(), LIST_COLUMNS, "price", True, rows_per_date)
+    return ranked(watch, by_price_desc(), cols, "price", True, rows_per_date)
 
 
-def market_ranking(universe: DataFrame, rows_per_date: int | None = None) -> DataFrame:
+def market_ranking(universe: DataFrame, rows_per_date: int | None = None,
+                   cols: tuple[str, ...] = LIST_COLUMNS) -> DataFrame:
     """The whole tradable market of each run date ranked by double-low."""
-    return ranked(universe, by_double_low(), LIST_COLUMNS, "double_low", False, rows_per_date)
+    return ranked(universe, by_double_low(), cols, "double_low", False, rows_per_date)
 
 
 def top_ranked(df: DataFrame, order: tuple[Column, ...], k: int) -> DataFrame:

@@ -2,20 +2,18 @@
 
 Every dataset is partitioned by ``snapshot_date`` and written with dynamic
 partition overwrite, so a rerun replaces exactly the dates it writes and
-leaves all other dates untouched. A date whose slice is empty still gets a
-single placeholder row, so a rerun that yields nothing for a date replaces
-that date's old rows instead of leaving them; readers drop placeholders.
+leaves all other dates untouched. A rerun that yields nothing for a date
+leaves that date with no rows.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, StructType
 
-from bondlens.params import REPORT_COLUMNS
-
-PLACEHOLDER = "placeholder"
-
+from bondlens.params import LIST_COLUMNS, REPORT_COLUMNS
 
 # Rows one task writes into one date's folder; a date that may hold more is
 # written by several tasks, as several files.
@@ -57,29 +55,48 @@ def _overwrite_dates(df: DataFrame, path: str, fmt: str = "parquet", spread: boo
     )
 
 
-def with_placeholders(df: DataFrame, dates: DataFrame) -> DataFrame:
-    """The rows plus one placeholder row for each date that has none."""
-    marked = df.withColumn(PLACEHOLDER, F.lit(False))
-    empty = dates.select("snapshot_date").distinct().join(df.select("snapshot_date"), "snapshot_date", "left_anti")
-    filler = empty.select("snapshot_date", F.lit(True).alias(PLACEHOLDER))
-    return marked.unionByName(filler, allowMissingColumns=True)
+def _stored_dates(spark: SparkSession, path: str, fmt: str) -> DataFrame | None:
+    """The dates that have rows in a dated dataset, or None if there is no dataset yet."""
+    try:
+        stored = spark.read.schema("snapshot_date date").option("header", "true").format(fmt).load(path)
+    except AnalysisException as e:
+        if e.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+    return stored.select("snapshot_date").distinct()
+
+
+def _replace_dates(df: DataFrame, path: str, dates: DataFrame, fmt: str = "parquet", **options) -> None:
+    """Write the rows and empty those of the given dates that have none.
+
+    Only dates that have stored rows and get no new ones are emptied, each by
+    an overwrite of its own folder. The driver sees one value per such date.
+    """
+    stored, gone = _stored_dates(df.sparkSession, path, fmt), []
+    if stored is not None:
+        old = stored.join(dates, "snapshot_date", "left_semi")
+        gone = old.join(df.select("snapshot_date"), "snapshot_date", "left_anti").collect()
+    _overwrite_dates(df, path, fmt, **options)
+    for row in gone:
+        nothing = df.drop("snapshot_date").limit(0)
+        nothing.write.mode("overwrite").format(fmt).save(f"{path}/snapshot_date={row.snapshot_date.isoformat()}")
 
 
 def write_dated(df: DataFrame, path: str, dates: DataFrame, rows_per_date: int | None = None) -> None:
     """Replace the given dates of a dated dataset with these rows (none is allowed)."""
-    _overwrite_dates(with_placeholders(df, dates), path, rows_per_date=rows_per_date)
+    _replace_dates(df, path, dates, rows_per_date=rows_per_date)
 
 
-def read_dated(spark: SparkSession, path: str) -> DataFrame:
-    """A dated dataset without its placeholder rows."""
-    df = spark.read.parquet(path)
-    return df.where(~F.col(PLACEHOLDER)).drop(PLACEHOLDER)
+def read_dated(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """A dated dataset; one that may hold no rows at all needs its schema."""
+    return (spark.read.schema(schema) if schema else spark.read).parquet(path)
 
 
-def dated_row_counts(spark: SparkSession, path: str) -> DataFrame:
-    """Stored rows per date of a dated dataset; 0 for a date holding only its placeholder."""
-    df = spark.read.parquet(path)
-    return df.groupBy("snapshot_date").agg(F.count_if(~F.col(PLACEHOLDER)).alias("rows"))
+def dated_row_counts(spark: SparkSession, path: str, dates: DataFrame) -> DataFrame:
+    """Stored rows of each of the given dates, 0 for a date without any."""
+    rows = read_dated(spark, path, StructType([StructField("snapshot_date", DateType())]))
+    counts = rows.groupBy("snapshot_date").agg(F.count("*").alias("rows"))
+    return dates.join(counts, "snapshot_date", "left").select("snapshot_date", F.coalesce("rows", F.lit(0)).alias("rows"))
 
 
 CSV_COLUMNS = ("snapshot_date", "rank", *REPORT_COLUMNS)
@@ -87,11 +104,8 @@ CSV_COLUMNS = ("snapshot_date", "rank", *REPORT_COLUMNS)
 REPORT_DATASETS = ("universe", "candidates", "watch", "summary")
 
 
-def write_report_tables(reports: dict[str, DataFrame], path: str, dates: DataFrame,
-                        rows_per_date: int | None = None) -> None:
-    """Write the four report datasets of the given dates under path/<dataset>."""
-    for name in REPORT_DATASETS:
-        write_dated(reports[name], f"{path}/{name}", dates, rows_per_date)
+# What the ranked datasets hold: all columns of the lists and of the candidate CSV.
+STORED_COLUMNS = tuple(dict.fromkeys((*LIST_COLUMNS, *CSV_COLUMNS)))
 
 
 def write_snapshots(raw_board: DataFrame, path: str, rows_per_date: int | None = None) -> None:
@@ -99,16 +113,16 @@ def write_snapshots(raw_board: DataFrame, path: str, rows_per_date: int | None =
     _overwrite_dates(raw_board, path, rows_per_date=rows_per_date)
 
 
-def write_candidates_csv(candidates: DataFrame, path: str) -> None:
-    """All candidates, one CSV per date in rank order, with a header row.
+def write_candidates_csv(candidates: DataFrame, path: str, dates: DataFrame) -> None:
+    """All candidates of the given dates, one CSV per date in rank order, with a header row.
 
     Doubles are written in full precision and text with its outer blanks, so
     both read back to the same value.
     """
     out = by_date(candidates.select(*CSV_COLUMNS)).sortWithinPartitions("snapshot_date", "rank")
-    _overwrite_dates(out, path, fmt="csv", spread=False, header="true",
-                     ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false",
-                     timestampNTZFormat="yyyy-MM-dd'T'HH:mm:ss")
+    _replace_dates(out, path, dates, fmt="csv", spread=False, header="true",
+                   ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false",
+                   timestampNTZFormat="yyyy-MM-dd'T'HH:mm:ss")
 
 
 CANDIDATE_CSV_SCHEMA = (

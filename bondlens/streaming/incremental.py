@@ -21,7 +21,6 @@ resumes where it left off.
 
 from __future__ import annotations
 
-import uuid
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -88,7 +87,7 @@ def refresh(spark: SparkSession, captures: Captures, out: Layout, p: Params = DE
     if changed.isEmpty():
         return 0
     dates = changed.select("snapshot_date")
-    summary = screen_dates(spark, daily, dates, out, f"stream-{uuid.uuid4().hex}", p)
+    summary = screen_dates(daily, dates, out)
     recorded_legacy = history.import_legacy(captures.legacy_history).select("snapshot_date")
     new_rows = summary.join(recorded_legacy, "snapshot_date", "left_anti").select(*history.HISTORY_COLUMNS)
     replace_history_dates(new_rows.withColumn("origin", F.lit("screen")), out.history)

@@ -93,8 +93,9 @@ def test_rerun_with_no_rows_clears_a_date(spark, tmp_path):
     dates = spark.createDataFrame([(d1,), (d2,)], "snapshot_date date")
     store.write_dated(rows, path, dates)
     store.write_dated(rows.where(F.col("snapshot_date") == d1), path, dates.where(F.col("snapshot_date") == d2))
-    counts = {r.snapshot_date: r.rows for r in store.dated_row_counts(spark, path).collect()}
+    counts = {r.snapshot_date: r.rows for r in store.dated_row_counts(spark, path, dates).collect()}
     assert counts == {d1: 1, d2: 0}
+    assert sorted(tuple(r) for r in spark.read.parquet(path).select("snapshot_date", "code").collect()) == [(d1, "a")]
     assert [r.code for r in store.read_dated(spark, path).collect()] == ["a"]
 
 
@@ -280,6 +281,30 @@ def test_candidate_csv_keeps_every_value(spark, data_dir):
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
+def test_empty_rerun_clears_the_candidate_csv(spark, tmp_path, data_dir):
+    path = str(tmp_path / "csv")
+    rows = jobs.candidates_csv_export(spark, f"{data_dir}/sf0.001")
+    day = rows.agg(F.min("snapshot_date")).first()[0]
+    dates = rows.select("snapshot_date").distinct()
+    store.write_candidates_csv(rows, path, dates)
+    store.write_candidates_csv(rows.limit(0), path, dates.where(F.col("snapshot_date") == day))
+    got, want = store.read_candidates_csv(spark, path).select(rows.columns), rows.where(F.col("snapshot_date") != day)
+    assert want.count() > 0 and got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_write_jobs_store_what_the_lists_return(spark, data_dir):
+    root = f"{data_dir}/sf0.001"
+    lists = {"universe": jobs.market_ranking, "candidates": jobs.screen_candidates, "watch": jobs.redemption_watch,
+             "summary": jobs.market_summary}
+    days = [r.run_date for r in Captures(spark, root).run_dates.collect()]
+    want = {(name, day): 0 for name in lists for day in days}
+    for name, query in lists.items():
+        want.update({(name, r.snapshot_date): r["count"] for r in query(spark, root).groupBy("snapshot_date").count().collect()})
+    assert {(r.dataset, r.snapshot_date): r.rows for r in jobs.report_tables_write(spark, root).collect()} == want
+    front = [sorted(map(tuple, q(spark, root).collect()), key=str) for q in (jobs.publish_snapshot, jobs.latest_snapshot)]
+    assert front[0] == front[1] and len(front[0]) > 6
+
+
 def test_mean_price_survives_an_absurd_price(spark):
     rows = spark.createDataFrame([("a", 1e20), ("a", 2e20), ("b", 100.1), ("b", 100.2), ("b", None)], "k string, price double")
     got = dict(rows.groupBy("k").agg(exact_mean("price")).collect())
