@@ -19,28 +19,46 @@ from functools import cmp_to_key
 
 import numpy as np
 import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, StructType
 
 from bondlens.llm.arrays import BASE, Texts, covered, powers, prefix_hashes, span_hashes, text_slices, with_text_columns
 from bondlens.llm.near_dedup import grouped
+from bondlens.sources.workspace import new_run_dir
 
 LENGTH = 100
 GRAM = 36
-RUN = StructType([StructField("anchor", LongType()), *(StructField(c, IntegerType()) for c in ("start", "n", "lead"))])
+WINDOW = LENGTH - GRAM + 1  # places of an anchor in a string
+PLACE = np.uint64((1 << 31) - 1)
+RUN = StructType([StructField("anchor", LongType()), StructField("digest", LongType()), *(StructField(c, IntegerType()) for c in ("start", "n", "lead"))])
+
+
+def anchors(grams: np.ndarray) -> np.ndarray:
+    """For each run of WINDOW hashes the place of the smallest, by its upper bits, and of the first among equals."""
+    least, size = (grams & ~PLACE) | np.arange(len(grams), dtype=np.uint64), 1
+    while size < WINDOW:
+        step = min(size, WINDOW - size)
+        least = np.minimum(least[:-step], least[step:])
+        size += step
+    return (least & PLACE).astype(np.int64)
 
 
 def anchor_runs(texts: Texts) -> list[pa.Array]:
-    """For each text the runs of 100-byte strings with one anchor: its hash, first start, number, and place in the first."""
+    """For each text the runs of 100-byte strings with one anchor.
+
+    A run has the anchor's hash, a hash of all its bytes, its first start, the
+    number of strings and the anchor's place in the first.
+    """
     size = len(texts.data)
     if size < LENGTH:
         empty = np.zeros(len(texts) + 1, dtype=np.int32)
-        return [pa.ListArray.from_arrays(pa.array(empty), pa.array([], pa.struct([(f.name, pa.int64() if f.name == "anchor" else pa.int32()) for f in RUN])))]
+        return [pa.ListArray.from_arrays(pa.array(empty), pa.array([], to_arrow_type(RUN)))]
     at = np.arange(size - GRAM + 1)
-    grams = span_hashes(prefix_hashes(texts.data), at, at + GRAM)
-    anchor = sliding_window_view(grams, LENGTH - GRAM + 1).argmin(axis=1) + np.arange(size - LENGTH + 1)
+    prefix = prefix_hashes(texts.data)
+    grams = span_hashes(prefix, at, at + GRAM)
+    anchor = anchors(grams)
     owner = np.searchsorted(texts.offsets, np.arange(len(anchor)), side="right") - 1
     whole = np.arange(len(anchor)) + LENGTH <= texts.offsets[owner + 1]
     new = whole.copy()
@@ -48,7 +66,8 @@ def anchor_runs(texts: Texts) -> list[pa.Array]:
     first = np.flatnonzero(new)
     n = np.add.reduceat(whole, first, dtype=np.int64) if len(first) else first
     rows = pa.StructArray.from_arrays([
-        pa.array(grams[anchor[first]].view(np.int64)), pa.array((first - texts.offsets[owner[first]]).astype(np.int32)),
+        pa.array(grams[anchor[first]].view(np.int64)), pa.array(span_hashes(prefix, first, first + n + (LENGTH - 1)).view(np.int64)),
+        pa.array((first - texts.offsets[owner[first]]).astype(np.int32)),
         pa.array(n.astype(np.int32)), pa.array((anchor[first] - first).astype(np.int32)),
     ], names=RUN.names)
     return [pa.ListArray.from_arrays(pa.array(np.searchsorted(first, texts.offsets).astype(np.int32)), rows)]
@@ -139,22 +158,27 @@ def remove_repeats(docs: DataFrame, text: str = "text", doc_id: str = "doc_id")
     found = with_text_columns(source, "text", [StructField("runs", ArrayType(RUN))], anchor_runs, keep_text=False)
     runs = found.select("place", F.inline("runs"))
     twice = runs.groupBy("anchor").agg(F.count("*").alias("often")).where("often > 1").select("anchor")
-    wanted = runs.join(twice, "anchor").groupBy("place").agg(F.collect_set(F.struct(*RUN.names)).alias("runs"))
+    stored = f"{new_run_dir(docs.sparkSession, 'substrings')}/runs"
+    runs.join(twice, "anchor").write.parquet(stored)
+    runs = docs.sparkSession.read.parquet(stored)
+
+    # Segments equal in all bytes need no comparison: all but the first of them repeat.
+    here = F.struct("place", "start")
+    variants = runs.groupBy("anchor", "digest").agg(F.min(here).alias("first"), F.min(F.struct("n", "lead")).alias("s"))
+    again = runs.join(variants.select("anchor", "digest", "first"), ["anchor", "digest"]).where(here != F.col("first"))
+    several = variants.groupBy("anchor").agg(F.count("*").alias("often")).where("often > 1").select("anchor")
+    mixed = variants.join(several, "anchor").select("first.place", F.struct("anchor", "first.start", "s.n", "s.lead").alias("run"))
+    wanted = mixed.groupBy("place").agg(F.collect_list("run").alias("runs"))
 
     def segment(data: Column) -> Column:
         piece = lambda r: F.substring(data, r.start + 1, r.n + (LENGTH - 1))
-        return F.transform("runs", lambda r: F.struct(*[r[c].alias(c) for c in RUN.names], piece(r).alias("segment")))
+        return F.transform("runs", lambda r: F.struct(r.anchor.alias("anchor"), r.start.alias("start"), r.lead.alias("lead"), piece(r).alias("segment")))
 
     segments = source.join(wanted, "place").select("place", F.inline(F.transform(F.array(F.encode("text", "utf-8")), segment)[0]))
-    segments = segments.withColumn("digest", F.xxhash64("segment")).checkpoint()
-    here = F.struct("place", "start")
-    variants = segments.groupBy("anchor", "digest").agg(F.min(here).alias("first"), F.min(F.struct("lead", "segment")).alias("s"))
-    again = segments.join(variants.select("anchor", "digest", "first"), ["anchor", "digest"]).where(here != F.col("first"))
-    several = variants.groupBy("anchor").agg(F.count("*").alias("often")).where("often > 1").select("anchor")
-    mixed = variants.join(several, "anchor").select("anchor", "first.place", "first.start", "s.lead", "s.segment")
-    mixed = mixed.repartition("anchor").sortWithinPartitions("anchor", "place", "start")
+    segments = segments.select("anchor", "place", "start", "lead", "segment").repartition("anchor")
+    segments = segments.dropDuplicates(["anchor", "place", "start"]).sortWithinPartitions("anchor", "place", "start")
     kind = source.schema["place"].dataType
-    edges = mixed.mapInArrow(_sorted_segments, StructType([StructField("place", kind), *(StructField(c, IntegerType()) for c in ("start", "n"))]))
+    edges = segments.mapInArrow(_sorted_segments, StructType([StructField("place", kind), *(StructField(c, IntegerType()) for c in ("start", "n"))]))
     marks = again.select("place", "start", "n").union(edges).groupBy("place").agg(F.collect_list(F.struct("start", "n")).alias("marks"))
 
     rows = source.join(marks, "place", "left").select("place.doc_id", "text", F.coalesce("marks", F.array().cast("array<struct<start:int,n:int>>")).alias("marks"))
