@@ -19,7 +19,7 @@ from pyspark.sql.types import StructField, StructType
 
 SLICE_BYTES = 1 << 20
 BASE = np.uint64(0x9E3779B97F4A7C15)  # odd, so it has an inverse modulo 2**64
-BASE_INVERSE = np.uint64(pow(int(BASE), -1, 1 << 64))
+SECOND_BASE = np.uint64(0xD1342543DE82EF95)
 
 
 def mix(h: np.ndarray) -> np.ndarray:
@@ -46,17 +46,20 @@ def powers(base: np.uint64, n: int) -> np.ndarray:
     return kept[:n]
 
 
-def prefix_hashes(data: np.ndarray) -> np.ndarray:
+def prefix_hashes(data: np.ndarray, base: np.uint64 = BASE) -> np.ndarray:
     """Polynomial hashes of all prefixes; any span's hash follows from two of them."""
     out = np.empty(len(data) + 1, dtype=np.uint64)
     out[0] = 0
-    np.cumsum(_BYTE_VALUES[data] * powers(BASE, len(data)), out=out[1:])
+    np.cumsum(_BYTE_VALUES[data] * powers(base, len(data)), out=out[1:])
     return out
 
 
-def span_hashes(prefix: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """64-bit hashes of the byte spans [start, end); equal bytes give equal hashes wherever they lie."""
-    inverse = powers(BASE_INVERSE, len(prefix))
+def span_hashes(prefix: np.ndarray, starts: np.ndarray, ends: np.ndarray, base: np.uint64 = BASE) -> np.ndarray:
+    """64-bit hashes of the byte spans [start, end); equal bytes give equal hashes wherever they lie.
+
+    base: the one that the prefixes were hashed with.
+    """
+    inverse = powers(np.uint64(pow(int(base), -1, 1 << 64)), len(prefix))
     return mix((prefix[ends] - prefix[starts]) * inverse[starts] + (ends - starts).astype(np.uint64))
 
 

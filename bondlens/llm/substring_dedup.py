@@ -2,37 +2,39 @@
 
 Comparing all suffixes of a corpus at once would mean shuffling every one of
 them. Instead, each 100-byte string names an anchor, the 36-byte string in it
-with the smallest hash. Equal strings have equal anchors at equal places, so
-only strings whose anchor occurs twice can repeat, and only these are sent on,
-in segments that share an anchor. Equal segments collapse before they meet.
-
-The segments of one anchor that differ are suffix-sorted. Two suffixes are
-compared by their longest common extension, found by binary search over prefix
-hashes, and by the byte behind it; a merge sort brings equal strings together,
-and their bytes are compared before anything is removed.
+with the smallest hash, and a core: the anchor with the bytes around it that
+any string with the anchor in that half must have. Equal strings have equal
+cores at equal places, so only strings whose core occurs twice can repeat, and
+only these are looked at further, in segments that share a core. Only hashes
+travel, never the segments.
+
+Where the segments of one core differ, each of their 100-byte strings is
+hashed and the first place of every hash is found by a grouped minimum. So a
+sentence that millions of documents quote in different surroundings is spread
+over all tasks. Two hashes to different bases stand for a string.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import cmp_to_key
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, StructType
 
-from bondlens.llm.arrays import BASE, Texts, covered, powers, prefix_hashes, span_hashes, text_slices, with_text_columns
-from bondlens.llm.near_dedup import grouped
+from bondlens.llm.arrays import BASE, SECOND_BASE, Texts, covered, prefix_hashes, span_hashes, text_slices, with_text_columns
 from bondlens.sources.workspace import new_run_dir
 
 LENGTH = 100
 GRAM = 36
 WINDOW = LENGTH - GRAM + 1  # places of an anchor in a string
+HALF = WINDOW // 2
 PLACE = np.uint64((1 << 31) - 1)
-RUN = StructType([StructField("anchor", LongType()), StructField("digest", LongType()), *(StructField(c, IntegerType()) for c in ("start", "n", "lead"))])
+RUN = StructType([StructField("core", LongType()), StructField("digest", LongType()), *(StructField(c, IntegerType()) for c in ("start", "n"))])
+PART = 1 << 17  # strings handed on at once
 
 
 def anchors(grams: np.ndarray) -> np.ndarray:
@@ -46,10 +48,10 @@ def anchors(grams: np.ndarray) -> np.ndarray:
 
 
 def anchor_runs(texts: Texts) -> list[pa.Array]:
-    """For each text the runs of 100-byte strings with one anchor.
+    """For each text the runs of 100-byte strings with one anchor and core.
 
-    A run has the anchor's hash, a hash of all its bytes, its first start, the
-    number of strings and the anchor's place in the first.
+    A run has the core's hash, a hash of all its bytes, its first start and
+    the number of strings.
     """
     size = len(texts.data)
     if size < LENGTH:
@@ -61,66 +63,37 @@ def anchor_runs(texts: Texts) -> list[pa.Array]:
     anchor = anchors(grams)
     owner = np.searchsorted(texts.offsets, np.arange(len(anchor)), side="right") - 1
     whole = np.arange(len(anchor)) + LENGTH <= texts.offsets[owner + 1]
+    late = anchor - np.arange(len(anchor)) >= HALF
     new = whole.copy()
-    new[1:] &= (anchor[1:] != anchor[:-1]) | (owner[1:] != owner[:-1]) | ~whole[:-1]
+    new[1:] &= (anchor[1:] != anchor[:-1]) | (late[1:] != late[:-1]) | (owner[1:] != owner[:-1]) | ~whole[:-1]
     first = np.flatnonzero(new)
     n = np.add.reduceat(whole, first, dtype=np.int64) if len(first) else first
+    begin = anchor[first] - HALF * late[first]
+    core = span_hashes(prefix, begin, np.where(late[first], begin + HALF + GRAM, begin + LENGTH - HALF + 1))
     rows = pa.StructArray.from_arrays([
-        pa.array(grams[anchor[first]].view(np.int64)), pa.array(span_hashes(prefix, first, first + n + (LENGTH - 1)).view(np.int64)),
+        pa.array(core.view(np.int64)), pa.array(span_hashes(prefix, first, first + n + (LENGTH - 1)).view(np.int64)),
         pa.array((first - texts.offsets[owner[first]]).astype(np.int32)),
-        pa.array(n.astype(np.int32)), pa.array((anchor[first] - first).astype(np.int32)),
+        pa.array(n.astype(np.int32)),
     ], names=RUN.names)
     return [pa.ListArray.from_arrays(pa.array(np.searchsorted(first, texts.offsets).astype(np.int32)), rows)]
 
 
-class Suffixes:
-    """Suffixes of a few byte strings, compared by hashes of their prefixes."""
-
-    def __init__(self, data: bytes):
-        self.data = data
-        self.prefix = prefix_hashes(np.frombuffer(data, dtype=np.uint8)).tolist()
-        self.power = powers(BASE, len(data) + 1).tolist()
-
-    def same(self, i: int, j: int, size: int) -> bool:
-        if i > j:
-            i, j = j, i
-        one, two = self.prefix[i + size] - self.prefix[i], self.prefix[j + size] - self.prefix[j]
-        return (one * self.power[j - i] - two) & 0xFFFFFFFFFFFFFFFF == 0
-
-    def compare(self, i: int, j: int) -> int:
-        """Order of the 100-byte strings at i and j."""
-        if self.same(i, j, LENGTH):
-            return 0
-        low, high = 0, LENGTH  # equal up to low, not up to high
-        while high - low > 1:
-            middle = (low + high) // 2
-            low, high = (middle, high) if self.same(i, j, middle) else (low, middle)
-        return self.data[i + low] - self.data[j + low]
-
-    def repeated(self, starts: list[int]) -> list[int]:
-        """Of starts in corpus order, those whose 100 bytes also begin at an earlier one."""
-        ranked = sorted(starts, key=cmp_to_key(self.compare))  # stable, so equal strings stay in corpus order
-        return [
-            j for i, j in zip(ranked, ranked[1:])
-            if self.same(i, j, LENGTH) and self.data[i : i + LENGTH] == self.data[j : j + LENGTH]
-        ]
-
-
-def _sorted_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(row, offset) of repeated strings, from segments (anchor, row, lead, segment) in corpus order by anchor."""
-    for rows in grouped(batches, 1):
-        segments, lead = rows.column("segment").to_pylist(), rows.column("lead").to_pylist()
-        suffixes, begin = Suffixes(b"".join(segments)), np.cumsum([0, *map(len, segments)]).tolist()
-        found: list[tuple[int, int]] = []
-        for offset in range(max(lead) + 1):  # equal strings have the anchor at the same place
-            at = {begin[k] + lead[k] - offset: k for k, s in enumerate(segments) if 0 <= lead[k] - offset <= len(s) - LENGTH}
-            if len(at) > 1:
-                found += [(at[p], p - begin[at[p]]) for p in suffixes.repeated(list(at))]
-        if found:
-            which, offset = np.array(found).T
-            start = rows.column("start").to_numpy()[which] + offset
-            place = rows.column("place").combine_chunks().take(pa.array(which))
-            yield pa.RecordBatch.from_arrays([place, pa.array(start.astype(np.int32)), pa.array(np.ones(len(which), np.int32))], names=["place", "start", "n"])
+def _strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(one, two, place, start) for each string of the runs, from rows (place, runs, text); one and two are its hashes."""
+    for batch in batches:
+        for low, high, texts in text_slices(batch.column(2)):
+            runs = batch.column(1).slice(low, high - low)
+            owner = np.repeat(np.arange(high - low), runs.value_lengths().to_numpy())
+            first, n = (runs.flatten().field(c).to_numpy().astype(np.int64) for c in ("start", "n"))
+            start = np.repeat(first - np.cumsum(n) + n, n) + np.arange(n.sum())
+            owner = np.repeat(owner, n)
+            prefixes = [(prefix_hashes(texts.data, base), base) for base in (BASE, SECOND_BASE)]
+            for k in range(0, len(start), PART):
+                of, begin = owner[k : k + PART], start[k : k + PART]
+                at = begin + texts.offsets[of]
+                hashes = [pa.array(span_hashes(prefix, at, at + LENGTH, base).view(np.int64)) for prefix, base in prefixes]
+                place = batch.column(0).take(pa.array(of + low))
+                yield pa.RecordBatch.from_arrays([*hashes, place, pa.array(begin.astype(np.int32))], names=["one", "two", "place", "start"])
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -157,29 +130,26 @@ def remove_repeats(docs: DataFrame, text: str = "text", doc_id: str = "doc_id")
     source = docs.select(place.alias("place"), F.col(text).alias("text"))
     found = with_text_columns(source, "text", [StructField("runs", ArrayType(RUN))], anchor_runs, keep_text=False)
     runs = found.select("place", F.inline("runs"))
-    twice = runs.groupBy("anchor").agg(F.count("*").alias("often")).where("often > 1").select("anchor")
-    stored = f"{new_run_dir(docs.sparkSession, 'substrings')}/runs"
-    runs.join(twice, "anchor").write.parquet(stored)
-    runs = docs.sparkSession.read.parquet(stored)
+    twice = runs.groupBy("core").agg(F.count("*").alias("often"), (F.min("digest") != F.max("digest")).alias("mixed"))
+    folder = new_run_dir(docs.sparkSession, "substrings")
+    runs.join(twice.where("often > 1").drop("often"), "core").write.parquet(f"{folder}/runs")
+    runs = docs.sparkSession.read.parquet(f"{folder}/runs")
 
     # Segments equal in all bytes need no comparison: all but the first of them repeat.
     here = F.struct("place", "start")
-    variants = runs.groupBy("anchor", "digest").agg(F.min(here).alias("first"), F.min(F.struct("n", "lead")).alias("s"))
-    again = runs.join(variants.select("anchor", "digest", "first"), ["anchor", "digest"]).where(here != F.col("first"))
-    several = variants.groupBy("anchor").agg(F.count("*").alias("often")).where("often > 1").select("anchor")
-    mixed = variants.join(several, "anchor").select("first.place", F.struct("anchor", "first.start", "s.n", "s.lead").alias("run"))
-    wanted = mixed.groupBy("place").agg(F.collect_list("run").alias("runs"))
+    segments = runs.groupBy("core", "digest").agg(F.min(here).alias("first"), F.min("n").alias("n"), F.max("mixed").alias("mixed"))
+    again = runs.join(segments.select("core", "digest", "first"), ["core", "digest"]).where(here != F.col("first"))
 
-    def segment(data: Column) -> Column:
-        piece = lambda r: F.substring(data, r.start + 1, r.n + (LENGTH - 1))
-        return F.transform("runs", lambda r: F.struct(r.anchor.alias("anchor"), r.start.alias("start"), r.lead.alias("lead"), piece(r).alias("segment")))
-
-    segments = source.join(wanted, "place").select("place", F.inline(F.transform(F.array(F.encode("text", "utf-8")), segment)[0]))
-    segments = segments.select("anchor", "place", "start", "lead", "segment").repartition("anchor")
-    segments = segments.dropDuplicates(["anchor", "place", "start"]).sortWithinPartitions("anchor", "place", "start")
-    kind = source.schema["place"].dataType
-    edges = segments.mapInArrow(_sorted_segments, StructType([StructField("place", kind), *(StructField(c, IntegerType()) for c in ("start", "n"))]))
-    marks = again.select("place", "start", "n").union(edges).groupBy("place").agg(F.collect_list(F.struct("start", "n")).alias("marks"))
+    # Of those that differ, single strings may still be equal.
+    mixed = segments.where("mixed").select("first.place", F.struct("first.start", "n").alias("run"))
+    wanted = mixed.groupBy("place").agg(F.collect_list("run").alias("runs"))
+    fields = [StructField("one", LongType()), StructField("two", LongType()), source.schema["place"], StructField("start", IntegerType())]
+    strings = source.join(wanted, "place").select("place", "runs", "text").mapInArrow(_strings, StructType(fields))
+    strings.write.parquet(f"{folder}/strings")
+    strings = docs.sparkSession.read.parquet(f"{folder}/strings")
+    first = strings.groupBy("one", "two").agg(F.min(here).alias("first"), F.max(here).alias("last")).where("first != last").drop("last")
+    single = strings.join(first, ["one", "two"]).where(here != F.col("first")).select("place", "start", F.lit(1).alias("n"))
+    marks = again.select("place", "start", "n").union(single).groupBy("place").agg(F.collect_set(F.struct("start", "n")).alias("marks"))
 
     rows = source.join(marks, "place", "left").select("place.doc_id", "text", F.coalesce("marks", F.array().cast("array<struct<start:int,n:int>>")).alias("marks"))
     schema = f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, n_bytes long, n_removed long, n_spans long, kept binary"

@@ -35,6 +35,16 @@ def test_substrings_that_start_earlier_are_removed(docs, made, no_docs):
     assert substring_dedup.remove_repeats(no_docs).count() == 0
 
 
+def test_a_sentence_quoted_everywhere_does_not_meet_in_one_task(spark):
+    quote = "this sentence is made up for the test and is quoted all over the place"
+    around = lambda i: " ".join(str(i * k) for k in range(1001, 1013))
+    texts = [(i, f"{around(i)} {quote} {around(-i)}") for i in range(1, 40)] + [(50, f"{around(7)[-40:]} {quote} end")]
+    got = substring_dedup.remove_repeats(spark.createDataFrame(texts, "doc_id long, text string"))
+    again = len(f"{around(7)[-40:]} {quote} ")
+    assert {r.doc_id: r.n_removed for r in got.collect() if r.n_removed} == {50: again}
+    assert "REPARTITION_BY_COL" not in got._jdf.queryExecution().toString()  # no Python code gets all rows of a key
+
+
 @pytest.mark.parametrize("similarity", [80, 85])
 def test_near_copies_fall_into_one_group(docs, made, no_docs, similarity):
     def shingles(text):
