@@ -33,9 +33,16 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near-copies. Documents without id stand or fall together."""
-    kept = near_dedup.near_duplicate_groups(docs).where("kept").select(F.col("doc_id").alias("kept_id")).distinct()
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
+    """One document of each group of near-copies: the smallest id, one without id only if no other has one.
+
+    Rows that repeat both id and text are one document. Ids alone don't tell
+    rows apart, so the groups are made over ids and hashes of the texts.
+    """
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("copy"))
+    keyed = docs.withColumn("_key", key)
+    groups = near_dedup.near_duplicate_groups(keyed.select("_key", "text"), doc_id="_key")
+    kept = groups.where("kept").select(F.col("doc_id").alias("_key"))
+    return keyed.dropDuplicates(["_key"]).join(kept, "_key", "left_semi").select(docs.columns)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
