@@ -2,7 +2,8 @@
 
 Every run of three consecutive lines is hashed. A window that occurs more than
 once anywhere in the corpus is kept at its first place, by document id and
-position, and its later places are marked. Marked windows overlap where a long
+position, and its later places are marked. A text of one or two lines is one
+window as a whole, so it goes if an earlier text is the same. Marked windows overlap where a long
 passage repeats, so the lines they cover are merged before they are removed.
 
 Everything is a DataFrame expression. Only hashes are shuffled to find the
@@ -25,15 +26,18 @@ def _with(value: Column, use: Callable[[Column], Column]) -> Column:
 
 
 def _windows(text: str) -> Column:
-    """Position and hash of each window that has a line with more than white space."""
+    """Position and hash of each window that has a line with more than white space; a shorter text is one window."""
+    spoken_at_all = F.trim(F.col(text), F.lit(" \t\r\n")) != ""
+    whole = F.array(F.struct(F.lit(0).alias("line"), F.xxhash64(text).alias("window")))
 
     def each(lines: Column) -> Column:
         last = F.size(lines) - WINDOW
         starts = F.when(last >= 0, F.sequence(F.lit(0), last)).otherwise(F.array().cast("array<int>"))
         spoken = F.filter(starts, lambda i: F.trim(F.concat(*(lines[i + k] for k in range(WINDOW))), F.lit(" \t\r")) != "")
-        return F.transform(
+        found = F.transform(
             spoken, lambda i: F.struct(i.alias("line"), F.xxhash64(*(lines[i + k] for k in range(WINDOW))).alias("window"))
         )
+        return F.when((last < 0) & spoken_at_all, whole).otherwise(found)
 
     return _with(F.split(text, "\n", -1), each)
 
@@ -42,8 +46,9 @@ def dedup_lines(docs: DataFrame, text: str = "text", order: str = "doc_id") -> D
     """Remove the later occurrences of repeated three-line windows from every text.
 
     Adds ``n_lines`` and ``n_removed``; columns of these names are replaced. A
-    text of fewer than three lines stays as it is, as do null and empty texts
-    (0 lines for null). Windows of nothing but white space don't count. Of
+    text of fewer than three lines is emptied if an earlier text is the same;
+    one or two lines that repeat inside longer texts stay. Null and empty texts
+    stay as they are (0 lines for null). Windows of nothing but white space don't count. Of
     documents with one id, the order of the text's hash decides; rows that
     repeat both id and text are one document and keep the same lines.
     """
@@ -64,7 +69,7 @@ def dedup_lines(docs: DataFrame, text: str = "text", order: str = "doc_id") -> D
     hit = F.col("_marked").isNotNull()
     counted = [
         F.when(F.col(text).isNull(), 0).otherwise(F.size(lines)).cast("long").alias("n_lines"),
-        F.when(hit, F.size(F.array_distinct(covered))).otherwise(0).cast("long").alias("n_removed"),
+        F.when(hit, F.size(lines) - F.size(left)).otherwise(0).cast("long").alias("n_removed"),
     ]
     return joined.select(
         *[F.when(hit, shorter).otherwise(F.col(text)).alias(text) if c == text else F.col(f"`{c}`") for c in columns], *counted

@@ -73,11 +73,11 @@ def test_repeated_passages_of_lines_stay_where_they_come_first(docs, made, no_do
     for i, t in sorted(set(made), key=lambda r: (r[0] is not None, r[0] or 0)):
         lines = t.split("\n") if t is not None else []
         gone = set()
-        for k in range(len(lines) - 2):
+        for k in range(max(1, len(lines) - 2)):
             window = tuple(lines[k : k + 3])
             if "".join(window).strip(" \t\r"):
                 if window in seen:
-                    gone |= {k, k + 1, k + 2}
+                    gone |= set(range(k, k + len(window)))
                 seen.add(window)
         left = None if t is None else "\n".join(s for k, s in enumerate(lines) if k not in gone)
         want.add((i, left, len(lines), len(gone)))
@@ -88,6 +88,12 @@ def test_repeated_passages_of_lines_stay_where_they_come_first(docs, made, no_do
     assert line_dedup.dedup_lines(no_docs).count() == 0
 
 
+def test_short_texts_that_repeat_an_earlier_one_are_emptied(spark):
+    texts = [(1, "one line"), (2, "two\nlines"), (3, "one line"), (4, "two\nlines"), (5, "lines"), (6, " \n"), (7, " \n"), (8, "one line\ntwo\nlines")]
+    got = line_dedup.dedup_lines(spark.createDataFrame(texts, "doc_id long, text string")).where("n_removed > 0")
+    assert sorted(map(tuple, got.collect())) == [(3, "", 1, 1), (4, "", 2, 2)]
+
+
 def test_benchmark_passages_are_found_word_by_word(spark, docs, made, no_docs):
     words = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
     source = dict(made)
