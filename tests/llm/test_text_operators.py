@@ -169,5 +169,11 @@ def test_licences_are_known_in_any_dress(spark, docs, no_docs):
            (4, None), (5, "?!"), (5, "?!")]
     got = licenses.find_licenses(spark.createDataFrame(odd, "doc_id long, text string"), known)
     assert sorted_rows((r.doc_id, r.license) for r in got.collect()) == [(1, "MIT"), (2, "ISC"), (3, None), (4, None), (5, None), (5, None)]
+    assert {"Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0"} < set(texts)
+    heads = ["Copyright Jane Doe 2020", "Copyright The Example Authors", "Copyright (c) 2021 somebody"]  # made-up holders
+    dressed = [(name, f"{head}\n{change(t)}") for name, t in texts.items() for head in heads
+               for change in (str, str.upper, lambda t: t.replace(", ", ",\n"), lambda t: re.sub(r"(?i) (?=copyright)", "\n", t))]
+    got = licenses.find_licenses(spark.createDataFrame(dressed, "name string, text string"), known)
+    assert {(r.name, r.license) for r in got.collect()} == {(name, name) for name in texts}
     assert licenses.find_licenses(docs, known).where("license is not null").count() == 0
     assert licenses.find_licenses(no_docs, known).count() == 0
