@@ -8,8 +8,9 @@ must be contained whole. Where a document has that shingle, the position gives
 the place where the window would begin; places that stick out of the document
 are dropped, and the rest is compared word by word.
 
-The benchmark is compiled in blocks of bounded size, and the documents pass all
-blocks in one scan without moving between machines, however often a passage occurs.
+The benchmark is compiled in blocks of bounded size. Only one block is in memory
+at a time: the documents are scanned for it without moving between machines, its
+hits are stored, and the next one takes its place. Most benchmarks are one block.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField
@@ -27,10 +29,11 @@ from pyspark.sql.types import ArrayType, LongType, StringType, StructField
 from bondlens.llm.arrays import (
     LOWER, Texts, byte_class, covered, prefix_hashes, span_hashes, text_slices, windows, with_text_columns,
 )
+from bondlens.sources.workspace import new_run_dir
 
 WORD = byte_class("abcdefghijklmnopqrstuvwxyz0123456789") | (np.arange(256) >= 128)
 WORD_PATTERN = re.compile(rb"[a-z0-9\x80-\xff]+")
-BLOCK_ITEMS = 50_000
+BLOCK_BYTES = 4 << 20  # of item texts
 
 
 def words(texts: Texts) -> tuple[Texts, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -178,29 +181,44 @@ def find_passages(
     result = [StructField("n_words", LongType()), StructField("hit_words", ArrayType(LongType())), StructField("items", ArrayType(StringType()))]
     items = benchmark.select(F.col(item_id).cast("string").alias("id"), F.col(item_text).cast("string").alias("text"))
     items = items.where("text is not null").distinct()
-    blocks = max(1, -(-items.count() // BLOCK_ITEMS))
-    compiled = []
-    for k in range(blocks):
-        block = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == k).orderBy("id", "text").collect()
-        compiled.append(compile_passages(docs, [(r.id, r.text.encode()) for r in block], text, window, shingle))
-    context = docs.sparkSession.sparkContext
-    shared = [context.broadcast(b) for b in compiled]
-
-    def run(texts: Texts) -> list[pa.Array]:
-        lowered, starts, ends, hashes, bounds = words(texts)
-        spans: list[tuple[int, int]] = []
-        names: list[set[str]] = [set() for _ in range(len(texts))]
-        for block in shared:
-            for p in block.value:
+    size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    blocks = max(1, -(-size // BLOCK_BYTES))
+
+    def search(k: int, docs: DataFrame, keep_text: bool) -> tuple[DataFrame, Broadcast]:
+        """Hits of one block, and the block, which must live until they are used."""
+        block = items.where(F.pmod(F.xxhash64("id", "text"), F.lit(blocks)) == k).orderBy("id", "text").collect()
+        compiled = compile_passages(docs, [(r.id, r.text.encode()) for r in block], text, window, shingle)
+        shared = docs.sparkSession.sparkContext.broadcast(compiled)
+
+        def run(texts: Texts) -> list[pa.Array]:
+            lowered, starts, ends, hashes, bounds = words(texts)
+            spans: list[tuple[int, int]] = []
+            names: list[set[str]] = [set() for _ in range(len(texts))]
+            for p in shared.value:
                 for owner, first, w in _occurrences(p, lowered, starts, ends, hashes, bounds):
                     spans.append((first, int(p.length[w])))
                     names[owner].update(n for n in p.items[w] if n is not None)
-        place = np.array(spans, dtype=np.int64).reshape(-1, 2)
-        hit = np.flatnonzero(covered(place[:, 0], place[:, 1], len(starts)))
-        cut = np.searchsorted(hit, bounds)
-        owner = np.repeat(np.arange(len(texts)), np.diff(cut))
-        positions = pa.ListArray.from_arrays(pa.array(cut, pa.int32()), pa.array(hit - bounds[owner]))
-        return [np.diff(bounds), positions, pa.array([sorted(n) for n in names], pa.list_(pa.string()))]
-
-    return with_text_columns(docs, text, result, run, keep_text)
-
+            place = np.array(spans, dtype=np.int64).reshape(-1, 2)
+            hit = np.flatnonzero(covered(place[:, 0], place[:, 1], len(starts)))
+            cut = np.searchsorted(hit, bounds)
+            owner = np.repeat(np.arange(len(texts)), np.diff(cut))
+            positions = pa.ListArray.from_arrays(pa.array(cut, pa.int32()), pa.array(hit - bounds[owner]))
+            return [np.diff(bounds), positions, pa.array([sorted(n) for n in names], pa.list_(pa.string()))]
+
+        return with_text_columns(docs, text, result, run, keep_text), shared
+
+    if blocks == 1:
+        return search(0, docs, keep_text)[0]
+
+    # Hits depend on the text alone, so those of the other blocks are stored once for each text that has any.
+    keyed = docs.withColumn("_digest", F.sha2(F.col(text).cast("binary"), 256))
+    folder = new_run_dir(docs.sparkSession, "passages")
+    for k in range(1, blocks):
+        found, shared = search(k, keyed.select("_digest", text), False)
+        found.where(F.size("hit_words") > 0).dropDuplicates(["_digest"]).write.parquet(f"{folder}/{k}")
+        shared.destroy()
+    stored = docs.sparkSession.read.parquet(*[f"{folder}/{k}" for k in range(1, blocks)])
+    others = stored.groupBy("_digest").agg(*[F.flatten(F.collect_list(c)).alias(f"_{c}") for c in ("hit_words", "items")])
+    found, _ = search(0, keyed, keep_text)
+    both = {c: F.array_sort(F.array_distinct(F.concat(c, F.coalesce(f"_{c}", F.slice(c, 1, 0))))) for c in ("hit_words", "items")}
+    return found.join(others, "_digest", "left").withColumns(both).select([f"`{c}`" for c in found.columns if c != "_digest"])

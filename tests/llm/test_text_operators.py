@@ -1,8 +1,10 @@
 """Each text operator against a plain version that looks at one text, window or pair at a time."""
 
 import base64
+import gc
 import os
 import re
+import weakref
 from collections import Counter
 
 import numpy as np
@@ -94,7 +96,19 @@ def test_short_texts_that_repeat_an_earlier_one_are_emptied(spark):
     assert sorted(map(tuple, got.collect())) == [(3, "", 1, 1), (4, "", 2, 2)]
 
 
-def test_benchmark_passages_are_found_word_by_word(spark, docs, made, no_docs):
+@pytest.mark.parametrize("block_bytes", [decontamination.BLOCK_BYTES, 400])
+def test_benchmark_passages_are_found_word_by_word(spark, docs, made, no_docs, monkeypatch, block_bytes):
+    alive, compile_passages = [], decontamination.compile_passages
+
+    def watched(*args):
+        gc.collect()
+        assert not any(p() for p in alive)  # one block is gone before the next is made
+        compiled = compile_passages(*args)
+        alive.extend(map(weakref.ref, compiled))
+        return compiled
+
+    monkeypatch.setattr(decontamination, "compile_passages", watched)
+    monkeypatch.setattr(decontamination, "BLOCK_BYTES", block_bytes)
     words = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
     source = dict(made)
     items = [("b", " ".join(source[24].split()[5:30])), ("a", "ONE, two!"), ("c", "日本語"), ("d", None), ("e", "..."), ("f", "not in here"),
