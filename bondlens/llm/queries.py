@@ -15,7 +15,6 @@ from bondlens.llm.sampling import held_out, labelled_sample
 
 LABELLED_PER_CLASS = 8_000
 TOXIC_PER_CLASS = 2_000
-TRUSTED_TEXTS = 20_000
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -55,11 +54,11 @@ def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Rule counts and the verdict against trusted text for every document.
 
-    The trusted target is a set of at most TRUSTED_TEXTS documents labelled as good.
+    The trusted target is every document labelled as good that is not held out.
     """
     docs = table(spark, folder, "documents").select("doc_id", "text")
-    labelled = labelled_sample(docs, table(spark, folder, "labels"), "quality", TRUSTED_TEXTS)
-    target = quality_rules.gram_counts(labelled.where("label = 1"))
+    good = table(spark, folder, "labels").where(~held_out() & (F.col("quality").cast("int") == 1)).select("doc_id")
+    target = quality_rules.gram_counts(docs.join(good, "doc_id", "left_semi"))
     ratios = quality_rules.log_ratios(target, quality_rules.gram_counts(docs))
     return quality_rules.judge(docs, ratios, keep_text=False)
 

@@ -12,7 +12,8 @@ import pytest
 import sentencepiece
 import tiktoken
 
-from bondlens.llm import byte_bpe, decontamination, licenses, line_dedup, near_dedup, quality_rules, substring_dedup, token_counts
+from bondlens.llm import byte_bpe, decontamination, licenses, line_dedup, near_dedup, quality_rules, queries, substring_dedup, token_counts
+from bondlens.llm.sampling import held_out
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -176,6 +177,16 @@ def test_quality_rules_count_and_judge(docs, made, no_docs):
     assert all(r.kept == (not r.base_failed and r.log_ratio >= -0.4) for r in got)
 
 
+def test_all_good_documents_are_the_trusted_target(spark, tmp_path, monkeypatch):
+    docs = spark.range(30_000).selectExpr("id doc_id", "'good' text", "1 quality")  # one n-gram each
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    docs.write.parquet(f"{tmp_path}/labels.parquet")
+    seen, log_ratios = [], quality_rules.log_ratios
+    monkeypatch.setattr(quality_rules, "log_ratios", lambda target, raw: seen.append(target.sum()) or log_ratios(target, raw))
+    queries.quality_verdicts(spark, str(tmp_path))
+    assert seen == [docs.where(~held_out()).count()]
+
+
 def test_licences_are_known_in_any_dress(spark, docs, no_docs):
     known = licenses.known_licenses(spark)
     texts = {r.license: r.text for r in known.collect()}
