@@ -11,7 +11,11 @@ travel, never the segments.
 Where the segments of one core differ, each of their 100-byte strings is
 hashed and the first place of every hash is found by a grouped minimum. So a
 sentence that millions of documents quote in different surroundings is spread
-over all tasks. Two hashes to different bases stand for a string.
+over all tasks. Two 64-bit hashes to different bases stand for a string.
+
+Bytes are not compared before they are removed. Equal segments are told by the
+64-bit hashes of their cores and of all their bytes, so among m different
+segments of one core a wrong removal has a chance of about m * m / 2**65.
 """
 
 from __future__ import annotations
@@ -135,7 +139,7 @@ def remove_repeats(docs: DataFrame, text: str = "text", doc_id: str = "doc_id")
     runs.join(twice.where("often > 1").drop("often"), "core").write.parquet(f"{folder}/runs")
     runs = docs.sparkSession.read.parquet(f"{folder}/runs")
 
-    # Segments equal in all bytes need no comparison: all but the first of them repeat.
+    # Of segments with equal hashes all but the first repeat.
     here = F.struct("place", "start")
     segments = runs.groupBy("core", "digest").agg(F.min(here).alias("first"), F.min("n").alias("n"), F.max("mixed").alias("mixed"))
     again = runs.join(segments.select("core", "digest", "first"), ["core", "digest"]).where(here != F.col("first"))
