@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -23,3 +23,10 @@ def shared_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of a job."""
     return f"{shared_dir(spark)}/bondlens/{job}-{uuid.uuid4().hex}"
+
+
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """The rows of df, written to a fresh folder and read back, so that later steps don't compute them again."""
+    folder = new_run_dir(df.sparkSession, job)
+    df.write.parquet(folder)
+    return df.sparkSession.read.parquet(folder)
