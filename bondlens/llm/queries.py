@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bondlens.llm import (
-    byte_bpe, decontamination, licenses, line_dedup, near_dedup, quality_model, quality_rules,
-    substring_dedup, token_counts, toxicity,
+    byte_bpe, decontamination, exact_dedup, lexical_search, licenses, line_dedup, near_dedup, quality_model, quality_rules,
+    substring_dedup, token_counts, toxicity, vector_clusters,
 )
 from bondlens.llm.sampling import held_out, labelled_sample
+from bondlens.sources.workspace import new_run_dir
 
 LABELLED_PER_CLASS = 8_000
 TOXIC_PER_CLASS = 2_000
@@ -96,3 +97,18 @@ def repeated_substrings(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the 100-byte strings that start earlier in the corpus, as counts and a digest."""
     cut = substring_dedup.remove_repeats(table(spark, folder, "documents"))
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten best documents for the text of every benchmark item."""
+    return lexical_search.best_documents(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The cluster of every embedding, after three rounds with 16 centroids."""
+    return vector_clusters.cluster_vectors(table(spark, folder, "embeddings"))
+
+
+def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document the one that stays of those with the same text, white space aside."""
+    return exact_dedup.exact_duplicates(spark, f"{folder.rstrip('/')}/documents.parquet", new_run_dir(spark, "seen"))
