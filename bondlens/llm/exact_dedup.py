@@ -46,7 +46,10 @@ def _rows(docs: DataFrame, text: str, doc_id: str, digest: Callable[[Column], Co
 def remember(
     spark: SparkSession, folder: str, memory: str, text: str = "text", doc_id: str = "doc_id", digest: Callable[[Column], Column] = sha256,
 ) -> DataFrame:
-    """Read the Parquet files that are new in ``folder`` and return all entries: ``digest``, ``first`` and ``n``.
+    """Read the Parquet files that are new in ``folder``, or the one file of that name, and return all entries.
+
+    They have the columns ``digest``, ``first`` (the order of the row that
+    stays) and ``n``, the rows with that digest.
 
     memory: folder for the entries and the progress, used by this stream alone
     and shared by all executors.
@@ -54,7 +57,8 @@ def remember(
     session = spark.newSession()
     for name, value in STATE.items():
         session.conf.set(name, value)
-    incoming = session.readStream.schema(spark.read.parquet(folder).schema).parquet(folder)
+    above, name = folder.rstrip("/").rsplit("/", 1)
+    incoming = session.readStream.schema(spark.read.parquet(folder).schema).parquet(f"{above}/{{{name}}}")  # as a pattern it may be one file
     entries = _rows(incoming, text, doc_id, digest).groupBy("digest").agg(F.min("order"), F.count("*"))
     stream = entries.writeStream.format("noop").outputMode("update").option("checkpointLocation", memory)
     stream.trigger(availableNow=True).start().awaitTermination()
