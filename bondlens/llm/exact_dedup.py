@@ -24,7 +24,9 @@ HOT = 100_000  # rows of one text from which it is looked up without moving its
 STATE = {
     "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+    "spark.sql.streaming.stateStore.unloadOnCommit": "true",  # a run reads what is new and ends, so no task leaves a store open
 }
+PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def sha256(text: Column) -> Column:
@@ -52,10 +54,11 @@ def remember(
     stays) and ``n``, the rows with that digest.
 
     memory: folder for the entries and the progress, used by this stream alone
-    and shared by all executors.
+    and shared by all executors. The first run deals the entries to as many
+    partitions as the session has for shuffles, and later runs keep to that.
     """
     session = spark.newSession()
-    for name, value in STATE.items():
+    for name, value in {**STATE, PARTITIONS: spark.conf.get(PARTITIONS)}.items():
         session.conf.set(name, value)
     above, name = folder.rstrip("/").rsplit("/", 1)
     incoming = session.readStream.schema(spark.read.parquet(folder).schema).parquet(f"{above}/{{{name}}}")  # as a pattern it may be one file
