@@ -75,11 +75,12 @@ def _with_entries(rows: DataFrame, entries: DataFrame) -> DataFrame:
 
     Entries of over HOT rows are few, at most one for each HOT documents, and
     go to all tasks; their rows then take part in the join under keys of their own.
+    The others are merged at every size, so what a run moves grows with its input.
     """
     often = entries.where(F.col("n") > HOT).select("digest", F.struct("first", "n").alias("often"))
     others = entries.where(F.col("n") <= HOT).select(F.col("digest").alias("key"), F.struct("first", "n").alias("entry"))
     key = F.when(F.col("often").isNull(), F.col("digest")).otherwise(F.concat("digest", F.lit("/"), F.col("order.row").cast("string")))
-    joined = rows.join(F.broadcast(often), "digest", "left").withColumn("key", key).join(others, "key", "left")
+    joined = rows.join(F.broadcast(often), "digest", "left").withColumn("key", key).join(others.hint("merge"), "key", "left")
     return joined.withColumn("entry", F.coalesce("often", "entry")).select(*rows.columns, "entry.first", "entry.n")
 
 
