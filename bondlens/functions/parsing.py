@@ -111,12 +111,6 @@ def to_ts(c: Column | str) -> Column:
     )
 
 
-def at_hour(d: Column | str, hour: int) -> Column:
-    """Date plus a fixed time of day, as timestamp_ntz."""
-    d = _col(d)
-    return F.make_timestamp_ntz(F.year(d), F.month(d), F.dayofmonth(d), F.lit(hour), F.lit(0), F.lit(0))
-
-
 def seconds_between(start: Column | str, end: Column | str) -> Column:
     """Whole seconds from start to end, floored, as a long."""
     micros = F.timestamp_diff("MICROSECOND", _col(start), _col(end))

@@ -23,7 +23,7 @@ from bondlens.plans.sizing import broadcast_if_small
 from bondlens.sources import store
 from bondlens.sources.history_store import append_history, read_history, read_history_csv, write_history_csv
 from bondlens.sources.tables import Captures
-from bondlens.sources.workspace import new_run_dir
+from bondlens.sources.workspace import new_run_dir, stored
 from bondlens.streaming import incremental, markers
 
 
@@ -256,8 +256,10 @@ def daily_digest(spark: SparkSession, root: str) -> DataFrame:
 def latest_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """The newest screened day's headline figures and both top lists."""
     whole = _screen(spark, root)
-    s = whole.restricted_to(whole.captures.run_dates.agg(F.max("run_date").alias("snapshot_date")))
-    return reports.front_page_rows(reports.headline_metrics(s.summary), s.top_candidates, s.top_watch)
+    newest = whole.captures.run_dates.agg(F.max("run_date").alias("snapshot_date"))
+    universe = stored(whole.restricted_to(newest).universe.select(*store.STORED_UNIVERSE), "latest_snapshot")
+    summary = market.market_summary(market.market_stats(universe, newest.select(F.col("snapshot_date").alias("run_date"))))
+    return reports.front_page_rows(reports.headline_metrics(summary), screen.top_candidates(universe), screen.top_watch(universe))
 
 
 # Changes over time and scrape checks.
@@ -281,7 +283,7 @@ def candidate_streaks(spark: SparkSession, root: str) -> DataFrame:
 def anchor_discount_ranking(spark: SparkSession, root: str) -> DataFrame:
     """Candidates ranked by price over buy ceiling, cheapest against their own anchor first."""
     s = _screen(spark, root)
-    return screen.anchor_discount_ranking(s.universe, rows_per_date=s.rows_per_date)
+    return screen.anchor_discount_ranking(s.universe)
 
 
 def top20_turnover(spark: SparkSession, root: str) -> DataFrame:
@@ -337,7 +339,8 @@ def failover_board(spark: SparkSession, root: str) -> DataFrame:
     """The quote board of each run date by source priority: live mirrors, saved snapshot, legacy files."""
     s = _screen(spark, root)
     c = s.captures
-    runs = snapshots.failover_runs(c.capture_log, snapshots.rows_per_run(c.quote_capture), c.run_dates)
+    landed = stored(c.quote_run_sizes, "failover_board")
+    runs = snapshots.failover_runs(c.capture_log, landed, c.run_dates)
     board = broadcast_if_small(runs).join(s.typed_quotes.drop("captured_at"), "capture_id")
     first = ["snapshot_date", "segment", "source_date", "source", "capture_id"]
     return board.select(*first, *[x for x in board.columns if x not in first])
@@ -346,13 +349,15 @@ def failover_board(spark: SparkSession, root: str) -> DataFrame:
 def call_trigger_progress(spark: SparkSession, root: str) -> DataFrame:
     """How near each bond is to an early call on each trading day."""
     s = _screen(spark, root)
-    return strategy.call_trigger_progress(s.typed_quotes, snapshots.rows_per_run(s.captures.quote_capture), s.resolved)
+    return strategy.call_trigger_progress(s.typed_quotes, stored(s.captures.quote_run_sizes, "call_trigger_progress"), s.resolved)
 
 
 def double_low_backtest(spark: SparkSession, root: str) -> DataFrame:
     """Returns of holding the top candidates from run to run, beside those of the whole market."""
-    s = _screen(spark, root)
-    return strategy.double_low_backtest(s.universe, s.top_candidates, market.stay_out_signal(s.stats), s.captures.run_dates)
+    run_dates = Captures(spark, root).run_dates
+    universe = stored(_screen(spark, root).universe.select(*store.STORED_UNIVERSE), "double_low_backtest")
+    signals = market.stay_out_signal(market.market_stats(universe, run_dates))
+    return strategy.double_low_backtest(universe, screen.top_candidates(universe), signals, run_dates)
 
 
 def late_data_restatement(spark: SparkSession, root: str) -> DataFrame:
@@ -363,7 +368,7 @@ def late_data_restatement(spark: SparkSession, root: str) -> DataFrame:
 def report_columns_cn(spark: SparkSession, root: str) -> DataFrame:
     """The candidates of every run date under the Chinese labels that report readers know."""
     s = _screen(spark, root)
-    ranked = screen.screen_candidates(s.universe, cols=store.CSV_COLUMNS, rows_per_date=s.rows_per_date)
+    ranked = screen.screen_candidates(s.universe, cols=store.CSV_COLUMNS)
     return reports.report_columns(ranked, "cn", keep=("snapshot_date", "rank"))
 
 
@@ -455,7 +460,7 @@ def snapshot_store_write(spark: SparkSession, root: str) -> DataFrame:
         "f12", "f14", "f2", "f3", "f227", "f235", "f236", "f237", "f240",
     )
     path = f"{new_run_dir(spark, 'snapshot_store_write')}/snapshots"
-    store.write_snapshots(raw, path, s.rows_per_date)
+    store.write_dated(raw, path, s.captures.run_dates.select(F.col("run_date").alias("snapshot_date")))
     return spark.read.parquet(path).select(*raw.columns)
 
 
@@ -475,7 +480,7 @@ def candidates_csv_export(spark: SparkSession, root: str) -> DataFrame:
     """All candidates exported as one CSV per date; returns the files read back."""
     s = _screen(spark, root)
     path = f"{new_run_dir(spark, 'candidates_csv_export')}/candidates_csv"
-    cands = screen.screen_candidates(s.universe, cols=store.CSV_COLUMNS, rows_per_date=s.rows_per_date)
+    cands = screen.screen_candidates(s.universe, cols=store.CSV_COLUMNS)
     store.write_candidates_csv(cands, path, s.captures.run_dates.select(F.col("run_date").alias("snapshot_date")))
     return store.read_candidates_csv(spark, path).select(*store.CSV_COLUMNS)
 

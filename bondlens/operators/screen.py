@@ -69,134 +69,34 @@ def by_price_desc() -> tuple[Column, ...]:
     return _then(F.desc_nulls_last("price"), F.asc("code"))
 
 
-# Rows one task may rank; a date expected to exceed it is split into key ranges.
-ROWS_PER_TASK = 2_000_000
-
-
-def ranked(df: DataFrame, order: tuple[Column, ...], cols: tuple[str, ...] = LIST_COLUMNS,
-           key: str | None = None, descending: bool = False, rows_per_date: int | None = None,
-           rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+def ranked(df: DataFrame, order: tuple[Column, ...], cols: tuple[str, ...] = LIST_COLUMNS) -> DataFrame:
     """Number rows 1, 2, ... per run date in the given order, across all segments.
 
-    A date normally fits one task and is numbered by one window partition.
-    When rows_per_date (an upper bound from the scrape sizes) says a date may
-    not, the date is cut into ranges of its sort order first, so no single
-    task ranks more than about rows_per_task rows.
+    A date is numbered in one task. It holds one board of each segment, and no
+    two segments share a six-digit code, so a date has at most a million bonds
+    and the few rows that a board repeats, however many dates there are.
     """
     # Output columns outside the sort keys break the remaining ties, so the
     # numbering of the selected columns never depends on partitioning.
     order = (*order, *[F.asc_nulls_last(c) for c in cols if c not in ("snapshot_date", "rank", *TIE_BREAK)])
-    if key is None or rows_per_date is None or rows_per_date <= rows_per_task:
-        w = Window.partitionBy("snapshot_date").orderBy(*order)
-        return df.withColumn("rank", F.row_number().over(w)).select(*cols)
-    buckets = min(1024, -(-rows_per_date // rows_per_task))
-    return ranked_in_ranges(df, order, key, descending, buckets, cols, rows_per_task)
-
-
-# Copies of one row handed out by one generated row; larger groups of copies
-# are cut into several such chunks, spread over tasks before they are expanded.
-COPIES_PER_CHUNK = 1_000_000
-
-
-def code_number(code: Column) -> Column:
-    """A long that never decreases as the code increases: its first seven UTF-8 bytes, big-endian.
-
-    Strings compare by their bytes, so the number orders codes as the code
-    does; a missing code, sorted first, gets -1.
-    """
-    first_bytes = F.rpad(F.substring(F.hex(F.encode(code, "UTF-8")), 1, 14), 14, "0")
-    return F.coalesce(F.conv(first_bytes, 16, 10).cast("long"), F.lit(-1).cast("long"))
-
-
-def ranked_in_ranges(df: DataFrame, order: tuple[Column, ...], key: str, descending: bool,
-                     buckets: int, cols: tuple[str, ...] = LIST_COLUMNS, range_rows: int = ROWS_PER_TASK,
-                     copies_per_chunk: int = COPIES_PER_CHUNK) -> DataFrame:
-    """Exact per-date numbering computed over ranges of each date's sort order.
-
-    1. Identical rows are collapsed into one row with a copy count (combined
-       map-side), so a group of copies never lands whole in one task; the
-       collapsed rows are checkpointed, which also cuts the lineage.
-    2. Range bounds are approximate quantiles of the leading key per date.
-       Rows strictly between two bounds form one range and rows equal to a
-       bound form a range of their own, after it in the order; NULL keys come
-       last. A value holding many rows is therefore always a range of one
-       value, and such a range (or the NULL range) that still holds more than
-       range_rows rows is cut again by code quantiles, which keeps the order
-       because its rows differ only from the code on.
-    3. Within (date, range, sub-range) a running sum of copies gives each
-       row's last rank; the copy counts of the date's earlier ranges shift it.
-    4. Each row is expanded into its copies with consecutive ranks, in chunks
-       of at most copies_per_chunk copies.
-
-    The ranks equal those of one window over the whole date.
-    """
-    from bondlens.plans.sizing import broadcast_if_small
-
-    out_cols = [c for c in cols if c != "rank"]
-    sort_cols = [c for c in (key, "code", *TIE_BREAK) if c in df.columns and c not in out_cols]
-    # Stored once in the checkpoint folder: the bounds, range sizes and the
-    # numbering all read these rows, and the input is scanned a single time.
-    rows = df.groupBy(*out_cols, *sort_cols).agg(F.count(F.lit(1)).alias("_copies")).checkpoint(eager=True)
-
-    fractions = [i / buckets for i in range(1, buckets)]
-    k = F.col(key)
-    before_key = (lambda b: b > k) if descending else (lambda b: b < k)
-    bounds = rows.groupBy("snapshot_date").agg(F.percentile_approx(key, fractions, 10000).alias("_bounds"))
-    point = F.exists("_bounds", lambda b: b == k)
-    with_range = rows.join(broadcast_if_small(bounds), "snapshot_date").withColumn(
-        "_range",
-        F.when(k.isNull(), F.lit(2 * buckets))
-        .otherwise(2 * F.size(F.filter("_bounds", before_key)) + F.when(point, 1).otherwise(0)),
-    ).drop("_bounds").withColumn("_code_no", code_number(F.col("code")))
-
-    single_value = (F.col("_range") % 2 == 1) | (F.col("_range") == 2 * buckets)
-    sub_bounds = with_range.where(single_value).groupBy("snapshot_date", "_range").agg(
-        F.count(F.lit(1)).alias("_distinct"),
-        F.percentile_approx("_code_no", fractions, 10000).alias("_code_bounds"),
-    ).where(F.col("_distinct") > range_rows).drop("_distinct")
-    with_sub = with_range.join(broadcast_if_small(sub_bounds), ["snapshot_date", "_range"], "left").withColumn(
-        "_sub", F.coalesce(F.size(F.filter("_code_bounds", lambda b: b < F.col("_code_no"))), F.lit(0))
-    ).drop("_code_bounds", "_code_no")
-
-    piece = ["snapshot_date", "_range", "_sub"]
-    running = Window.partitionBy(*piece).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    numbered = with_sub.withColumn("_end", F.sum("_copies").over(running))
-    sizes = with_sub.groupBy(*piece).agg(F.sum("_copies").alias("_n"))
-    earlier = Window.partitionBy("snapshot_date").orderBy("_range", "_sub").rowsBetween(
-        Window.unboundedPreceding, -1)
-    offsets = sizes.select(*piece, F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
-    placed = numbered.join(broadcast_if_small(offsets), piece).withColumn(
-        "_first", F.col("_offset") + F.col("_end") - F.col("_copies") + 1
-    )
-
-    chunks = placed.withColumn(
-        "_chunk", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("_copies") - 1) / copies_per_chunk)))
-    ).withColumn("_from", F.col("_first") + F.col("_chunk") * copies_per_chunk).withColumn(
-        "_to", F.least(F.col("_first") + F.col("_copies") - 1, F.col("_from") + copies_per_chunk - 1)
-    )
-    spread = chunks.repartition(*piece, "code", "_chunk")
-    expanded = spread.withColumn("rank", F.explode(F.sequence("_from", "_to")))
-    return expanded.withColumn("rank", F.col("rank").cast("int")).select(*cols)
+    return df.withColumn("rank", F.row_number().over(Window.partitionBy("snapshot_date").orderBy(*order))).select(*cols)
 
 
-def screen_candidates(universe: DataFrame, p: Params = DEFAULT, cols: tuple[str, ...] = LIST_COLUMNS,
-                      rows_per_date: int | None = None) -> DataFrame:
+def screen_candidates(universe: DataFrame, p: Params = DEFAULT, cols: tuple[str, ...] = LIST_COLUMNS) -> DataFrame:
     """Safe, mid-sized, reasonably priced bonds ranked by lowest double-low; all of them."""
     cands = universe.where(rating_ok(p) & size_ok(p) & price_premium_ok(p))
-    return ranked(cands, by_double_low(), cols, "double_low", False, rows_per_date)
+    return ranked(cands, by_double_low(), cols)
 
 
-def redemption_watch(universe: DataFrame, p: Params = DEFAULT, rows_per_date: int | None = None,
-                     cols: tuple[str, ...] = LIST_COLUMNS) -> DataFrame:
+def redemption_watch(universe: DataFrame, p: Params = DEFAULT, cols: tuple[str, ...] = LIST_COLUMNS) -> DataFrame:
     """Bonds priced at or above the watch floor, highest price first."""
     watch = universe.where(F.col("price") >= p.watch_min_price)
-    return ranked(watch, by_price_desc(), cols, "price", True, rows_per_date)
+    return ranked(watch, by_price_desc(), cols)
 
 
-def market_ranking(universe: DataFrame, rows_per_date: int | None = None,
-                   cols: tuple[str, ...] = LIST_COLUMNS) -> DataFrame:
+def market_ranking(universe: DataFrame, cols: tuple[str, ...] = LIST_COLUMNS) -> DataFrame:
     """The whole tradable market of each run date ranked by double-low."""
-    return ranked(universe, by_double_low(), cols, "double_low", False, rows_per_date)
+    return ranked(universe, by_double_low(), cols)
 
 
 def top_ranked(df: DataFrame, order: tuple[Column, ...], k: int) -> DataFrame:
@@ -226,7 +126,7 @@ DISCOUNT_COLUMNS = (
 )
 
 
-def anchor_discount_ranking(universe: DataFrame, p: Params = DEFAULT, rows_per_date: int | None = None) -> DataFrame:
+def anchor_discount_ranking(universe: DataFrame, p: Params = DEFAULT) -> DataFrame:
     """Candidates with a positive anchor ranked by price over buy ceiling, cheapest first.
 
     to_ceiling is price / buy_ceiling (below 1 means under the ceiling) and
@@ -240,7 +140,7 @@ def anchor_discount_ranking(universe: DataFrame, p: Params = DEFAULT, rows_per_d
         "headroom": F.col("buy_ceiling") - F.col("price"),
     })
     order = _then(F.asc("to_ceiling"), F.asc("code"))
-    return ranked(valued, order, DISCOUNT_COLUMNS, "to_ceiling", False, rows_per_date)
+    return ranked(valued, order, DISCOUNT_COLUMNS)
 
 
 ATTRITION_COLUMNS = (

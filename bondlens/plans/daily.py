@@ -81,7 +81,7 @@ class DailyScreen:
     def input_check(self) -> DataFrame:
         c = self.captures
         return snapshots.input_check(
-            snapshots.rows_per_run(c.quote_capture.select("capture_id")),
+            c.quote_run_sizes,
             snapshots.rows_per_run(c.terms_capture.select("capture_id")),
             self.resolved,
             c.run_dates,
@@ -96,28 +96,17 @@ class DailyScreen:
     def universe(self) -> DataFrame:
         return screen.tradable_universe(self.enriched)
 
-    @cached_property
-    def rows_per_date(self) -> int:
-        """Upper bound on the bond rows of any one run date: its chosen quote runs' sizes.
-
-        Computed from row counts per run (one column of the quote table) and
-        the small run choice, it tells the rankings whether a date can be
-        numbered in one task.
-        """
-        check = self.input_check.agg(F.max("quote_rows")).collect()[0][0]
-        return int(check or 0)
-
     @cached_property
     def candidates(self) -> DataFrame:
-        return screen.screen_candidates(self.universe, self.p, rows_per_date=self.rows_per_date)
+        return screen.screen_candidates(self.universe, self.p)
 
     @cached_property
     def watch(self) -> DataFrame:
-        return screen.redemption_watch(self.universe, self.p, rows_per_date=self.rows_per_date)
+        return screen.redemption_watch(self.universe, self.p)
 
     @cached_property
     def ranking(self) -> DataFrame:
-        return screen.market_ranking(self.universe, rows_per_date=self.rows_per_date)
+        return screen.market_ranking(self.universe)
 
     @cached_property
     def top_candidates(self) -> DataFrame:

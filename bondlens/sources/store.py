@@ -8,6 +8,8 @@ leaves that date with no rows.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,36 +17,23 @@ from pyspark.sql.types import DateType, StructField, StructType
 
 from bondlens.params import LIST_COLUMNS, REPORT_COLUMNS
 
-# Rows one task writes into one date's folder; a date that may hold more is
-# written by several tasks, as several files.
+# Ranked rows that one task writes into one date's folder.
 ROWS_PER_FILE = 2_000_000
 
 
-def by_date(df: DataFrame, rows_per_date: int | None = None, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
+def by_date(df: DataFrame, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
     """Hash-partition on the date so each date is written by one task, one file per date.
 
     The partition count is fixed to the session's shuffle partitions, so many
     small dates are written in parallel instead of being coalesced into a
-    single writer. When rows_per_date (an upper bound on a date's rows) says a
-    date may exceed rows_per_file, each date is cut into pieces first: rank
-    ranges for ranked lists, a hash of the whole row otherwise. Then no
-    single task writes a whole large date.
+    single writer. A ranked date is cut into files of consecutive ranks.
     """
     n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    if rows_per_date is None or rows_per_date <= rows_per_file:
-        return df.repartition(n, "snapshot_date")
-    pieces = -(-rows_per_date // rows_per_file)
-    if "rank" in df.columns:
-        piece = F.floor((F.col("rank") - F.lit(1)) / F.lit(rows_per_file))
-    else:
-        piece = F.pmod(F.hash(*df.columns), F.lit(pieces))
-    return df.repartition(n, F.col("snapshot_date"), piece)
-
-
-def _overwrite_dates(df: DataFrame, path: str, fmt: str = "parquet", spread: bool = True,
-                     rows_per_date: int | None = None, **options) -> None:
-    if spread:
-        df = by_date(df, rows_per_date)
+    piece = [F.floor((F.col("rank") - 1) / rows_per_file)] if "rank" in df.columns else []
+    return df.repartition(n, "snapshot_date", *piece)
+
+
+def _overwrite_dates(df: DataFrame, path: str, fmt: str = "parquet", **options) -> None:
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -55,36 +44,36 @@ def _overwrite_dates(df: DataFrame, path: str, fmt: str = "parquet", spread: boo
     )
 
 
-def _stored_dates(spark: SparkSession, path: str, fmt: str) -> DataFrame | None:
-    """The dates that have rows in a dated dataset, or None if there is no dataset yet."""
+def _stored_files(spark: SparkSession, path: str, fmt: str, dates: DataFrame) -> set[tuple[date, str]]:
+    """Dates of a dated dataset with the files that hold their rows, none if there is no dataset yet."""
     try:
         stored = spark.read.schema("snapshot_date date").option("header", "true").format(fmt).load(path)
     except AnalysisException as e:
         if e.getCondition() == "PATH_NOT_FOUND":
-            return None
+            return set()
         raise
-    return stored.select("snapshot_date").distinct()
+    files = stored.select("snapshot_date", "_metadata.file_path").distinct()
+    return set(map(tuple, files.join(dates, "snapshot_date", "left_semi").collect()))
 
 
 def _replace_dates(df: DataFrame, path: str, dates: DataFrame, fmt: str = "parquet", **options) -> None:
     """Write the rows and empty those of the given dates that have none.
 
-    Only dates that have stored rows and get no new ones are emptied, each by
-    an overwrite of its own folder. The driver sees one value per such date.
+    A date whose old files are still there after the write got no new rows; its
+    folder is overwritten with nothing. The rows are computed once, and the
+    driver sees the files of the given dates only.
     """
-    stored, gone = _stored_dates(df.sparkSession, path, fmt), []
-    if stored is not None:
-        old = stored.join(dates, "snapshot_date", "left_semi")
-        gone = old.join(df.select("snapshot_date"), "snapshot_date", "left_anti").collect()
+    old = _stored_files(df.sparkSession, path, fmt, dates)
     _overwrite_dates(df, path, fmt, **options)
-    for row in gone:
+    untouched = old & _stored_files(df.sparkSession, path, fmt, dates) if old else old
+    for day in sorted({day for day, _ in untouched}):
         nothing = df.drop("snapshot_date").limit(0)
-        nothing.write.mode("overwrite").format(fmt).save(f"{path}/snapshot_date={row.snapshot_date.isoformat()}")
+        nothing.write.mode("overwrite").format(fmt).save(f"{path}/snapshot_date={day.isoformat()}")
 
 
-def write_dated(df: DataFrame, path: str, dates: DataFrame, rows_per_date: int | None = None) -> None:
+def write_dated(df: DataFrame, path: str, dates: DataFrame) -> None:
     """Replace the given dates of a dated dataset with these rows (none is allowed)."""
-    _replace_dates(df, path, dates, rows_per_date=rows_per_date)
+    _replace_dates(by_date(df), path, dates)
 
 
 def read_dated(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
@@ -106,11 +95,7 @@ REPORT_DATASETS = ("universe", "candidates", "watch", "summary")
 
 # What the ranked datasets hold: all columns of the lists and of the candidate CSV.
 STORED_COLUMNS = tuple(dict.fromkeys((*LIST_COLUMNS, *CSV_COLUMNS)))
-
-
-def write_snapshots(raw_board: DataFrame, path: str, rows_per_date: int | None = None) -> None:
-    """Save raw quote rows under their snapshot date; a rerun of a date replaces its rows."""
-    _overwrite_dates(raw_board, path, rows_per_date=rows_per_date)
+STORED_UNIVERSE = tuple(c for c in STORED_COLUMNS if c != "rank")
 
 
 def write_candidates_csv(candidates: DataFrame, path: str, dates: DataFrame) -> None:
@@ -120,7 +105,7 @@ def write_candidates_csv(candidates: DataFrame, path: str, dates: DataFrame) ->
     both read back to the same value.
     """
     out = by_date(candidates.select(*CSV_COLUMNS)).sortWithinPartitions("snapshot_date", "rank")
-    _replace_dates(out, path, dates, fmt="csv", spread=False, header="true",
+    _replace_dates(out, path, dates, fmt="csv", header="true",
                    ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false",
                    timestampNTZFormat="yyyy-MM-dd'T'HH:mm:ss")
 
@@ -144,4 +129,4 @@ def read_candidates_csv(spark: SparkSession, path: str) -> DataFrame:
 
 def write_archive(rows: DataFrame, path: str) -> None:
     """Dated archive of the front-page rows; a rerun replaces the dates it carries."""
-    _overwrite_dates(rows, path)
+    _overwrite_dates(by_date(rows), path)

@@ -57,6 +57,11 @@ class Captures:
     def quote_capture(self) -> DataFrame:
         return read_table(self.spark, self.root, "quote_capture")
 
+    @cached_property
+    def quote_run_sizes(self) -> DataFrame:
+        """Landed rows of each quote scrape run."""
+        return self.quote_capture.groupBy("capture_id").agg(F.count(F.lit(1)).alias("rows"))
+
     @cached_property
     def terms_capture(self) -> DataFrame:
         return read_table(self.spark, self.root, "terms_capture")

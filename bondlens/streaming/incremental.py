@@ -9,7 +9,7 @@ same slice), then refreshes the screen:
 2. fingerprint each date by its serving runs and their landed row counts;
 3. re-screen only dates that pass the input check and whose fingerprint
    changed: their reports, CSV and archive slices are replaced, and their
-   history row is written.
+   history row gets a new version.
 
 A date's history row therefore tracks the rows of its run that have landed
 so far; once all input has arrived it equals the batch backfill. Replaying
@@ -27,12 +27,12 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bondlens.operators import history, snapshots
+from bondlens.operators import history
 from bondlens.params import DEFAULT, Params
 from bondlens.plans.backfill import Layout, ensure_history, screen_dates
 from bondlens.plans.daily import DailyScreen
 from bondlens.sources import store
-from bondlens.sources.history_store import read_history, replace_history_dates
+from bondlens.sources.history_store import add_version, read_history
 from bondlens.sources.tables import SCHEMAS, Captures
 
 
@@ -46,6 +46,12 @@ class LandedCaptures(Captures):
     def quote_capture(self) -> DataFrame:
         return self.spark.read.schema(SCHEMAS["quote_capture"]).parquet(f"{self.landed}/quote_capture")
 
+    @cached_property
+    def quote_run_sizes(self) -> DataFrame:
+        """Landed rows of each quote run, from the counts that each batch left."""
+        counts = self.spark.read.schema("capture_id bigint, rows bigint").parquet(f"{self.landed}/quote_counts")
+        return counts.groupBy("capture_id").agg(F.sum("rows").alias("rows"))
+
     @cached_property
     def capture_log(self) -> DataFrame:
         return self.spark.read.schema(SCHEMAS["capture_log"]).parquet(f"{self.landed}/capture_log")
@@ -59,10 +65,17 @@ def _land(batch: DataFrame, path: str, batch_id: int) -> None:
     )
 
 
+def _land_quotes(batch: DataFrame, landed: str, batch_id: int) -> None:
+    """Land a batch of quote rows, then their number per run; only the batch's own rows are counted."""
+    _land(batch, f"{landed}/quote_capture", batch_id)
+    own = batch.sparkSession.read.schema("capture_id bigint, batch_id bigint").parquet(f"{landed}/quote_capture")
+    counts = own.where(F.col("batch_id") == batch_id).groupBy("capture_id").agg(F.count(F.lit(1)).alias("rows"))
+    _land(counts, f"{landed}/quote_counts", batch_id)
+
+
 def fingerprints(captures: Captures, resolved: DataFrame) -> DataFrame:
     """Per run date, the serving runs of both feeds with their landed row counts, as one value."""
-    counts = snapshots.rows_per_run(captures.quote_capture.select("capture_id"))
-    runs = resolved.join(counts, "capture_id", "left").select(
+    runs = resolved.join(captures.quote_run_sizes, "capture_id", "left").select(
         "snapshot_date",
         F.struct("feed", "segment", "capture_id", F.coalesce("rows", F.lit(0)).alias("rows")).alias("run"),
     )
@@ -90,7 +103,7 @@ def refresh(spark: SparkSession, captures: Captures, out: Layout, p: Params = DE
     summary = screen_dates(daily, dates, out)
     recorded_legacy = history.import_legacy(captures.legacy_history).select("snapshot_date")
     new_rows = summary.join(recorded_legacy, "snapshot_date", "left_anti").select(*history.HISTORY_COLUMNS)
-    replace_history_dates(new_rows.withColumn("origin", F.lit("screen")), out.history)
+    add_version(new_rows.withColumn("origin", F.lit("screen")), out.history)
     store.write_dated(changed, state_path, dates)
     return changed.count()
 
@@ -118,7 +131,7 @@ def run_incremental(spark: SparkSession, landing: str, static_root: str, out_roo
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         _land(batch.where(F.col("kind") == "log").select(*log_cols), f"{landed}/capture_log", batch_id)
-        _land(batch.where(F.col("kind") == "quote").select(*quote_cols), f"{landed}/quote_capture", batch_id)
+        _land_quotes(batch.where(F.col("kind") == "quote").select(*quote_cols), landed, batch_id)
         refresh(spark, LandedCaptures(spark, static_root, landed=landed), out, p)
 
     q = (

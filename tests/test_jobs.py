@@ -5,15 +5,14 @@ import uuid
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from bondlens import jobs
-from bondlens.operators import history, snapshots
+from bondlens.operators import history, snapshots, trends
 from bondlens.operators.market import exact_mean
 from bondlens.plans import backfill
 from bondlens.sources import store
-from bondlens.sources.history_store import append_history, read_history, replace_history_dates
+from bondlens.sources.history_store import add_version, append_history, read_history
 from bondlens.sources.tables import SCHEMAS, Captures
 from bondlens.streaming import incremental, markers
 
@@ -102,18 +101,16 @@ def test_rerun_with_no_rows_clears_a_date(spark, tmp_path):
 def test_large_dates_are_written_by_several_tasks(spark, tmp_path):
     d = dt.date(2026, 8, 21)
     rows = spark.createDataFrame([(d, r, f"{r:06d}") for r in range(1, 11)], "snapshot_date date, rank int, code string")
-    spread = store.by_date(rows, rows_per_date=10, rows_per_file=3)
+    spread = store.by_date(rows, rows_per_file=3)
     assert spread.select(F.spark_partition_id()).distinct().count() > 1
-    small = store.by_date(rows, rows_per_date=10)
+    small = store.by_date(rows)
     assert small.select(F.spark_partition_id()).distinct().count() == 1
-    unranked = store.by_date(rows.drop("rank"), rows_per_date=10, rows_per_file=3)
-    assert unranked.select(F.spark_partition_id()).distinct().count() > 1
     path = str(tmp_path / "universe")
-    store.write_dated(rows, path, rows.select("snapshot_date").distinct(), rows_per_date=10)
+    store.write_dated(rows, path, rows.select("snapshot_date").distinct())
     assert sorted(r.rank for r in store.read_dated(spark, path).collect()) == list(range(1, 11))
 
 
-def test_replacing_history_dates_keeps_the_rest_of_the_year(spark, tmp_path):
+def test_new_versions_of_dates_keep_the_rest_of_the_year(spark, tmp_path):
     path = str(tmp_path / "history")
     d1, d2, d3 = dt.date(2025, 12, 31), dt.date(2026, 1, 2), dt.date(2026, 1, 3)
     first = history_rows(spark, [
@@ -121,11 +118,31 @@ def test_replacing_history_dates_keeps_the_rest_of_the_year(spark, tmp_path):
     ])
     append_history(spark, first, path)
     again = history_rows(spark, [(d2, 2.0, 2.0, 2.0, 2.0, 2, 2, 2, "low", False, "screen")])
-    replace_history_dates(again, path)
+    add_version(again, path)
     got = {r.snapshot_date: r.price_median for r in read_history(spark, path).collect()}
     assert got == {d1: 1.0, d2: 2.0, d3: 1.0}
 
 
+def test_a_history_write_that_stops_halfway_loses_no_row(spark, tmp_path):
+    path = tmp_path / "history"
+    d1, d2, d3 = dt.date(2025, 12, 31), dt.date(2026, 1, 2), dt.date(2026, 1, 3)
+    rows = lambda v, *days: history_rows(spark, [(d, v, 1.0, 1.0, 1.0, 1, 1, 1, "high", True, "screen") for d in days])
+    held = lambda: {r.snapshot_date: r.price_median for r in read_history(spark, str(path)).collect()}
+    append_history(spark, rows(1.0, d1, d2, d3), str(path))
+    before = set(path.rglob("*.parquet"))
+    fails = F.udf(lambda x: 1 / 0, "double")
+    with pytest.raises(Exception):
+        add_version(rows(2.0, d1, d2).withColumn("price_median", fails("price_median")), str(path))
+    assert held() == {d1: 1.0, d2: 1.0, d3: 1.0}
+    add_version(rows(3.0, d1, d2), str(path))
+    new = sorted(set(path.rglob("*.parquet")) - before)
+    assert len(new) == 2
+    new[0].rename(tmp_path / "late")  # as if the job had stopped before this file was in place
+    assert held() == {d1: 1.0, d2: 3.0, d3: 1.0}
+    add_version(rows(3.0, d1, d2), str(path))
+    assert held() == {d1: 3.0, d2: 3.0, d3: 1.0}
+
+
 def split_parquet(src, dest_dir, parts, key):
     """Copy a parquet table into several files ordered by key, so a stream sees it arrive in steps."""
     table = pq.read_table(src).sort_by(key)
@@ -155,7 +172,7 @@ def test_completion_markers_survive_restart(spark, tmp_path, data_dir):
     assert sorted(got.collect()) == sorted(want.collect())
 
 
-def test_incremental_equals_backfill(spark, tmp_path, data_dir):
+def test_incremental_equals_backfill(spark, tmp_path, data_dir, monkeypatch):
     root = f"{data_dir}/sf0.001"
     landing = tmp_path / "landing"
     (landing / "capture_log").mkdir(parents=True)
@@ -166,8 +183,19 @@ def test_incremental_equals_backfill(spark, tmp_path, data_dir):
     for f, chunk in (logs[0], quotes[0]):
         pq.write_table(chunk, f)
     incremental.run_incremental(spark, str(landing), root, out, ckpt)
+    before = {r.snapshot_date for r in incremental.incremental_history(spark, out).collect()}
     for f, chunk in (logs[1], quotes[1]):
         pq.write_table(chunk, f)
+
+    def stops_halfway(rows, path):
+        add_version(rows.where(F.dayofmonth("snapshot_date") < 15), path)
+        raise RuntimeError("stopped for the test")
+
+    with monkeypatch.context() as m:
+        m.setattr(incremental, "add_version", stops_halfway)
+        with pytest.raises(Exception, match="stopped for the test"):
+            incremental.run_incremental(spark, str(landing), root, out, ckpt)
+    assert before <= {r.snapshot_date for r in incremental.incremental_history(spark, out).collect()}
     incremental.run_incremental(spark, str(landing), root, out, ckpt)
     incremental.run_incremental(spark, str(landing), root, out, ckpt)
     streamed = incremental.incremental_history(spark, out)
@@ -208,32 +236,6 @@ def test_failover_never_blends_sources(spark):
     assert got == {21: 2, 22: 4, 23: 4, 24: 5, 25: 5}
 
 
-def test_ranges_split_hot_values_and_copies(spark):
-    from bondlens.operators import screen
-
-    # Made-up universe: one date where a single double-low, the missing
-    # double-low and one repeated row each hold many rows.
-    d = dt.date(2026, 8, 21)
-    rows = [(d, "hot", f"{i:06d}", 100.0, 30.0) for i in range(40)]
-    rows += [(d, "nul", f"{i:06d}", 100.0, None) for i in range(30)]
-    rows += [(d, "cpy", "123456", 101.0, 20.0)] * 50
-    rows += [(d, "low", f"{i:06d}", 90.0 + i, 10.0 + i) for i in range(25)]
-    rows += [(dt.date(2026, 8, 22), "one", "000001", 99.0, 99.0)]
-    cols = ("snapshot_date", "segment", "code", "price", "double_low")
-    universe = spark.createDataFrame(rows, ", ".join(f"{c} {t}" for c, t in zip(
-        cols, ("date", "string", "string", "double", "double"))))
-    order = (F.asc_nulls_last("double_low"), F.asc("code"), F.asc("segment"), F.asc("price"))
-    out = ("snapshot_date", "rank", *cols[1:])
-    w = Window.partitionBy("snapshot_date").orderBy(*order)
-    whole = universe.withColumn("rank", F.row_number().over(w)).select(*out)
-    split = screen.ranked_in_ranges(universe, order, "double_low", False, 4, out, range_rows=5,
-                                    copies_per_chunk=7)
-    assert split.count() == universe.count()
-    assert whole.exceptAll(split).count() == 0 and split.exceptAll(whole).count() == 0
-    ranks = [r["rank"] for r in split.where(F.col("snapshot_date") == d).collect()]
-    assert sorted(ranks) == list(range(1, len(rows)))
-
-
 def test_report_columns_labels(spark, data_dir):
     from bondlens.operators.reports import report_columns
     from bondlens.params import REPORT_COLUMNS, REPORT_LABELS_CN
@@ -244,20 +246,6 @@ def test_report_columns_labels(spark, data_dir):
     assert report_columns(enriched, "cn").columns == list(REPORT_LABELS_CN)
 
 
-@pytest.mark.parametrize("buckets,range_rows,chunk", [(2, 2_000_000, 1_000_000), (7, 3, 2), (64, 1, 1)])
-def test_ranges_number_exactly_like_one_window(spark, data_dir, buckets, range_rows, chunk):
-    from bondlens.operators import screen
-    from bondlens.plans.daily import DailyScreen
-
-    universe = DailyScreen.from_folder(spark, f"{data_dir}/odd").universe.cache()
-    for key, desc, order in (("double_low", False, screen.by_double_low()), ("price", True, screen.by_price_desc())):
-        whole = screen.ranked(universe, order)
-        split = screen.ranked_in_ranges(universe, order, key, desc, buckets, range_rows=range_rows,
-                                        copies_per_chunk=chunk).select(*whole.columns)
-        assert whole.exceptAll(split).count() == 0 and split.exceptAll(whole).count() == 0
-    universe.unpersist()
-
-
 def test_streams_read_tables_stored_as_folders(spark, tmp_path, data_dir):
     root = f"{data_dir}/sf0.001"
     for name in SCHEMAS:
@@ -309,3 +297,40 @@ def test_mean_price_survives_an_absurd_price(spark):
     rows = spark.createDataFrame([("a", 1e20), ("a", 2e20), ("b", 100.1), ("b", 100.2), ("b", None)], "k string, price double")
     got = dict(rows.groupBy("k").agg(exact_mean("price")).collect())
     assert got == {"a": 1.5e20, "b": 100.15}
+
+
+def test_snapshot_store_holds_the_raw_board(spark, tmp_path, data_dir):
+    root, path = f"{data_dir}/odd", str(tmp_path / "boards")
+    boards = jobs.snapshot_store_write(spark, root)
+    keys = boards.select("snapshot_date", "segment", "capture_id").distinct()
+    want = keys.join(Captures(spark, root).quote_capture, "capture_id").select(boards.columns)
+    assert want.count() > 0 and boards.exceptAll(want).count() == 0 and want.exceptAll(boards).count() == 0
+    served = jobs.resolve_snapshots(spark, root).where("feed = 'quotes'").select(keys.columns)
+    assert keys.exceptAll(served).count() == 0
+
+    dates = keys.select("snapshot_date").distinct()
+    day = dates.agg(F.min("snapshot_date")).first()[0]
+    store.write_dated(boards, path, dates)
+    store.write_dated(boards.limit(0), path, dates.where(F.col("snapshot_date") == day))
+    left, want = store.read_dated(spark, path).select(boards.columns), boards.where(F.col("snapshot_date") != day)
+    assert left.exceptAll(want).count() == 0 and want.exceptAll(left).count() == 0
+
+
+def test_trend_points_worked_out_by_hand(spark):
+    # Made-up history: the middle median is missing, and the call count never moves.
+    days = [dt.date(2026, 8, d) for d in (3, 4, 7)]
+    rows = [(days[0], 100.0, 150.0, 7), (days[1], None, 130.0, 7), (days[2], 110.0, 145.0, 7)]
+    history_ = spark.createDataFrame(rows, "snapshot_date date, price_median double, dl_median double, dl130_count bigint")
+    points = trends.trend_points(trends.normalize_trends(history_))
+    got = {(r.width, r.metric, r.snapshot_date.day): (r.height, r.x, r.y, r.point) for r in points.collect()}
+    assert got == {
+        (300, "price_median", 3): (60, 8.0, 52.0, "8.0,52.0"), (300, "price_median", 7): (60, 292.0, 8.0, "292.0,8.0"),
+        (620, "price_median", 3): (160, 8.0, 152.0, "8.0,152.0"), (620, "price_median", 7): (160, 612.0, 8.0, "612.0,8.0"),
+        (300, "dl_median", 3): (60, 8.0, 8.0, "8.0,8.0"), (300, "dl_median", 4): (60, 150.0, 52.0, "150.0,52.0"),
+        (300, "dl_median", 7): (60, 292.0, 19.0, "292.0,19.0"),
+        (620, "dl_median", 3): (160, 8.0, 8.0, "8.0,8.0"), (620, "dl_median", 4): (160, 310.0, 152.0, "310.0,152.0"),
+        (620, "dl_median", 7): (160, 612.0, 44.0, "612.0,44.0"),
+        **{(300, "dl130_count", d): (60, x, 52.0, f"{x},52.0") for d, x in ((3, 8.0), (4, 150.0), (7, 292.0))},
+        **{(620, "dl130_count", d): (160, x, 152.0, f"{x},152.0") for d, x in ((3, 8.0), (4, 310.0), (7, 612.0))},
+    }
+    assert trends.normalize_trends(history_.limit(1)).count() == 0
