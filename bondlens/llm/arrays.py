@@ -166,6 +166,14 @@ def text_slices(column: pa.Array | pa.ChunkedArray, limit: int = SLICE_BYTES) ->
         low = high
 
 
+def unused_name(df: DataFrame, name: str) -> str:
+    """A column name that df does not have yet."""
+    taken = {c.lower() for c in df.columns}
+    while name in taken:
+        name = f"_{name}"
+    return name
+
+
 def with_text_columns(
     df: DataFrame, text: str, fields: list[StructField], measure: Callable[[Texts], list[np.ndarray | pa.Array]],
     keep_text: bool = True,

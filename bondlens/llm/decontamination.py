@@ -27,7 +27,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField
 
 from bondlens.llm.arrays import (
-    LOWER, Texts, byte_class, covered, prefix_hashes, span_hashes, text_slices, windows, with_text_columns,
+    LOWER, Texts, byte_class, covered, prefix_hashes, span_hashes, text_slices, unused_name, windows,
+    with_text_columns,
 )
 from bondlens.sources.workspace import new_run_dir
 
@@ -211,14 +212,16 @@ def find_passages(
         return search(0, docs, keep_text)[0]
 
     # Hits depend on the text alone, so those of the other blocks are stored once for each text that has any.
-    keyed = docs.withColumn("_digest", F.sha2(F.col(text).cast("binary"), 256))
+    key = unused_name(docs, "digest")
+    keyed = docs.withColumn(key, F.sha2(F.col(text).cast("binary"), 256))
     folder = new_run_dir(docs.sparkSession, "passages")
     for k in range(1, blocks):
-        found, shared = search(k, keyed.select("_digest", text), False)
-        found.where(F.size("hit_words") > 0).dropDuplicates(["_digest"]).write.parquet(f"{folder}/{k}")
+        found, shared = search(k, keyed.select(key, text), False)
+        found.where(F.size("hit_words") > 0).dropDuplicates([key]).write.parquet(f"{folder}/{k}")
         shared.destroy()
     stored = docs.sparkSession.read.parquet(*[f"{folder}/{k}" for k in range(1, blocks)])
-    others = stored.groupBy("_digest").agg(*[F.flatten(F.collect_list(c)).alias(f"_{c}") for c in ("hit_words", "items")])
+    more = {c: unused_name(docs, f"more_{c}") for c in ("hit_words", "items")}
+    others = stored.groupBy(key).agg(*[F.flatten(F.collect_list(c)).alias(name) for c, name in more.items()])
     found, _ = search(0, keyed, keep_text)
-    both = {c: F.array_sort(F.array_distinct(F.concat(c, F.coalesce(f"_{c}", F.slice(c, 1, 0))))) for c in ("hit_words", "items")}
-    return found.join(others, "_digest", "left").withColumns(both).select([f"`{c}`" for c in found.columns if c != "_digest"])
+    both = {c: F.array_sort(F.array_distinct(F.concat(c, F.coalesce(name, F.slice(c, 1, 0))))) for c, name in more.items()}
+    return found.join(others, key, "left").withColumns(both).select([f"`{c}`" for c in found.columns if c != key])

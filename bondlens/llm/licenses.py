@@ -13,6 +13,8 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bondlens.llm.arrays import unused_name
+
 # Spellings that mean the same in a licence; the right one stands for both.
 SPELLINGS = {
     "licence": "license",
@@ -48,7 +50,9 @@ TITLE = r"^\s*[^\n]{0,40}licen[cs]e( \([^\n]{1,12}\))?[ \t]*\n"
 
 def canonical(text: Column) -> Column:
     """The words of a licence text in lower case, without title and copyright lines, in one spelling."""
-    out = F.regexp_replace(F.lower(text), OWN_NOTICE, " ")
+    # One blank is left of every run, so no pattern below can try many ways to part a long one.
+    out = F.regexp_replace(F.regexp_replace(F.lower(text), r"[^\S\n]{2,}", " "), r"\n\s+", "\n")
+    out = F.regexp_replace(out, OWN_NOTICE, " ")
     out = F.regexp_replace(F.regexp_replace(out, COPYRIGHT_LINE, " "), TITLE, "")
     out = F.trim(F.regexp_replace(out, r"[^\p{L}\p{N}]+", " "))
     for word, same in SPELLINGS.items():
@@ -79,8 +83,9 @@ def find_licenses(docs: DataFrame, known: DataFrame, text: str = "text") -> Data
     first name counts. Null texts, and texts without a letter or digit, are no
     licence. A column named license is replaced. Repeated rows stay repeated.
     """
-    names = known.select("license", digest(F.col("text")).alias("_digest")).where(canonical(F.col("text")) != "")
-    names = names.groupBy("_digest").agg(F.min("license").alias("license"))
+    key = unused_name(docs, "digest")
+    names = known.select("license", digest(F.col("text")).alias(key)).where(canonical(F.col("text")) != "")
+    names = names.groupBy(key).agg(F.min("license").alias("license"))
     columns = [F.col(f"`{c}`") for c in docs.columns if c.lower() != "license"]
-    marked = docs.select(*columns, digest(F.col(text)).alias("_digest"))
-    return marked.join(names, "_digest", "left").drop("_digest")
+    marked = docs.select(*columns, digest(F.col(text)).alias(key))
+    return marked.join(names, key, "left").drop(key)

@@ -17,6 +17,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bondlens.llm.arrays import unused_name
+
 WINDOW = 3
 
 
@@ -58,15 +60,15 @@ def dedup_lines(docs: DataFrame, text: str = "text", order: str = "doc_id") -> D
     place = F.struct("doc", "line")
     first = places.groupBy("window").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first != last")
     later = places.join(first.select("window", "first"), "window").where(place != F.col("first"))
-    marked = later.groupBy("doc").agg(F.collect_set("line").alias("_marked"))
+    marks, doc = unused_name(docs, "marks"), unused_name(docs, "doc")
+    marked = later.groupBy(F.col("doc").alias(doc)).agg(F.collect_set("line").alias(marks))
 
     lines = F.split(text, "\n", -1)
-    covered = F.flatten(F.transform("_marked", lambda i: F.sequence(i, i + (WINDOW - 1))))
+    covered = F.flatten(F.transform(marks, lambda i: F.sequence(i, i + (WINDOW - 1))))
     left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), covered)
     shorter = _with(lines, lambda ls: F.array_join(F.transform(left, lambda i: ls[i]), "\n"))
-    rows = docs.select(*[F.col(f"`{c}`") for c in columns], key.alias("_doc"))
-    joined = rows.join(marked.withColumnRenamed("doc", "_doc"), "_doc", "left")
-    hit = F.col("_marked").isNotNull()
+    joined = docs.select(*[F.col(f"`{c}`") for c in columns], key.alias(doc)).join(marked, doc, "left")
+    hit = F.col(marks).isNotNull()
     counted = [
         F.when(F.col(text).isNull(), 0).otherwise(F.size(lines)).cast("long").alias("n_lines"),
         F.when(hit, F.size(lines) - F.size(left)).otherwise(0).cast("long").alias("n_removed"),

@@ -59,7 +59,8 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """
     docs = table(spark, folder, "documents").select("doc_id", "text")
     good = table(spark, folder, "labels").where(~held_out() & (F.col("quality").cast("int") == 1)).select("doc_id")
-    target = quality_rules.gram_counts(docs.join(good, "doc_id", "left_semi"))
+    learnable = docs.where(~held_out()).join(good.hint("merge"), "doc_id", "left_semi")  # planned alike at every size
+    target = quality_rules.gram_counts(learnable)
     ratios = quality_rules.log_ratios(target, quality_rules.gram_counts(docs))
     return quality_rules.judge(docs, ratios, keep_text=False)
 

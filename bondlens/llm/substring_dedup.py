@@ -1,7 +1,7 @@
 """Substring deduplication: bytes covered by a 100-byte string that also starts earlier in the corpus go.
 
 Comparing all suffixes of a corpus at once would mean shuffling every one of
-them. Instead, each 100-byte string names an anchor, the 36-byte string in it
+them. Instead, each 100-byte string names an anchor, the 12-byte string in it
 with the smallest hash, and a core: the anchor with the bytes around it that
 any string with the anchor in that half must have. Equal strings have equal
 cores at equal places, so only strings whose core occurs twice can repeat, and
@@ -24,16 +24,16 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, StructType
 
 from bondlens.llm.arrays import BASE, SECOND_BASE, Texts, covered, prefix_hashes, span_hashes, text_slices, with_text_columns
-from bondlens.sources.workspace import new_run_dir
+from bondlens.sources.workspace import stored
 
 LENGTH = 100
-GRAM = 36
+GRAM = 12
 WINDOW = LENGTH - GRAM + 1  # places of an anchor in a string
 HALF = WINDOW // 2
 PLACE = np.uint64((1 << 31) - 1)
@@ -134,26 +134,21 @@ def remove_repeats(docs: DataFrame, text: str = "text", doc_id: str = "doc_id")
     source = docs.select(place.alias("place"), F.col(text).alias("text"))
     found = with_text_columns(source, "text", [StructField("runs", ArrayType(RUN))], anchor_runs, keep_text=False)
     runs = found.select("place", F.inline("runs"))
-    twice = runs.groupBy("core").agg(F.count("*").alias("often"), (F.min("digest") != F.max("digest")).alias("mixed"))
-    folder = new_run_dir(docs.sparkSession, "substrings")
-    runs.join(twice.where("often > 1").drop("often"), "core").write.parquet(f"{folder}/runs")
-    runs = docs.sparkSession.read.parquet(f"{folder}/runs")
-
-    # Of segments with equal hashes all but the first repeat.
-    here = F.struct("place", "start")
-    segments = runs.groupBy("core", "digest").agg(F.min(here).alias("first"), F.min("n").alias("n"), F.max("mixed").alias("mixed"))
-    again = runs.join(segments.select("core", "digest", "first"), ["core", "digest"]).where(here != F.col("first"))
-
-    # Of those that differ, single strings may still be equal.
-    mixed = segments.where("mixed").select("first.place", F.struct("first.start", "n").alias("run"))
-    wanted = mixed.groupBy("place").agg(F.collect_list("run").alias("runs"))
+
+    # Of segments with equal hashes all but the first repeat. Of those that differ, single strings may still be equal.
+    here, core = F.struct("place", "start"), Window.partitionBy("core")
+    repeats = F.first(here).over(Window.partitionBy("core", "digest").orderBy("place", "start")) != here
+    sorted_out = runs.withColumns({"repeats": repeats, "mixed": F.min("digest").over(core) != F.max("digest").over(core)})
+    segments = stored(sorted_out.where("repeats or mixed").select("place", "start", "n", "repeats"), "segments")
+    again = segments.where("repeats").select("place", "start", "n")
+    mixed = segments.where("not repeats").select("place", F.struct("start", "n").alias("run"))
+    wanted = mixed.groupBy("place").agg(F.collect_set("run").alias("runs"))
     fields = [StructField("one", LongType()), StructField("two", LongType()), source.schema["place"], StructField("start", IntegerType())]
     strings = source.join(wanted, "place").select("place", "runs", "text").mapInArrow(_strings, StructType(fields))
-    strings.write.parquet(f"{folder}/strings")
-    strings = docs.sparkSession.read.parquet(f"{folder}/strings")
+    strings = stored(strings, "strings")
     first = strings.groupBy("one", "two").agg(F.min(here).alias("first"), F.max(here).alias("last")).where("first != last").drop("last")
     single = strings.join(first, ["one", "two"]).where(here != F.col("first")).select("place", "start", F.lit(1).alias("n"))
-    marks = again.select("place", "start", "n").union(single).groupBy("place").agg(F.collect_set(F.struct("start", "n")).alias("marks"))
+    marks = again.union(single).groupBy("place").agg(F.collect_set(F.struct("start", "n")).alias("marks"))
 
     rows = source.join(marks, "place", "left").select("place.doc_id", "text", F.coalesce("marks", F.array().cast("array<struct<start:int,n:int>>")).alias("marks"))
     schema = f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, n_bytes long, n_removed long, n_spans long, kept binary"

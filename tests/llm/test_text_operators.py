@@ -2,8 +2,10 @@
 
 import base64
 import gc
+import math
 import os
 import re
+import time
 import weakref
 from collections import Counter
 
@@ -11,6 +13,7 @@ import numpy as np
 import pytest
 import sentencepiece
 import tiktoken
+from pyspark.sql import functions as F
 
 from bondlens.llm import byte_bpe, decontamination, licenses, line_dedup, near_dedup, quality_rules, queries, substring_dedup, token_counts
 from bondlens.llm.sampling import held_out
@@ -202,3 +205,41 @@ def test_licences_are_known_in_any_dress(spark, docs, no_docs):
     assert {(r.name, r.license) for r in got.collect()} == {(name, name) for name in texts}
     assert licenses.find_licenses(docs, known).where("license is not null").count() == 0
     assert licenses.find_licenses(no_docs, known).count() == 0
+
+
+def test_long_blanks_after_a_copyright_mark_take_no_time(spark):
+    texts = [(1, "copyright (c)" + " " * 1_000_000 + "x"), (2, "copyright (c)" + " \n\t" * 300_000), (3, "copyright (c) " + "1" * 1_000_000)]
+    texts = spark.createDataFrame(texts, "doc_id long, text string").persist()
+    texts.count()
+    began = time.monotonic()
+    assert texts.select(licenses.canonical(F.col("text")).alias("t")).where("t = 'x'").count() <= 1
+    assert time.monotonic() - began < 3  # the pattern once took minutes for a tenth of this
+
+
+def test_columns_of_any_name_survive(spark, docs, monkeypatch):
+    monkeypatch.setattr(decontamination, "BLOCK_BYTES", 400)
+    names = [under + c for c in ("digest", "doc", "marks", "key", "marked", "more_items") for under in ("", "_")]
+    wide = docs.select("doc_id", "text", *[F.lit(k).alias(c) for k, c in enumerate(names)])
+    items = docs.where("doc_id in (27, 36)").select(F.col("doc_id").cast("string").alias("item_id"), "text")
+    for got in (licenses.find_licenses(wide, licenses.known_licenses(spark)), line_dedup.dedup_lines(wide), decontamination.find_passages(wide, items)):
+        rows = got.select(names).distinct().collect()
+        assert [tuple(r) for r in rows] == [tuple(range(len(names)))]
+
+
+def test_the_verdict_follows_a_plain_likelihood_ratio(docs, made):
+    """The same multinomials over 4-byte strings, counted one by one."""
+    bucket = lambda g: (int.from_bytes(g, "big") * 2654435761 % 2**32) >> 18
+    counts = lambda texts: Counter(bucket(t[k : k + 4]) for t in texts for k in range(len(t) - 3))
+    data = [(i, (t or "").encode()) for i, t in made]
+    raw, target = counts(t for _, t in data), counts(t for i, t in data if i is not None and i < 30)
+    n_raw, n_target = sum(raw.values()) + 2**14, sum(target.values())
+    weight = max(n_target / 1000, 1)
+    base = lambda b: (raw[b] + 1) / n_raw
+    ratio = lambda b: math.log((target[b] + weight * base(b)) / (n_target + weight) / base(b))
+    want = {(i, t): sum(ratio(bucket(t[k : k + 4])) for k in range(len(t) - 3)) / max(len(t) - 3, 1) for i, t in data}
+    ratios = quality_rules.log_ratios(quality_rules.gram_counts(docs.where("doc_id < 30")), quality_rules.gram_counts(docs))
+    got = quality_rules.judge(docs, ratios, threshold=-0.1).collect()
+    assert len(got) == len(made)
+    for r in got:
+        value = want[r.doc_id, (r.text or "").encode()]
+        assert r.log_ratio == pytest.approx(value, abs=1e-9) and r.kept == (not r.base_failed and value >= -0.1)
