@@ -25,8 +25,19 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/bondlens/{job}-{uuid.uuid4().hex}"
 
 
+CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def stored(df: DataFrame, job: str) -> DataFrame:
-    """The rows of df, written to a fresh folder and read back, so that later steps don't compute them again."""
-    folder = new_run_dir(df.sparkSession, job)
-    df.write.parquet(folder)
-    return df.sparkSession.read.parquet(folder)
+    """The rows of df, written to a fresh folder and read back, so that later steps don't compute them again.
+
+    Whatever was shuffled to compute them leaves the executors' disks at once.
+    """
+    spark, folder = df.sparkSession, new_run_dir(df.sparkSession, job)
+    before = spark.conf.get(CLEANUP)
+    spark.conf.set(CLEANUP, "true")
+    try:
+        df.write.parquet(folder)
+    finally:
+        spark.conf.set(CLEANUP, before)
+    return spark.read.parquet(folder)
