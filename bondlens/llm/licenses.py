@@ -30,10 +30,11 @@ SPELLINGS = {
     "copyright owners": "copyright holders",
     "https": "http",
 }
-# Notices that belong to a licence's own text; a line break may fall anywhere in them.
+# Notices that belong to a licence's own text; a line break may fall anywhere in them. Blanks are
+# taken possessively, here and below, so no two parts of a pattern compete for a long run of them.
 OWN_NOTICE = (
-    r"copyright\s*(\(c\)\s*([\d,\s]+free\s+software\s+foundation,\s*inc\b|<?(year|19yy|19xx)>?\s+<?name\s+of\s+author>?|_+[\s_]*)"
-    r"|\[yyyy\]\s+\[name\s+of\s+copyright\s+owner\])"
+    r"copyright\s*+(\(c\)([\d,\s]++free\s++software\s++foundation,\s*+inc\b|\s*+(<?(year|19yy|19xx)>?\s++<?name\s++of\s++author>?|_++[\s_]*+))"
+    r"|\[yyyy\]\s++\[name\s++of\s++copyright\s++owner\])"
 )
 # Words that follow "copyright" where a line of running text begins with it; any other word names a holder.
 NO_HOLDER = (
@@ -42,17 +43,15 @@ NO_HOLDER = (
 )
 ITEM_C = r"\s*(you\s|the\s+licenses|representations|under\s|affirmer)"  # how items (c) of licences begin
 COPYRIGHT_LINE = (
-    r"(?m)^[^\p{L}\n]*(copyright\s*(\(c\)|©|<|\[|\d{4}|by )|copyright[ \t:]+(?!" + NO_HOLDER + r")\p{L}|©|\(c\) (?!" + ITEM_C + r"))[^\n]*$"
+    r"(?m)^[^\p{L}\n]*(copyright\s*+(\(c\)|©|<|\[|\d{4}|by )|copyright[ \t:]+(?!" + NO_HOLDER + r")\p{L}|©|\(c\) (?!" + ITEM_C + r"))[^\n]*$"
     r"|^[ \t]*all rights reserved[. \t]*$"
 )
-TITLE = r"^\s*[^\n]{0,40}licen[cs]e( \([^\n]{1,12}\))?[ \t]*\n"
+TITLE = r"^\s*+[^\n]{0,40}licen[cs]e( \([^\n]{1,12}\))?[ \t]*\n"
 
 
 def canonical(text: Column) -> Column:
     """The words of a licence text in lower case, without title and copyright lines, in one spelling."""
-    # One blank is left of every run, so no pattern below can try many ways to part a long one.
-    out = F.regexp_replace(F.regexp_replace(F.lower(text), r"[^\S\n]{2,}", " "), r"\n\s+", "\n")
-    out = F.regexp_replace(out, OWN_NOTICE, " ")
+    out = F.regexp_replace(F.lower(text), OWN_NOTICE, " ")
     out = F.regexp_replace(F.regexp_replace(out, COPYRIGHT_LINE, " "), TITLE, "")
     out = F.trim(F.regexp_replace(out, r"[^\p{L}\p{N}]+", " "))
     for word, same in SPELLINGS.items():

@@ -9,8 +9,8 @@ only these are looked at further, in segments that share a core. Only hashes
 travel, never the segments.
 
 Where the segments of one core differ, each of their 100-byte strings is
-hashed and the first place of every hash is found by a grouped minimum. So a
-sentence that millions of documents quote in different surroundings is spread
+hashed, and equal hashes are brought together in the order of their places. So
+a sentence that millions of documents quote in different surroundings is spread
 over all tasks. Two 64-bit hashes to different bases stand for a string.
 
 Bytes are not compared before they are removed. Equal segments are told by the
@@ -24,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, StructType
@@ -133,22 +133,23 @@ def remove_repeats(docs: DataFrame, text: str = "text", doc_id: str = "doc_id")
     place = F.struct(F.col(doc_id).alias("doc_id"), F.xxhash64(text).alias("copy"))
     source = docs.select(place.alias("place"), F.col(text).alias("text"))
     found = with_text_columns(source, "text", [StructField("runs", ArrayType(RUN))], anchor_runs, keep_text=False)
-    runs = found.select("place", F.inline("runs"))
+    runs = found.select("place.*", F.inline("runs"))
+
+    def repeats(*same: str) -> Column:
+        """Is there an earlier row with these values? Rows at the same place don't count."""
+        return F.rank().over(Window.partitionBy(*same).orderBy("doc_id", "copy", "start")) > 1
 
     # Of segments with equal hashes all but the first repeat. Of those that differ, single strings may still be equal.
-    here, core = F.struct("place", "start"), Window.partitionBy("core")
-    repeats = F.first(here).over(Window.partitionBy("core", "digest").orderBy("place", "start")) != here
-    sorted_out = runs.withColumns({"repeats": repeats, "mixed": F.min("digest").over(core) != F.max("digest").over(core)})
-    segments = stored(sorted_out.where("repeats or mixed").select("place", "start", "n", "repeats"), "segments")
-    again = segments.where("repeats").select("place", "start", "n")
-    mixed = segments.where("not repeats").select("place", F.struct("start", "n").alias("run"))
-    wanted = mixed.groupBy("place").agg(F.collect_set("run").alias("runs"))
+    core = Window.partitionBy("core")
+    sorted_out = runs.withColumns({"repeats": repeats("core", "digest"), "mixed": F.min("digest").over(core) != F.max("digest").over(core)})
+    at = F.struct("doc_id", "copy").alias("place"), F.struct("start", "n").alias("run")
+    segments = stored(sorted_out.where("repeats or mixed").select(*at, "repeats"), "segments")
+    wanted = segments.where("not repeats").groupBy("place").agg(F.collect_set("run").alias("runs"))
     fields = [StructField("one", LongType()), StructField("two", LongType()), source.schema["place"], StructField("start", IntegerType())]
     strings = source.join(wanted, "place").select("place", "runs", "text").mapInArrow(_strings, StructType(fields))
-    strings = stored(strings, "strings")
-    first = strings.groupBy("one", "two").agg(F.min(here).alias("first"), F.max(here).alias("last")).where("first != last").drop("last")
-    single = strings.join(first, ["one", "two"]).where(here != F.col("first")).select("place", "start", F.lit(1).alias("n"))
-    marks = again.union(single).groupBy("place").agg(F.collect_set(F.struct("start", "n")).alias("marks"))
+    strings = strings.select("one", "two", "place.*", "start", F.lit(1).alias("n"))
+    single = stored(strings.withColumn("repeats", repeats("one", "two")).where("repeats").select(*at), "strings")
+    marks = segments.where("repeats").select("place", "run").union(single).groupBy("place").agg(F.collect_set("run").alias("marks"))
 
     rows = source.join(marks, "place", "left").select("place.doc_id", "text", F.coalesce("marks", F.array().cast("array<struct<start:int,n:int>>")).alias("marks"))
     schema = f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, n_bytes long, n_removed long, n_spans long, kept binary"
