@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from bondlens.functions.parsing import UNSIGNED_DECIMAL, WS, decimal_or_null, fold_digits
+from bondlens.functions.parsing import UNSIGNED_DECIMAL, WS, decimal_or_null, fold_digits, years_left
 from bondlens.params import YEAR_NUMERALS
 
 # Maturity redemption price: "到期赎回价[为] N 元".
@@ -64,6 +64,22 @@ def coupon_schedule(coupon_text: Column) -> Column:
     return F.coalesce(F.array_sort(valid), F.array().cast(COUPON_TYPE))
 
 
+def _coupon_date(coupon: Column, start_ts: Column) -> Column:
+    return start_ts + F.make_ym_interval(coupon["year"] - F.lit(1), F.lit(0))
+
+
+def due_coupons(coupons: Column, start_ts: Column, as_of: Column) -> Column:
+    """The coupons still to be paid before the redemption, which includes the last one."""
+    return F.filter(coupons, lambda e: (e["year"] < F.size(coupons)) & (_coupon_date(e, start_ts) > as_of))
+
+
+def payments(coupons: Column, start_ts: Column, as_of: Column, redeem_price: Column, expire_ts: Column) -> Column:
+    """What a bond still pays per 100 face, as (years from as_of, amount), the redemption last."""
+    coming = F.transform(due_coupons(coupons, start_ts, as_of), lambda e: F.struct(
+        years_left(_coupon_date(e, start_ts), as_of).alias("wait"), (e["rate"] * F.lit(100.0)).alias("amount")))
+    return F.concat(coming, F.array(F.struct(years_left(expire_ts, as_of).alias("wait"), redeem_price.alias("amount"))))
+
+
 def remaining_coupons(coupons: Column, start_ts: Column, as_of: Column) -> Column:
     """Coupons still to be paid, in yuan per 100 face, summed in schedule order.
 
@@ -72,11 +88,6 @@ def remaining_coupons(coupons: Column, start_ts: Column, as_of: Column) -> Colum
     (year - 1) calendar years, is strictly after as_of. NULL without coupons
     or without a start date.
     """
-    n = F.size(coupons)
-    due = F.filter(
-        coupons,
-        lambda e: (e["year"] < n)
-        & ((start_ts + F.make_ym_interval(e["year"] - F.lit(1), F.lit(0))) > as_of),
-    )
+    due = due_coupons(coupons, start_ts, as_of)
     total = F.aggregate(due, F.lit(0.0), lambda acc, e: acc + e["rate"] * F.lit(100.0))
-    return F.when((n > 0) & start_ts.isNotNull(), total)
+    return F.when((F.size(coupons) > 0) & start_ts.isNotNull(), total)

@@ -12,19 +12,21 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bondlens.functions.parsing import pad_code
 from bondlens.functions.rating import rating_rank as rank_of_rating
 from bondlens.operators import history as hist
-from bondlens.operators import market, monitoring, movements, normalize, reports, screen, snapshots, strategy, trends
-from bondlens.operators import valuation, versions
+from bondlens.operators import market, monitoring, movements, normalize, price_paths, quantiles, reports, screen, skyline, snapshots
+from bondlens.operators import strategy, trends
+from bondlens.operators import valuation, versions, yields
 from bondlens.params import DEFAULT
-from bondlens.plans import backfill, daily
+from bondlens.plans import backfill, compaction, daily
 from bondlens.plans.daily import DailyScreen
 from bondlens.plans.sizing import broadcast_if_small
 from bondlens.sources import store
 from bondlens.sources.history_store import append_history, read_history, read_history_csv, write_history_csv
 from bondlens.sources.tables import Captures
 from bondlens.sources.workspace import new_run_dir, stored
-from bondlens.streaming import incremental, markers
+from bondlens.streaming import call_watch, incremental, late_pages, markers
 
 
 def _screen(spark: SparkSession, root: str) -> DailyScreen:
@@ -349,13 +351,13 @@ def failover_board(spark: SparkSession, root: str) -> DataFrame:
 def call_trigger_progress(spark: SparkSession, root: str) -> DataFrame:
     """How near each bond is to an early call on each trading day."""
     s = _screen(spark, root)
-    return strategy.call_trigger_progress(s.typed_quotes, stored(s.captures.quote_run_sizes, "call_trigger_progress"), s.resolved)
+    return strategy.call_trigger_progress(strategy.trigger_met(s.typed_quotes), stored(s.captures.quote_run_sizes, "call_trigger_progress"), s.resolved)
 
 
 def double_low_backtest(spark: SparkSession, root: str) -> DataFrame:
     """Returns of holding the top candidates from run to run, beside those of the whole market."""
     run_dates = Captures(spark, root).run_dates
-    universe = stored(_screen(spark, root).universe.select(*store.STORED_UNIVERSE), "double_low_backtest")
+    universe = _stored_universe(spark, root, "double_low_backtest")
     signals = market.stay_out_signal(market.market_stats(universe, run_dates))
     return strategy.double_low_backtest(universe, screen.top_candidates(universe), signals, run_dates)
 
@@ -372,6 +374,77 @@ def report_columns_cn(spark: SparkSession, root: str) -> DataFrame:
     return reports.report_columns(ranked, "cn", keep=("snapshot_date", "rank"))
 
 
+def market_cube(spark: SparkSession, root: str) -> DataFrame:
+    """Tradable bonds and candidates by segment, rating and regime, with every subtotal."""
+    run_dates = Captures(spark, root).run_dates
+    universe = _stored_universe(spark, root, "market_cube")
+    return market.market_cube(universe, market.market_stats(universe, run_dates))
+
+
+def undominated_bonds(spark: SparkSession, root: str) -> DataFrame:
+    """Bonds of each run date that no other beats on price, premium and years left together."""
+    return skyline.undominated_bonds(_screen(spark, root).universe)
+
+
+def price_breaks(spark: SparkSession, root: str) -> DataFrame:
+    """Dates on which a bond's price level shifted, with the levels before and after."""
+    return price_paths.price_breaks(_screen(spark, root).universe)
+
+
+def period_medians(spark: SparkSession, root: str) -> DataFrame:
+    """Median price of every span of months, answered from stored summaries of each day."""
+    s, path = _screen(spark, root), f"{new_run_dir(spark, 'period_medians')}/summaries"
+    dates = s.captures.run_dates.select(F.col("run_date").alias("snapshot_date"))
+    store.write_dated(quantiles.price_summaries(s.universe), path, dates)
+    summaries = spark.read.schema("snapshot_date date, n_price bigint, sketch binary").parquet(path)
+    return quantiles.span_medians(summaries, s.captures.run_dates)
+
+
+def scrape_outages(spark: SparkSession, root: str) -> DataFrame:
+    """Periods in which a segment's quote feed delivered no complete run."""
+    c = Captures(spark, root)
+    return monitoring.scrape_outages(c.capture_log, c.run_dates)
+
+
+def final_dates(spark: SparkSession, root: str) -> DataFrame:
+    """Run dates that can be closed because all rows sent for their boards have landed."""
+    s = _screen(spark, root)
+    c = s.captures
+    quotes = c.quote_capture.select("capture_id", "page_no", pad_code("f12").alias("code"), "landed_at")
+    return monitoring.final_dates(quotes, c.page_log, c.capture_log, s.resolved, c.run_dates)
+
+
+def clause_wordings(spark: SparkSession, root: str) -> DataFrame:
+    """Clause wordings that the readers can't read, for maintainers to add."""
+    return monitoring.clause_wordings(_screen(spark, root).terms_valued)
+
+
+def maturity_yields(spark: SparkSession, root: str) -> DataFrame:
+    """Yearly yield of each tradable bond if held to maturity."""
+    s = _screen(spark, root)
+    enriched = valuation.enriched_bonds(s.daily_quotes, s.terms_valued, s.serving, s.p, keep=yields.PAYMENT_COLUMNS)
+    return yields.maturity_yields(screen.tradable_universe(enriched))
+
+
+def _stored_universe(spark: SparkSession, root: str, job: str) -> DataFrame:
+    return stored(_screen(spark, root).universe.select(*store.STORED_UNIVERSE), job)
+
+
+def walk_forward_tuning(spark: SparkSession, root: str) -> DataFrame:
+    """Settings of the candidate list chosen each month from past results only, and what they then earned."""
+    return strategy.walk_forward_tuning(_stored_universe(spark, root, "walk_forward_tuning"), Captures(spark, root).run_dates)
+
+
+def score_return_test(spark: SparkSession, root: str) -> DataFrame:
+    """Whether bonds with a low score, price or premium went on to earn more."""
+    return strategy.score_return_test(_stored_universe(spark, root, "score_return_test"), Captures(spark, root).run_dates)
+
+
+def compact_captures(spark: SparkSession, root: str) -> DataFrame:
+    """The quote captures copied without the runs that no run date needs, and the saving."""
+    return compaction.compact_captures(_screen(spark, root), f"{new_run_dir(spark, 'compact_captures')}/quote_capture")
+
+
 # History.
 
 def _history(spark: SparkSession, root: str) -> DataFrame:
@@ -517,3 +590,19 @@ def incremental_screen_stream(spark: SparkSession, root: str) -> DataFrame:
             quote_table="quote_capture.parquet", log_table="capture_log.parquet",
         )
     return incremental.incremental_history(spark, f"{run}/out")
+
+
+def late_page_match_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Fetched quote pages of which nothing reached storage within an hour, from both feeds read as streams."""
+    out = new_run_dir(spark, "late_page_match_stream")
+    for _ in range(2):
+        late_pages.run_page_match(spark, root, out, "page_log.parquet", "quote_capture.parquet")
+    return late_pages.late_pages(spark, out)
+
+
+def live_call_watch(spark: SparkSession, root: str) -> DataFrame:
+    """One alert each time a bond becomes callable, from quotes and run log read as streams."""
+    out = new_run_dir(spark, "live_call_watch")
+    for _ in range(2):
+        call_watch.run_call_watch(spark, root, out, "quote_capture.parquet", "capture_log.parquet")
+    return call_watch.call_alerts(spark, out, Captures(spark, root).run_dates)

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bondlens.functions.parsing import round2
+from bondlens.operators.screen import price_premium_ok, rating_ok, size_ok
 from bondlens.params import DEFAULT, REGIME_LABELS, Params
 
 
@@ -119,3 +120,22 @@ def approx_market_medians(universe: DataFrame, accuracy: int = 10000) -> DataFra
         F.percentile_approx("price", 0.5, accuracy).alias("price_median_approx"),
         F.percentile_approx("double_low", 0.5, accuracy).alias("dl_median_approx"),
     )
+
+
+def market_cube(universe: DataFrame, stats: DataFrame, p: Params = DEFAULT) -> DataFrame:
+    """Counts of tradable bonds and candidates by segment, rating and regime, at every level of detail.
+
+    Rows are first counted per bond, so the eight levels are built from one row
+    for each bond, rating and regime instead of one for each day.
+    """
+    by = ("segment", "rating_rank", "regime")
+    regimes = stats.select("snapshot_date", regime_of(F.col("price_median"), p).alias("regime"))
+    passes = rating_ok(p) & size_ok(p) & price_premium_ok(p)
+    per_bond = universe.join(regimes, "snapshot_date").groupBy(*by, F.struct("segment", "code").alias("bond")).agg(
+        F.count(F.lit(1)).alias("days"), F.count_if(passes).alias("days_passed")
+    )
+    level = [(F.grouping(c) == 0).alias(f"by_{name}") for c, name in zip(by, ("segment", "rating", "regime"))]
+    cube = per_bond.cube(*by).agg(
+        *level, F.sum("days").alias("bond_days"), F.sum("days_passed").alias("candidate_days"), F.count_distinct("bond").alias("bonds")
+    )
+    return cube.select("by_segment", "by_rating", "by_regime", *by, "bond_days", "candidate_days", "bonds")

@@ -650,6 +650,156 @@ SELECT snapshot_date, rank, code AS "转债代码", name AS "转债名称", pric
        anchor AS "剩余本息锚", buy_ceiling AS "买入上限", is_overpriced AS "价格超买入上限", anchor_source AS "锚来源",
        expire_ts AS "到期日", is_listed AS "存续"
 FROM cands_ranked""")
+CALL_ALERTS = """
+, ordered AS (
+  SELECT *, is_callable AND NOT coalesce(lag(is_callable) OVER (PARTITION BY segment, code ORDER BY snapshot_date), false) AS begins
+  FROM progress
+),
+numbered AS (
+  SELECT *, CAST(count(*) FILTER (WHERE begins) OVER (PARTITION BY segment, code ORDER BY snapshot_date) AS INTEGER) AS alert_no FROM ordered
+)
+SELECT segment, code, alert_no, min(snapshot_date) AS alert_date, max(snapshot_date) AS last_callable, max(days_met) AS max_days_met
+FROM numbered WHERE is_callable GROUP BY segment, code, alert_no"""
+LIVE_CALL_WATCH_SQL = f"WITH progress AS ({CALL_TRIGGER_PROGRESS_SQL}){CALL_ALERTS}"
+LATE_PAGE_MATCH_STREAM_SQL = """
+SELECT * FROM page_log p
+WHERE p.fetched_at + INTERVAL 1 HOUR < (SELECT max(fetched_at) FROM page_log)
+  AND p.fetched_at + INTERVAL 1 HOUR < (SELECT max(landed_at) FROM quote_capture)
+  AND NOT EXISTS (SELECT 1 FROM quote_capture q WHERE q.capture_id = p.capture_id AND q.page_no = p.page_no
+                  AND q.landed_at BETWEEN p.fetched_at AND p.fetched_at + INTERVAL 1 HOUR)"""
+SCRAPE_OUTAGES_SQL = """
+WITH runs AS (SELECT segment, CAST(started_at AS DATE) AS day, coalesce(status = 'complete', false) AS ok FROM capture_log WHERE feed = 'quotes'),
+days AS (SELECT run_date AS day, row_number() OVER (ORDER BY run_date) AS i FROM run_dates WHERE isodow(run_date) <= 5),
+firsts AS (SELECT segment, min(day) AS day FROM runs WHERE ok GROUP BY segment),
+bad AS (
+  SELECT f.segment, d.day, d.i, d.i - row_number() OVER (PARTITION BY f.segment ORDER BY d.i) AS island
+  FROM firsts f JOIN days d ON d.day >= f.day
+  WHERE NOT EXISTS (SELECT 1 FROM runs r WHERE r.segment = f.segment AND r.ok AND r.day = d.day)
+),
+outages AS (SELECT segment, min(day) AS first_day, max(day) AS last_day, count(*) AS weekdays FROM bad GROUP BY segment, island)
+SELECT o.segment, o.first_day, o.last_day, o.weekdays,
+       (SELECT count(*) FROM runs r WHERE r.segment = o.segment AND NOT r.ok AND r.day BETWEEN o.first_day AND o.last_day) AS failed_runs,
+       o.last_day = (SELECT max(day) FROM days) AS is_open
+FROM outages o"""
+UNDOMINATED_BONDS_SQL = _with("""
+, board AS MATERIALIZED (
+  SELECT snapshot_date, segment, code, price, premium, years_left FROM univ
+  WHERE price IS NOT NULL AND premium IS NOT NULL AND years_left IS NOT NULL
+)
+SELECT * FROM board a WHERE NOT EXISTS (
+  SELECT 1 FROM board b WHERE b.snapshot_date = a.snapshot_date AND b.price <= a.price AND b.premium <= a.premium
+    AND b.years_left >= a.years_left AND (b.price < a.price OR b.premium < a.premium OR b.years_left > a.years_left))""")
+MARKET_CUBE_SQL = _with("""
+, board AS (
+  SELECT u.segment, u.rating_rank, s.regime, u.code,
+         coalesce(u.rating_rank >= 16, false) AND coalesce(u.issue_size, 0) BETWEEN 2 AND 30 AND u.price <= 130
+         AND coalesce(u.premium, 0) >= 0 AS passes
+  FROM univ u JOIN summary s ON s.snapshot_date = u.snapshot_date
+)
+SELECT grouping(segment) = 0 AS by_segment, grouping(rating_rank) = 0 AS by_rating, grouping(regime) = 0 AS by_regime,
+       segment, rating_rank, regime, count(*) AS bond_days, count(*) FILTER (WHERE passes) AS candidate_days,
+       count(DISTINCT code) AS bonds
+FROM board GROUP BY CUBE (segment, rating_rank, regime)""")
+FINAL_DATES_SQL = _with(f"""
+, codes AS (
+  SELECT capture_id, page_no, {_pad('f12')} AS code, min(landed_at) AS landed_at FROM quote_capture WHERE f12 IS NOT NULL GROUP BY ALL
+),
+landed AS (SELECT capture_id, page_no, count(*) AS n FROM codes GROUP BY ALL),
+sent AS (SELECT capture_id, page_no, max(rows_sent) AS n FROM page_log GROUP BY ALL),
+runs AS (
+  SELECT l.capture_id,
+         (SELECT count(*) FROM sent s WHERE s.capture_id = l.capture_id AND s.page_no BETWEEN 1 AND l.pages_expected) = l.pages_expected AS logged,
+         (SELECT coalesce(sum(greatest(s.n - coalesce(d.n, 0), 0)), 0) FROM sent s LEFT JOIN landed d
+            ON d.capture_id = s.capture_id AND d.page_no = s.page_no WHERE s.capture_id = l.capture_id) AS missing,
+         (SELECT max(landed_at) FROM codes c WHERE c.capture_id = l.capture_id) AS last_landed
+  FROM capture_log l
+),
+per_date AS (
+  SELECT r.run_date AS snapshot_date, count(s.capture_id) AS boards, count(*) FILTER (WHERE u.logged AND u.missing = 0) AS proven_boards,
+         CAST(coalesce(sum(u.missing), 0) AS BIGINT) AS missing_rows, max(u.last_landed) AS last_landed
+  FROM run_dates r LEFT JOIN res s ON s.snapshot_date = r.run_date AND s.feed = 'quotes' LEFT JOIN runs u ON u.capture_id = s.capture_id
+  GROUP BY r.run_date
+)
+SELECT snapshot_date, boards, proven_boards, missing_rows, boards > 0 AND boards = proven_boards AS is_final,
+       CASE WHEN boards > 0 AND boards = proven_boards THEN last_landed END AS final_at
+FROM per_date""")
+CLAUSE_WORDINGS_SQL = _with("""
+, unread AS (
+  SELECT 'coupon' AS clause, segment, code, captured_at, coupon_text AS text FROM tv WHERE coupon_text IS NOT NULL AND len(coupons) = 0
+  UNION ALL
+  SELECT 'redemption', segment, code, captured_at, redeem_text FROM tv WHERE redeem_text IS NOT NULL AND redeem_price IS NULL
+)
+SELECT clause, regexp_replace(regexp_replace(text, '[\\s\\p{Z}]+', '', 'g'), '[0-9.０-９．]+', '#', 'g') AS wording, count(*) AS rows,
+       count(DISTINCT (segment, code)) AS bonds, CAST(max(captured_at) AS DATE) AS last_seen
+FROM unread GROUP BY ALL""")
+COMPACT_CAPTURES_SQL = _with("""
+, kept AS (SELECT DISTINCT capture_id FROM res WHERE feed = 'quotes')
+SELECT l.segment, CAST(date_trunc('month', q.captured_at) AS DATE) AS month, count(DISTINCT q.capture_id) AS runs,
+       count(DISTINCT k.capture_id) AS kept_runs, count(*) AS rows, count(k.capture_id) AS kept_rows
+FROM quote_capture q LEFT JOIN capture_log l ON l.capture_id = q.capture_id LEFT JOIN kept k ON k.capture_id = q.capture_id
+GROUP BY ALL""")
+SCORE_RETURN_TEST_SQL = _with("""
+, codes AS MATERIALIZED (
+  SELECT snapshot_date, code, max(price) AS paid, min(double_low) AS double_low, min(price) AS price, min(premium) AS premium
+  FROM univ WHERE code IS NOT NULL GROUP BY ALL
+),
+gains AS (
+  SELECT a.*, coalesce(b.paid / a.paid - 1, 0) AS gain FROM codes a
+  LEFT JOIN codes b ON b.code = a.code AND b.snapshot_date = a.snapshot_date + 28
+  WHERE a.snapshot_date + 28 IN (SELECT run_date FROM run_dates) AND a.snapshot_date IN (SELECT run_date FROM run_dates)
+),
+long AS (
+  SELECT snapshot_date, code, gain, 'double_low' AS score, double_low AS value FROM gains
+  UNION ALL SELECT snapshot_date, code, gain, 'price', price FROM gains
+  UNION ALL SELECT snapshot_date, code, gain, 'premium', premium FROM gains
+),
+ranked AS (
+  SELECT *, rank() OVER (PARTITION BY snapshot_date, score ORDER BY value)
+            + (count(*) OVER (PARTITION BY snapshot_date, score, value) - 1) / 2.0 AS by_value,
+         rank() OVER (PARTITION BY snapshot_date, score ORDER BY gain)
+            + (count(*) OVER (PARTITION BY snapshot_date, score, gain) - 1) / 2.0 AS by_gain,
+         row_number() OVER (PARTITION BY snapshot_date, score ORDER BY value, code) AS place,
+         count(*) OVER (PARTITION BY snapshot_date, score) AS bonds
+  FROM long WHERE value IS NOT NULL
+)
+SELECT snapshot_date, score, count(*) AS bonds,
+       CASE WHEN min(by_value) < max(by_value) AND min(by_gain) < max(by_gain) THEN corr(by_value, by_gain) END AS rank_correlation,
+       avg(gain) FILTER (WHERE place <= bonds // 5) AS low_fifth_return, avg(gain) AS market_return
+FROM ranked GROUP BY snapshot_date, score""")
+WALK_FORWARD_TUNING_SQL = _with("""
+, settings AS (
+  SELECT * FROM (VALUES (110), (120), (130)) a(max_price), (VALUES (16), (17), (18)) b(min_rating_rank), (VALUES (10), (20)) c(list_length)
+),
+periods AS (SELECT run_date AS day, lead(run_date) OVER (ORDER BY run_date) AS next_date FROM run_dates),
+prices AS MATERIALIZED (SELECT snapshot_date, code, max(price) AS price FROM univ WHERE code IS NOT NULL GROUP BY ALL),
+board AS MATERIALIZED (SELECT * FROM cands),
+listed AS (
+  SELECT DISTINCT s.*, snapshot_date, code FROM settings s JOIN (
+    SELECT a.max_price AS m, a.min_rating_rank AS r, c.snapshot_date, c.code,
+           row_number() OVER (PARTITION BY a.max_price, a.min_rating_rank, c.snapshot_date ORDER BY c.double_low NULLS LAST, c.code) AS place
+    FROM (SELECT DISTINCT max_price, min_rating_rank FROM settings) a
+    JOIN board c ON c.price <= a.max_price AND c.rating_rank >= a.min_rating_rank
+  ) x ON x.m = s.max_price AND x.r = s.min_rating_rank AND x.place <= s.list_length
+),
+returns AS (
+  SELECT l.max_price, l.min_rating_rank, l.list_length, l.snapshot_date, avg(coalesce(n.price / p.price - 1, 0)) AS gain
+  FROM listed l JOIN periods d ON d.day = l.snapshot_date JOIN prices p ON p.snapshot_date = l.snapshot_date AND p.code = l.code
+  LEFT JOIN prices n ON n.snapshot_date = d.next_date AND n.code = l.code GROUP BY ALL
+),
+monthly AS (
+  SELECT CAST(date_trunc('month', d.day) AS DATE) AS month, s.max_price, s.min_rating_rank, s.list_length, product(1 + coalesce(r.gain, 0)) AS growth
+  FROM periods d CROSS JOIN settings s LEFT JOIN returns r ON r.snapshot_date = d.day AND r.max_price = s.max_price
+    AND r.min_rating_rank = s.min_rating_rank AND r.list_length = s.list_length
+  WHERE d.next_date IS NOT NULL GROUP BY ALL
+),
+past AS (
+  SELECT m.*, (SELECT product(e.growth) FROM monthly e WHERE e.month < m.month AND e.max_price = m.max_price
+               AND e.min_rating_rank = m.min_rating_rank AND e.list_length = m.list_length) AS past_growth FROM monthly m
+)
+SELECT month, max_price, min_rating_rank, list_length, past_growth, growth AS month_growth,
+       (SELECT growth FROM monthly u WHERE u.month = p.month AND u.max_price = 130 AND u.min_rating_rank = 16 AND u.list_length = 20) AS default_growth
+FROM past p WHERE past_growth IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY month ORDER BY round(past_growth, 8) DESC, max_price, min_rating_rank DESC, list_length) = 1""")
 
 
 def statements() -> dict[str, str]:

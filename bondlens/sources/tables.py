@@ -30,6 +30,7 @@ SCHEMAS = {
     "dl_median double, dl130_count bigint, dl140_count bigint, redeem_watch bigint, verdict string, "
     "empty_signal string",
     "run_dates": "run_date date, run_at timestamp_ntz",
+    "page_log": "capture_id bigint, page_no int, fetched_at timestamp_ntz, rows_sent int",
 }
 
 
@@ -48,7 +49,7 @@ def read_legacy_history(spark: SparkSession, root: str) -> DataFrame:
 
 @dataclass
 class Captures:
-    """Lazy handles on the five raw tables of one capture folder."""
+    """Lazy handles on the raw tables of one capture folder."""
 
     spark: SparkSession
     root: str
@@ -74,6 +75,10 @@ class Captures:
     def run_dates(self) -> DataFrame:
         return read_table(self.spark, self.root, "run_dates")
 
+    @cached_property
+    def page_log(self) -> DataFrame:
+        return read_table(self.spark, self.root, "page_log")
+
     @cached_property
     def legacy_history(self) -> DataFrame:
         return read_legacy_history(self.spark, self.root)

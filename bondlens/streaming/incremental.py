@@ -34,6 +34,7 @@ from bondlens.plans.daily import DailyScreen
 from bondlens.sources import store
 from bondlens.sources.history_store import add_version, read_history
 from bondlens.sources.tables import SCHEMAS, Captures
+from bondlens.streaming.landing import land, read_table_stream
 
 
 @dataclass
@@ -57,20 +58,12 @@ class LandedCaptures(Captures):
         return self.spark.read.schema(SCHEMAS["capture_log"]).parquet(f"{self.landed}/capture_log")
 
 
-def _land(batch: DataFrame, path: str, batch_id: int) -> None:
-    (
-        batch.withColumn("batch_id", F.lit(batch_id))
-        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id").parquet(path)
-    )
-
-
 def _land_quotes(batch: DataFrame, landed: str, batch_id: int) -> None:
     """Land a batch of quote rows, then their number per run; only the batch's own rows are counted."""
-    _land(batch, f"{landed}/quote_capture", batch_id)
+    land(batch, f"{landed}/quote_capture", batch_id)
     own = batch.sparkSession.read.schema("capture_id bigint, batch_id bigint").parquet(f"{landed}/quote_capture")
     counts = own.where(F.col("batch_id") == batch_id).groupBy("capture_id").agg(F.count(F.lit(1)).alias("rows"))
-    _land(counts, f"{landed}/quote_counts", batch_id)
+    land(counts, f"{landed}/quote_counts", batch_id)
 
 
 def fingerprints(captures: Captures, resolved: DataFrame) -> DataFrame:
@@ -119,18 +112,14 @@ def run_incremental(spark: SparkSession, landing: str, static_root: str, out_roo
     captures = LandedCaptures(spark, static_root, landed=landed)
     ensure_history(spark, captures, out.history)
 
-    def reader(name: str, table: str) -> DataFrame:
-        # A pattern, since a stream takes a plain path for a folder.
-        return spark.readStream.schema(SCHEMAS[name]).parquet(f"{landing}/{table}*")
-
-    log = reader("capture_log", log_table).withColumn("kind", F.lit("log"))
-    quotes = reader("quote_capture", quote_table).withColumn("kind", F.lit("quote"))
+    log = read_table_stream(spark, landing, "capture_log", log_table).withColumn("kind", F.lit("log"))
+    quotes = read_table_stream(spark, landing, "quote_capture", quote_table).withColumn("kind", F.lit("quote"))
     both = log.unionByName(quotes, allowMissingColumns=True)
     log_cols = [f.name for f in log.schema.fields if f.name != "kind"]
     quote_cols = [f.name for f in quotes.schema.fields if f.name != "kind"]
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        _land(batch.where(F.col("kind") == "log").select(*log_cols), f"{landed}/capture_log", batch_id)
+        land(batch.where(F.col("kind") == "log").select(*log_cols), f"{landed}/capture_log", batch_id)
         _land_quotes(batch.where(F.col("kind") == "quote").select(*quote_cols), landed, batch_id)
         refresh(spark, LandedCaptures(spark, static_root, landed=landed), out, p)
 

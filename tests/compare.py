@@ -8,7 +8,7 @@ import math
 import duckdb
 import pandas as pd
 
-TABLES = ("quote_capture", "terms_capture", "capture_log", "legacy_history", "run_dates")
+TABLES = ("quote_capture", "terms_capture", "capture_log", "legacy_history", "run_dates", "page_log")
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:
