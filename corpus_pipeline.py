@@ -5,7 +5,8 @@ passages of benchmarks; the last step encodes what is left for training.
 
 ``run`` applies the steps to the table of documents in a folder. Each step
 takes (spark, docs, folder) and its result is written as Parquet before the
-next one reads it, so a lost executor costs no more than one step.
+next one reads it, so a lost executor costs no more than one step. An empty
+table stays empty, and null texts count as empty ones, which no step removes.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bondlens.llm import byte_bpe, decontamination, line_dedup, near_dedup
+from bondlens.llm.arrays import unused_name
 from bondlens.llm.queries import table, toxicity_model
 from bondlens.llm.toxicity import score_toxicity
 from bondlens.sources.workspace import new_run_dir
@@ -38,11 +40,12 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
     Rows that repeat both id and text are one document. Ids alone don't tell
     rows apart, so the groups are made over ids and hashes of the texts.
     """
-    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("copy"))
-    keyed = docs.withColumn("_key", key)
-    groups = near_dedup.near_duplicate_groups(keyed.select("_key", "text"), doc_id="_key")
-    kept = groups.where("kept").select(F.col("doc_id").alias("_key"))
-    return keyed.dropDuplicates(["_key"]).join(kept, "_key", "left_semi").select(docs.columns)
+    key = unused_name(docs, "key")
+    whole = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("copy"))
+    keyed = docs.withColumn(key, whole)
+    groups = near_dedup.near_duplicate_groups(keyed.select(key, "text"), doc_id=key)
+    kept = groups.where("kept").select(F.col("doc_id").alias(key))
+    return keyed.dropDuplicates([key]).join(kept, key, "left_semi").select(docs.columns)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
