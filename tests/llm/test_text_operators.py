@@ -243,3 +243,14 @@ def test_the_verdict_follows_a_plain_likelihood_ratio(docs, made):
     for r in got:
         value = want[r.doc_id, (r.text or "").encode()]
         assert r.log_ratio == pytest.approx(value, abs=1e-9) and r.kept == (not r.base_failed and value >= -0.1)
+
+
+def test_spliced_chunks_count_like_one_text(made):
+    """Small chunks, so that every text is spliced many times, some at widened overlaps."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as f:
+        model = f.read()
+    plain = sentencepiece.SentencePieceProcessor(model_proto=model)
+    texts = [t for _, t in made if t] + ["x" * 300, " " * 200, "日本語のテキスト" * 40, "🙂" * 90, "a  b " * 80, "\n".join("line" * 3 for _ in range(40))]
+    for chunk, overlap in ((40, 4), (64, 16), (300, 30)):
+        counter = token_counts.Counter(model, huge=chunk, chunk=chunk, overlap=overlap)
+        assert counter.count(texts) == [len(plain.encode(t)) for t in texts]
