@@ -391,6 +391,11 @@ def price_breaks(spark: SparkSession, root: str) -> DataFrame:
     return price_paths.price_breaks(_screen(spark, root).universe)
 
 
+def co_moving_bonds(spark: SparkSession, root: str) -> DataFrame:
+    """The five bonds whose prices move most like each bond's."""
+    return price_paths.co_moving_bonds(_stored_universe(spark, root, "co_moving_bonds"), Captures(spark, root).run_dates)
+
+
 def period_medians(spark: SparkSession, root: str) -> DataFrame:
     """Median price of every span of months, answered from stored summaries of each day."""
     s, path = _screen(spark, root), f"{new_run_dir(spark, 'period_medians')}/summaries"

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from bondlens import jobs
-from bondlens.operators import price_paths, quantiles, screen, skyline, valuation, yields
+from bondlens.operators import price_paths, quantiles, screen, skyline, strategy, valuation, yields
 from bondlens.plans.daily import DailyScreen
 from bondlens.sources import store
 from bondlens.sources.tables import Captures
@@ -121,3 +121,61 @@ def test_yields_where_none_or_a_simple_one_fits():
     price, waits, amounts = np.array([100.0, 100.0, 5.0, 100.0]), np.array([1.0, 2.0, 0.0, 1.0, 1.0]), np.array([110.0, 121.0, 10.0, 100.0, 0.0])
     found = yields.solve_yields(price, waits, amounts, np.array([0, 1, 2, 4]))
     assert found[:2] == pytest.approx([0.1, 0.1]) and np.isnan(found[2:]).all()
+
+
+@pytest.mark.parametrize("block", [price_paths.BLOCK, 7])
+def test_bonds_that_move_alike_are_found(spark, block):
+    chance = np.random.default_rng(5)
+    days = [dt.date(2026, 3, 1) + dt.timedelta(days=k) for k in range(40)]
+    trends, rows = chance.normal(0, 0.02, (4, 40)), []
+    for bond in range(30):
+        prices = 100 * np.exp(np.cumsum(trends[bond % 4] + chance.normal(0, 0.01, 40)))
+        rows += [(day, f"seg{bond % 2}", f"{bond:06d}", float(p)) for k, (day, p) in enumerate(zip(days, prices)) if (k + bond) % 17]
+    rows += [(day, "seg0", "999999", 100.0) for day in days]  # never moves
+    universe = spark.createDataFrame(rows, "snapshot_date date, segment string, code string, price double")
+    held = {(s, c): dict() for _, s, c, _ in rows}
+    for day, s, c, p in rows:
+        held[s, c][day] = p
+    moves = {k: np.array([v[b] / v[a] - 1 if a in v and b in v else 0.0 for a, b in zip(days, days[1:])]) for k, v in held.items()}
+    moves = {k: v / np.linalg.norm(v) for k, v in moves.items() if (v != 0).sum() >= 20}
+    got = {}
+    for r in price_paths.co_moving_bonds(universe, spark.createDataFrame([(d,) for d in days], "run_date date"), block=block).collect():
+        got.setdefault((r.segment, r.code), {})[r["rank"]] = ((r.other_segment, r.other_code), r.similarity)
+    assert len(moves) == 30 and set(got) == set(moves)
+    for bond, mine in moves.items():
+        want = sorted(((float(mine @ v), k) for k, v in moves.items() if k != bond), reverse=True)[:5]
+        assert [got[bond][k + 1][0] for k in range(len(got[bond]))] == [k for s, k in want if s > 0]
+        assert [got[bond][k + 1][1] for k in range(len(got[bond]))] == pytest.approx([s for s, _ in want if s > 0])
+
+
+def test_backtest_worked_out_by_hand(spark):
+    # Made-up prices: one bond doubles and then vanishes, one falls by half; the signal keeps the third period out.
+    day = [dt.date(2026, 8, d) for d in (3, 4, 5, 6)]
+    rows = [(day[0], "000001", 100.0), (day[0], "000001", 90.0), (day[1], "000001", 200.0), (day[0], "000002", 80.0), (day[1], "000002", 40.0),
+            (day[2], "000002", 60.0), (day[3], "000002", 120.0), (day[0], None, 1.0)]
+    universe = spark.createDataFrame(rows, "snapshot_date date, code string, price double")
+    listed = universe.where("code = '000001' or snapshot_date = '2026-08-05'").select("snapshot_date", "code")
+    signals = spark.createDataFrame([(d, d == day[2]) for d in day], "snapshot_date date, stay_out boolean")
+    calendar = spark.createDataFrame([(d,) for d in day], "run_date date")
+    got = strategy.double_low_backtest(universe, listed, signals, calendar).orderBy("snapshot_date").collect()
+    assert [tuple(r) for r in got] == [
+        (day[0], day[1], 1, False, 1.0, 1.0, 0.25, 2.0, 1.25),    # +100 %, market (+100 % - 50 %) / 2
+        (day[1], day[2], 1, False, 0.0, 0.0, 0.25, 2.0, 1.5625),  # no later price, so 0; market (0 + 50 %) / 2
+        (day[2], day[3], 1, True, 1.0, 0.0, 1.0, 2.0, 3.125),
+    ]
+
+
+def test_call_progress_worked_out_by_hand(spark):
+    # Made-up board on 33 weekdays: the trigger is met on the first 16 of them, and the bond isn't quoted on the 20th.
+    days = [d for k in range(50) if (d := dt.date(2026, 6, 1) + dt.timedelta(days=k)).weekday() < 5][:33]
+    met = spark.createDataFrame([(k, "000001", int(k < 16)) for k in range(33) if k != 19] + [(k, "000002", 0) for k in range(33)],
+                                "capture_id long, code string, met int")
+    resolved = spark.createDataFrame([(d, "seg00", "quotes", k, d) for k, d in enumerate(days)],
+                                     "snapshot_date date, segment string, feed string, capture_id long, source_date date")
+    progress = strategy.call_trigger_progress(met, met.select("capture_id").distinct(), resolved)
+    got = {r.snapshot_date: (r.days_met, r.is_callable, r.first_callable) for r in progress.where("code = '000001'").collect()}
+    assert days[19] not in got and len(got) == 32
+    assert got[days[13]] == (14, False, None) and got[days[14]] == (15, True, days[14])
+    assert got[days[30]] == (15, True, days[14]) and got[days[31]] == (14, False, days[14])  # the first days leave the 30-day window
+    alerts = strategy.call_alerts(progress).collect()
+    assert [tuple(r) for r in alerts] == [("seg00", "000001", 1, days[14], days[30], 16)]
