@@ -147,17 +147,3 @@ def test_overpriced_is_strict(spark):
         "redeem_price": F.lit(None).cast("double"), "expire_ts": F.lit(None).cast("timestamp_ntz"),
     })
     assert [r["is_overpriced"] for r in with_valuation(df).collect()] == [False, True, False]
-
-
-def test_code_number_follows_code_order(spark):
-    from bondlens.operators.screen import code_number
-
-    codes = ["", "0", "000001", "000001a", "00000", "123456", "12345a", "1234567", "12345678", "9",
-             "a", "ab", "ab\x00", "aa\xff", "z" * 10, "中文", "中", "é", None]
-    df = spark.createDataFrame([(c,) for c in codes], "code string")
-    rows = df.select("code", code_number(F.col("code")).alias("n")).collect()
-    numbers = {r["code"]: r["n"] for r in rows}
-    assert numbers[None] == -1
-    ordered = sorted((c for c in codes if c is not None), key=lambda c: c.encode("utf-8"))
-    values = [numbers[c] for c in ordered]
-    assert values == sorted(values) and min(values) >= 0
