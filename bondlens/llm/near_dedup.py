@@ -16,6 +16,11 @@ node. Each node is first compared with a hub that it meets. Nodes that are
 within the threshold of one another then form families, and inside a family
 the full shingle sets of all that is still apart are compared, tile by tile.
 No step writes a row for each pair.
+
+Pages made from one template meet one another without being copies. Two sets
+can only be alike if they share one of their rarest shingles, and such pages
+have those to themselves. So nodes that no chain of shared rare shingles joins
+are never compared, and many pages of a template take no longer than others.
 """
 
 from __future__ import annotations
@@ -38,6 +43,7 @@ VALUES, CHUNK = 60, 5
 MOST_DIFFERENT = 2 * (VALUES // CHUNK) - 1
 TILE = 4_096  # nodes under one key whose signatures are compared in one go
 BLOCK = 250  # texts whose whole sets are compared in one go
+COUNTER_BITS = 16  # shingles are counted by as many leading bits of their hashes
 MULTIPLIERS = mix(np.arange(1000, 1000 + VALUES, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -190,6 +196,62 @@ def _families(similarity: int):
     return run
 
 
+def shingle_counts(texts: DataFrame) -> np.ndarray:
+    """How often the texts have shingles whose hashes begin with each value of COUNTER_BITS bits.
+
+    A shingle that very many texts share stands out, whatever else is counted with it.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(1 << COUNTER_BITS, dtype=np.int64)
+        for batch in batches:
+            for _, _, part in text_slices(batch.column(0)):
+                total += np.bincount(_counter(shingles(part)[0]), minlength=len(total))
+        found = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(total[found])], names=["counter", "n"])
+
+    rows = texts.select("text").mapInArrow(count, "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n")).toPandas()
+    often = np.zeros(1 << COUNTER_BITS, dtype=np.int64)
+    often[rows["counter"].to_numpy(dtype=np.int64)] = rows["n"]
+    return often
+
+
+def _counter(runs: np.ndarray) -> np.ndarray:
+    return (runs >> np.uint64(64 - COUNTER_BITS)).astype(np.int64)
+
+
+def _rarest(similarity: int, often: np.ndarray):
+    """From rows (node, text) the shingles of which a text must share one with any text like it, rarest first.
+
+    Of two sets alike, the smaller one must have a common shingle among fewer
+    of its rarest ones than the larger; ``few`` marks those.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for low, _, texts in text_slices(batch.column(1)):
+                runs, bounds = shingles(texts)
+                size = np.diff(bounds)
+                owner = np.repeat(np.arange(len(size)), size)
+                runs = runs[np.lexsort((runs, often[_counter(runs)], owner))]
+                place = np.arange(len(runs)) - bounds[owner]
+                as_larger = place <= (size - -(-similarity * size // 100))[owner]
+                as_smaller = place <= (size - -(-2 * similarity * size // (100 + similarity)))[owner]
+                node = batch.column(0).take(pa.array(owner[as_larger] + low))
+                columns = [pa.array(runs[as_larger].view(np.int64)), node, pa.array(as_smaller[as_larger])]
+                yield pa.RecordBatch.from_arrays(columns, names=["shingle", "node", "few"])
+
+    return run
+
+
+def kin(texts: DataFrame, similarity: int) -> DataFrame:
+    """(node, kin) for each node that shares rare shingles; only nodes of the same kin can be alike."""
+    rare = texts.select("node", "text").mapInArrow(_rarest(similarity, shingle_counts(texts)), "shingle long, node long, few boolean").checkpoint()
+    hubs = rare.groupBy("shingle").agg(F.min(F.when(F.col("few"), F.col("node"))).alias("a"), F.min("node").alias("p"), F.max("node").alias("q"))
+    shared = rare.join(hubs.where("a is not null and p != q").select("shingle", "a"), "shingle")
+    return connected_components(shared.select("a", F.col("node").alias("b"))).withColumnRenamed("component", "kin")
+
+
 def _alike(similarity: int):
     """Of (a, b, text of a, text of b) the pairs whose sets share ``similarity`` percent."""
 
@@ -260,7 +322,8 @@ def near_duplicate_groups(docs: DataFrame, similarity: int = 80, text: str = "te
     parts = nodes.join(involved, "node").join(connected_components(found), "node", "left").select(
         "node", F.coalesce("component", "node").alias("part"), "n_shingles", "signature"
     ).checkpoint()
-    placed = met.select("key", "node").join(parts.select("node", "part"), "node")
+    placed = met.select("key", "node").join(parts.select("node", "part"), "node").join(kin(texts, similarity), "node")
+    placed = placed.withColumn("key", F.xxhash64("key", "kin"))
     apart = placed.groupBy("key").agg(F.min("part").alias("p"), F.max("part").alias("q"), F.count("*").alias("n"))
     apart = apart.where("p != q").select("key", "n")
     tiles = _tiled(placed.join(apart, "key"), "key", TILE).join(parts, "node")

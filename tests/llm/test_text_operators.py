@@ -4,6 +4,7 @@ import base64
 import gc
 import math
 import os
+import random
 import re
 import time
 import weakref
@@ -51,29 +52,53 @@ def test_a_sentence_quoted_everywhere_does_not_meet_in_one_task(spark):
     assert "REPARTITION_BY_COL" not in got._jdf.queryExecution().toString()  # no Python code gets all rows of a key
 
 
-@pytest.mark.parametrize("similarity", [80, 85])
-def test_near_copies_fall_into_one_group(docs, made, no_docs, similarity):
+def near_copies(rows, similarity):
+    """Every pair of shingle sets compared: (id, size of the set, smallest id reachable, is it the own one)."""
+
     def shingles(text):
         w = re.findall(rb"[^\x20\t-\r]+", (text or "").encode().lower())
         return {tuple(w[k : k + 5]) for k in range(max(1, len(w) - 4))} if w else set()
 
-    sets = [shingles(t) for _, t in made]
-    group = list(range(len(made)))
+    sets = [shingles(t) for _, t in rows]
+    group = list(range(len(rows)))
     for i, a in enumerate(sets):
         for j, b in enumerate(sets[:i]):
             if a and b and 100 * len(a & b) >= similarity * len(a | b):
                 group = [group[j] if g == group[i] else g for g in group]
-    want = []
-    for (i, _), s, g in zip(made, sets, group):
-        least = min((d for (d, _), h in zip(made, group) if h == g and d is not None), default=None)
-        want.append((i, len(s), least, i == least))
+    out = []
+    for (i, _), s, g in zip(rows, sets, group):
+        least = min((d for (d, _), h in zip(rows, group) if h == g and d is not None), default=None)
+        out.append((i, len(s), least, i == least))
+    return out
+
+
+@pytest.mark.parametrize("similarity", [80, 85])
+def test_near_copies_fall_into_one_group(docs, made, no_docs, similarity):
     got = near_dedup.near_duplicate_groups(docs, similarity)
     assert got.columns == ["doc_id", "n_shingles", "component_id", "kept"]
-    assert sorted_rows(map(tuple, got.collect())) == sorted_rows(want)
+    assert sorted_rows(map(tuple, got.collect())) == sorted_rows(near_copies(made, similarity))
     if similarity == 80:
         assert near_dedup.near_duplicate_groups(no_docs).count() == 0
 
 
+def test_pages_of_one_template_are_compared_only_with_their_copies(spark):
+    chance = random.Random(3)
+    word = lambda: str(chance.randrange(10**6))
+    template = [word() for _ in range(200)]
+    pages = [[*template[:80], *(word() for _ in range(30)), *template[110:]] for _ in range(250)]
+    table = lambda texts: spark.createDataFrame([(k, " ".join(t)) for k, t in texts], "node long, text string")
+    assert near_dedup.kin(table(enumerate(pages)), 85).count() == 0
+
+    for page in pages[:150]:  # copies with 0 to 14 words of the end replaced, some too many to be alike
+        changed = chance.randrange(15)
+        pages.append([*page[: 200 - 3 * changed], *(w if k % 3 else word() for k, w in enumerate(page[200 - 3 * changed :]))])
+    rows = [(k, " ".join(p)) for k, p in enumerate(pages)]
+    want = near_copies(rows, 85)
+    assert 250 < sum(kept for *_, kept in want) < 400
+    got = near_dedup.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"), 85)
+    assert sorted(map(tuple, got.collect())) == want
+
+
 def test_repeated_passages_of_lines_stay_where_they_come_first(docs, made, no_docs):
     seen, want = set(), set()
     for i, t in sorted(set(made), key=lambda r: (r[0] is not None, r[0] or 0)):
