@@ -13,6 +13,10 @@ hashed, and equal hashes are brought together in the order of their places. So
 a sentence that millions of documents quote in different surroundings is spread
 over all tasks. Two 64-bit hashes to different bases stand for a string.
 
+A sample of the texts shows which cores are common. Their rows are dealt to
+several tasks, and what is first in its share is then compared with the firsts
+of the others. The sample decides only how rows are dealt, never what repeats.
+
 Bytes are not compared before they are removed. Equal segments are told by the
 64-bit hashes of their cores and of all their bytes, so among m different
 segments of one core a wrong removal has a chance of about m * m / 2**65.
@@ -39,6 +43,9 @@ HALF = WINDOW // 2
 PLACE = np.uint64((1 << 31) - 1)
 RUN = StructType([StructField("core", LongType()), StructField("digest", LongType()), *(StructField(c, IntegerType()) for c in ("start", "n"))])
 PART = 1 << 17  # strings handed on at once
+SAMPLED = 10_000  # texts that show which cores are common
+OFTEN = 10  # times that a common core occurs in them, at least
+SHARE = 20_000  # rows of a common core that are sorted together, about
 
 
 def anchors(grams: np.ndarray) -> np.ndarray:
@@ -83,12 +90,13 @@ def anchor_runs(texts: Texts) -> list[pa.Array]:
 
 
 def _strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(one, two, place, start) for each string of the runs, from rows (place, runs, text); one and two are its hashes."""
+    """A row for each string of the runs, from rows (place, runs, text); one and two are its hashes."""
     for batch in batches:
         for low, high, texts in text_slices(batch.column(2)):
             runs = batch.column(1).slice(low, high - low)
             owner = np.repeat(np.arange(high - low), runs.value_lengths().to_numpy())
-            first, n = (runs.flatten().field(c).to_numpy().astype(np.int64) for c in ("start", "n"))
+            first, n, shares = (runs.flatten().field(c).to_numpy().astype(np.int64) for c in ("start", "n", "shares"))
+            shares = np.repeat(shares, n).astype(np.int32)
             start = np.repeat(first - np.cumsum(n) + n, n) + np.arange(n.sum())
             owner = np.repeat(owner, n)
             prefixes = [(prefix_hashes(texts.data, base), base) for base in (BASE, SECOND_BASE)]
@@ -97,7 +105,8 @@ def _strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 at = begin + texts.offsets[of]
                 hashes = [pa.array(span_hashes(prefix, at, at + LENGTH, base).view(np.int64)) for prefix, base in prefixes]
                 place = batch.column(0).take(pa.array(of + low))
-                yield pa.RecordBatch.from_arrays([*hashes, place, pa.array(begin.astype(np.int32))], names=["one", "two", "place", "start"])
+                columns = [*hashes, place, pa.array(begin.astype(np.int32)), pa.array(shares[k : k + PART])]
+                yield pa.RecordBatch.from_arrays(columns, names=["one", "two", "place", "start", "shares"])
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -122,6 +131,14 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([*columns, *new], names=[*batch.schema.names[:k], "n_bytes", "n_removed", "n_spans", "kept"])
 
 
+def common_cores(source: DataFrame) -> DataFrame:
+    """(core, shares) for each core with so many rows that they are dealt to several tasks; a few ten thousand at most."""
+    fraction = min(1.0, SAMPLED / max(1, source.count()))
+    found = with_text_columns(source.sample(fraction, seed=1), "text", [StructField("runs", ArrayType(RUN))], anchor_runs, keep_text=False)
+    counts = found.select(F.explode("runs.core").alias("core")).groupBy("core").agg(F.count("*").alias("n")).where(F.col("n") >= OFTEN)
+    return counts.select("core", F.ceil(F.col("n") / (fraction * SHARE)).cast("int").alias("shares")).where("shares > 1").checkpoint()
+
+
 def remove_repeats(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
     """Per document: its id, ``n_bytes``, ``n_removed``, ``n_spans`` (runs removed) and ``kept``, the bytes left.
 
@@ -133,22 +150,29 @@ def remove_repeats(docs: DataFrame, text: str = "text", doc_id: str = "doc_id")
     place = F.struct(F.col(doc_id).alias("doc_id"), F.xxhash64(text).alias("copy"))
     source = docs.select(place.alias("place"), F.col(text).alias("text"))
     found = with_text_columns(source, "text", [StructField("runs", ArrayType(RUN))], anchor_runs, keep_text=False)
-    runs = found.select("place.*", F.inline("runs"))
+    runs = found.select("place.*", F.inline("runs")).join(F.broadcast(common_cores(source)), "core", "left")
+    runs = runs.withColumn("shares", F.coalesce("shares", F.lit(1)))
+    share = F.when(F.col("shares") > 1, F.pmod(F.xxhash64("doc_id", "copy", "start"), "shares")).otherwise(0)
 
     def repeats(*same: str) -> Column:
         """Is there an earlier row with these values? Rows at the same place don't count."""
         return F.rank().over(Window.partitionBy(*same).orderBy("doc_id", "copy", "start")) > 1
 
     # Of segments with equal hashes all but the first repeat. Of those that differ, single strings may still be equal.
-    core = Window.partitionBy("core")
-    sorted_out = runs.withColumns({"repeats": repeats("core", "digest"), "mixed": F.min("digest").over(core) != F.max("digest").over(core)})
+    core = Window.partitionBy("core", "share")
+    mixed = (F.col("shares") > 1) | (F.min("digest").over(core) != F.max("digest").over(core))
+    sorted_out = runs.withColumn("share", share).withColumns({"repeats": repeats("core", "share", "digest"), "mixed": mixed})
     at = F.struct("doc_id", "copy").alias("place"), F.struct("start", "n").alias("run")
-    segments = stored(sorted_out.where("repeats or mixed").select(*at, "repeats"), "segments")
-    wanted = segments.where("not repeats").groupBy("place").agg(F.collect_set("run").alias("runs"))
-    fields = [StructField("one", LongType()), StructField("two", LongType()), source.schema["place"], StructField("start", IntegerType())]
+    segments = stored(sorted_out.where("repeats or mixed").select(*at, "shares", "repeats"), "segments")
+    wanted = segments.where("not repeats").groupBy("place").agg(F.collect_set(F.struct("run.*", "shares")).alias("runs"))
+    fields = [StructField("one", LongType()), StructField("two", LongType()), source.schema["place"], *(StructField(c, IntegerType()) for c in ("start", "shares"))]
     strings = source.join(wanted, "place").select("place", "runs", "text").mapInArrow(_strings, StructType(fields))
-    strings = strings.select("one", "two", "place.*", "start", F.lit(1).alias("n"))
-    single = stored(strings.withColumn("repeats", repeats("one", "two")).where("repeats").select(*at), "strings")
+    strings = strings.select("one", "two", "place.*", "start", "shares", F.lit(1).alias("n")).withColumn("share", share)
+    strings = strings.withColumn("repeats", repeats("one", "two", "share")).where("repeats or shares > 1")
+    hashes = {c: F.when(~F.col("repeats"), F.col(c)) for c in ("one", "two")}  # needed only by the first ones of the shares
+    strings = stored(strings.withColumns(hashes).drop("share", "shares"), "strings")
+    firsts = strings.where("not repeats").withColumn("repeats", repeats("one", "two"))
+    single = strings.union(firsts).where("repeats").select(*at)
     marks = segments.where("repeats").select("place", "run").union(single).groupBy("place").agg(F.collect_set("run").alias("marks"))
 
     rows = source.join(marks, "place", "left").select("place.doc_id", "text", F.coalesce("marks", F.array().cast("array<struct<start:int,n:int>>")).alias("marks"))

@@ -26,7 +26,10 @@ def sorted_rows(rows):
     return sorted(rows, key=repr)
 
 
-def test_substrings_that_start_earlier_are_removed(docs, made, no_docs):
+@pytest.mark.parametrize("share", [substring_dedup.SHARE, 2])
+def test_substrings_that_start_earlier_are_removed(docs, made, no_docs, monkeypatch, share):
+    monkeypatch.setattr(substring_dedup, "SHARE", share)  # 2: every core that occurs three times is dealt to several tasks
+    monkeypatch.setattr(substring_dedup, "OFTEN", 2)
     seen, want = set(), set()
     for i, t in sorted(set(made), key=lambda r: (r[0] is not None, r[0] or 0)):
         data = (t or "").encode()
