@@ -25,7 +25,8 @@ def solve_yields(price: np.ndarray, waits: np.ndarray, amounts: np.ndarray, firs
     bond = np.repeat(np.arange(len(first)), np.diff([*first, len(waits)]))
     total = lambda values: np.bincount(bond, values, minlength=len(first))
     at_once, later = total(np.where(waits > 0, 0, amounts)), total(np.where(waits > 0, amounts, 0))
-    soonest = np.minimum.reduceat(np.where((waits > 0) & (amounts > 0), waits, np.inf), first)
+    dated = np.where((waits > 0) & (amounts > 0), waits, np.inf)
+    soonest = np.minimum.reduceat(np.append(dated, np.inf), first)  # the last bonds may have no payments
     with np.errstate(invalid="ignore", divide="ignore", over="ignore"):
         reach = np.log(later / (price - at_once)) / soonest
         low, high = np.minimum(reach, 0), np.maximum(reach, 0)

@@ -179,3 +179,8 @@ def test_call_progress_worked_out_by_hand(spark):
     assert got[days[30]] == (15, True, days[14]) and got[days[31]] == (14, False, days[14])  # the first days leave the 30-day window
     alerts = strategy.call_alerts(progress).collect()
     assert [tuple(r) for r in alerts] == [("seg00", "000001", 1, days[14], days[30], 16)]
+
+
+def test_last_bonds_without_payments_have_no_yield():
+    found = yields.solve_yields(np.array([100.0, 100.0, 100.0]), np.array([1.0]), np.array([110.0]), np.array([0, 1, 1]))
+    assert found[0] == pytest.approx(0.1) and np.isnan(found[1:]).all()
