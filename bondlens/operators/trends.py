@@ -61,6 +61,11 @@ def archived_trends(history: DataFrame, metrics: tuple[str, ...] = TREND_METRICS
     points of a day's series are the first n points of the whole series, so
     they are attached by an equi-join on position; the rows produced are
     exactly the output rows.
+
+    The whole series has one point per metric and calendar day, so it is sent
+    to every task. The series of all days together grow with the square of the
+    days; they are made where they are needed, by as many tasks as the session
+    has for shuffles, and never gathered.
     """
     v = trend_values(history, metrics)
     ordered = Window.partitionBy("metric").orderBy("snapshot_date")
@@ -80,10 +85,11 @@ def archived_trends(history: DataFrame, metrics: tuple[str, ...] = TREND_METRICS
         F.min("value").over(upto).alias("lo"),
         F.max("value").over(upto).alias("hi"),
     ).where(F.col("n") >= 2)
-    expanded = scales.select(
+    tasks = int(history.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    expanded = scales.repartition(tasks, "archive_date").select(
         "archive_date", "metric", "n", "lo", "hi", F.explode(F.sequence(F.lit(0), F.col("n") - 1)).alias("i")
     )
-    joined = expanded.join(points, ["metric", "i"])
+    joined = expanded.join(F.broadcast(points), ["metric", "i"])
     return joined.select(
         "archive_date", "metric", "snapshot_date", "i", "n",
         _scaled(F.col("value"), F.col("lo"), F.col("hi")).alias("scaled"),

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from bondlens import jobs
-from bondlens.operators import price_paths, quantiles, screen, skyline, strategy, valuation, yields
+from bondlens.operators import price_paths, quantiles, screen, skyline, strategy, trends, valuation, yields
 from bondlens.plans.daily import DailyScreen
 from bondlens.sources import store
 from bondlens.sources.tables import Captures
@@ -184,3 +184,12 @@ def test_call_progress_worked_out_by_hand(spark):
 def test_last_bonds_without_payments_have_no_yield():
     found = yields.solve_yields(np.array([100.0, 100.0, 100.0]), np.array([1.0]), np.array([110.0]), np.array([0, 1, 1]))
     assert found[0] == pytest.approx(0.1) and np.isnan(found[1:]).all()
+
+
+def test_archived_series_are_made_by_several_tasks(spark):
+    days = spark.range(40).selectExpr(
+        "date_add(date'2024-01-01', int(id)) snapshot_date", "double(id % 7) price_median", "double(id) dl_median", "id dl130_count"
+    )
+    got = trends.archived_trends(days)
+    assert got.count() == 3 * (40 * 41 // 2 - 1)
+    assert got.select(F.spark_partition_id()).distinct().count() > 1
