@@ -11,11 +11,10 @@ from bondlens.llm import (
     byte_bpe, decontamination, exact_dedup, lexical_search, licenses, line_dedup, near_dedup, quality_model, quality_rules,
     substring_dedup, token_counts, toxicity, vector_clusters,
 )
-from bondlens.llm.sampling import held_out, labelled_sample
+from bondlens.llm.sampling import held_out, labelled_sample, labelled_texts
 from bondlens.sources.workspace import new_run_dir
 
 LABELLED_PER_CLASS = 8_000
-TOXIC_PER_CLASS = 2_000
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -32,7 +31,7 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def toxicity_model(spark: SparkSession, folder: str) -> toxicity.ToxicityModel | None:
     docs = table(spark, folder, "documents").select("doc_id", "text")
-    return toxicity.fit_toxicity(labelled_sample(docs, table(spark, folder, "labels"), "toxic", TOXIC_PER_CLASS))
+    return toxicity.fit_toxicity(labelled_texts(docs, table(spark, folder, "labels"), "toxic"))
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:

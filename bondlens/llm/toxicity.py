@@ -4,7 +4,8 @@ Words are found by their hash, never by a dictionary of strings. A word that
 was rare in training shares the embedding of words that begin alike, so a
 known stem with an unseen ending still counts. Filters over one, two and three
 words slide along the whole text, and the strongest response of each filter
-anywhere in it decides. The network is trained with numpy on a bounded sample.
+anywhere in it decides. The network is trained on all labelled texts: each task
+trains on its own, and what they learned is averaged after every round.
 
 Thresholds are calibrated by language. The language is guessed from the text's
 own function words; a score of 0.5 is the threshold of that language.
@@ -12,7 +13,6 @@ own function words; a score of 0.5 is the threshold of that language.
 
 from __future__ import annotations
 
-import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -23,12 +23,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, DoubleType, IntegerType, StructField
 
 from bondlens.llm.arrays import LOWER, Texts, byte_class, mix, prefix_hashes, span_hashes, with_text_columns
+from bondlens.sources.workspace import stored
 
 WORD = byte_class("abcdefghijklmnopqrstuvwxyz0123456789") | (np.arange(256) >= 128)
 WIDTHS = (1, 2, 3)
 PAD = max(WIDTHS) - 1
 STEM_BYTES = 4
 STEM_SALT = np.uint64(0x5354454D)
+VOCABULARY_BITS = 18
+SHARD_TEXTS = 8_000  # texts that one task trains on
 
 # Frequent function words that tell the languages apart.
 FUNCTION_WORDS = {
@@ -82,7 +85,7 @@ class Vocabulary:
     rows: np.ndarray
 
     @classmethod
-    def of(cls, keys: np.ndarray, bits: int = 18) -> tuple[Vocabulary, np.ndarray]:
+    def of(cls, keys: np.ndarray, bits: int = VOCABULARY_BITS) -> tuple[Vocabulary, np.ndarray]:
         """Keys come by importance; one whose slot is taken is left out. Also returns which keys got a row."""
         slots = (keys & np.uint64((1 << bits) - 1)).astype(np.int64)
         _, first = np.unique(slots, return_index=True)
@@ -144,137 +147,205 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(logit, -30, 30)))
 
 
-def _log_odds(keys: list[np.ndarray], y: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
-    """Keys found in at least so many texts and how much more likely they are in toxic ones, clearest first."""
-    each = [np.unique(k) for k in keys]
-    found, at = np.unique(np.concatenate(each), return_inverse=True)
-    toxic = np.repeat(y, [len(k) for k in each])
-    total, bad = np.bincount(at, minlength=len(found)), np.bincount(at, toxic, minlength=len(found))
-    odds = np.log((bad + 0.5) / (y.sum() + 1)) - np.log((total - bad + 0.5) / ((1 - y).sum() + 1))
-    known = np.flatnonzero((total >= least) & (np.abs(odds) >= 0.7))  # the rest tells nothing
-    known = known[np.argsort(-np.abs(odds[known]), kind="stable")]
-    return found[known], odds[known]
-
+@dataclass
+class Network:
+    """What is trained: word embeddings and filters, each followed by its sums of squared gradients."""
 
-def train(
-    words: list[np.ndarray], stems: list[np.ndarray], y: np.ndarray, least: int = 5, dims: int = 8,
-    filters: int = 8, epochs: int = 4, batch: int = 64, rate: float = 0.05, seed: int = 7,
-) -> ToxicityModel:
-    """Train on texts given as arrays of word and stem hashes, with labels 0 or 1.
+    embed: np.ndarray
+    weight: np.ndarray  # for each width and word of a filter, a matrix from embedding to filters
+    rest: np.ndarray  # for each filter its bias and its say in the score; last the base of the score
+    squares: tuple[np.ndarray, np.ndarray, np.ndarray]
 
-    The first coordinate of an embedding begins as the word's log-odds in the
-    sample; the rest begins at random. Every fifth text is set aside to
-    calibrate the thresholds.
-    """
-    rng = np.random.default_rng(seed)
-    aside = np.arange(len(y)) % 5 == 4
-    mine = np.flatnonzero(~aside)
-    parts = [_log_odds([k[i] for i in mine], y[mine], least) for k in (words, stems)]
-    keys, odds = (np.concatenate([p[i] for p in parts]) for i in (0, 1))
-    order = np.argsort(-np.abs(odds), kind="stable")
-    vocabulary, placed = Vocabulary.of(keys[order])
-    embed = rng.normal(0, 0.1, (len(placed) + 1, dims))
-    embed[1:, 0] = odds[order][placed] / 2
-    embed[0] = 0
-    rows = [vocabulary.tokens(w, s) for w, s in zip(words, stems)]
-
-    n_taps, total = sum(WIDTHS), filters * len(WIDTHS)
-    weight = rng.normal(0, 0.1, (n_taps, dims, filters))
-    weight[:, 0] += 0.5
-    bias, out, base = np.full(total, -0.5), np.full(total, 1 / total), -1.0
-    state = [np.full_like(p, 1e-3) for p in (embed, weight, bias, out)]
-    base_state = 1e-3
-
-    for _ in range(epochs):
-        for picked in np.array_split(rng.permutation(mine), max(1, len(mine) // batch)):
-            tokens, at = padded(
-                np.concatenate([rows[i] for i in picked]), np.cumsum([0, *(len(rows[i]) for i in picked)])
-            )
+    @classmethod
+    def begin(cls, odds: np.ndarray, dims: int, filters: int, seed: int) -> Network:
+        """The first coordinate of an embedding begins as the word's log-odds, the rest at random."""
+        rng, total = np.random.default_rng(seed), filters * len(WIDTHS)
+        embed, weight = rng.normal(0, 0.1, (len(odds) + 1, dims)), rng.normal(0, 0.1, (sum(WIDTHS), dims, filters))
+        embed[1:, 0], embed[0] = odds / 2, 0
+        weight[:, 0] += 0.5
+        rest = np.concatenate([np.full(total, -0.5), np.full(total, 1 / total), [-1.0]])
+        return cls(embed, weight, rest, tuple(np.full_like(p, 1e-3) for p in (embed, weight, rest)))
+
+    def rows(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The given words' embeddings and all filters as numbered rows of equal length."""
+        dense = np.concatenate([p.ravel() for p in (self.weight, self.rest, *self.squares[1:])])
+        width = 2 * self.embed.shape[1]
+        dense = np.pad(dense, (0, -len(dense) % width)).reshape(-1, width)
+        own = np.hstack([self.embed[words], self.squares[0][words]])
+        return np.concatenate([words, len(self.embed) + np.arange(len(dense))]), np.concatenate([own, dense])
+
+    def replace(self, numbers: np.ndarray, values: np.ndarray) -> None:
+        """Take over rows made by ``rows``."""
+        word, dims = numbers < len(self.embed), self.embed.shape[1]
+        self.embed[numbers[word]], self.squares[0][numbers[word]] = values[word, :dims], values[word, dims:]
+        dense, at = values[~word][np.argsort(numbers[~word])].ravel(), 0
+        for p in (self.weight, self.rest, *self.squares[1:]):
+            p[...] = dense[at : at + p.size].reshape(p.shape)
+            at += p.size
+
+    def learn(self, texts: list[np.ndarray], y: np.ndarray, seed: int, batch: int = 64, rate: float = 0.05) -> None:
+        """Go once through texts, given as rows of the vocabulary, in random order."""
+        filters = self.weight.shape[2]
+        total = filters * len(WIDTHS)
+        for picked in np.array_split(np.random.default_rng(seed).permutation(len(y)), max(1, len(y) // batch)):
+            tokens, at = padded(np.concatenate([texts[i] for i in picked]), np.cumsum([0, *(len(texts[i]) for i in picked)]))
+            used, tokens = np.unique(tokens, return_inverse=True)
+            embed, bias, out, base = self.embed[used], self.rest[:total], self.rest[total:-1], self.rest[-1]
             x = embed[tokens]
             best, where, tap = np.empty((len(picked), total)), np.empty((len(picked), total), dtype=np.int64), 0
             for j, width in enumerate(WIDTHS):
-                response = x @ weight[tap]
+                response = x @ self.weight[tap]
                 for k in range(1, width):
-                    response[: len(tokens) - k] += x[k:] @ weight[tap + k]
+                    response[: len(tokens) - k] += x[k:] @ self.weight[tap + k]
                 tap += width
                 for i, (a, b) in enumerate(zip(at, at[1:] - PAD)):
-                    b = max(b, a + 1)
-                    spot = response[a:b].argmax(0)
+                    spot = response[a : max(b, a + 1)].argmax(0)
                     columns = slice(j * filters, (j + 1) * filters)
                     where[i, columns] = a + spot
                     best[i, columns] = response[a + spot, np.arange(filters)]
             active = np.maximum(best + bias, 0)
             error = 1 / (1 + np.exp(-np.clip(active @ out + base, -30, 30))) - y[picked]
             back = error[:, None] * out * (active > 0)
-            grads = [np.zeros_like(embed), np.zeros_like(weight), back.sum(0), error @ active]
-            tap = 0
+            of_embed, of_weight, tap = np.zeros_like(embed), np.zeros_like(self.weight), 0
             for j, width in enumerate(WIDTHS):
                 for f in range(filters):
                     c = j * filters + f
                     for k in range(width):
                         at_k = np.minimum(where[:, c] + k, len(tokens) - 1)
-                        grads[1][tap + k, :, f] += back[:, c] @ x[at_k]
-                        np.add.at(grads[0], tokens[at_k], back[:, c, None] * weight[tap + k, :, f])
+                        of_weight[tap + k, :, f] += back[:, c] @ x[at_k]
+                        np.add.at(of_embed, tokens[at_k], back[:, c, None] * self.weight[tap + k, :, f])
                 tap += width
-            grads[0][0] = 0
-            for p, g, s in zip((embed, weight, bias, out), grads, state):
+            of_embed[used == 0] = 0
+            self.squares[0][used] += of_embed**2
+            self.embed[used] -= rate * of_embed / np.sqrt(self.squares[0][used])
+            of_rest = np.concatenate([back.sum(0), error @ active, [error.sum()]])
+            for p, g, s in ((self.weight, of_weight, self.squares[1]), (self.rest, of_rest, self.squares[2])):
                 s += g * g
                 p -= rate * g / np.sqrt(s)
-            base_state += error.sum() ** 2
-            base -= rate * error.sum() / np.sqrt(base_state)
 
-    taps = [np.ascontiguousarray(embed @ w, dtype=np.float32) for w in weight]
-    model = ToxicityModel(vocabulary, taps, bias, out, float(base), np.zeros(len(LANGUAGES)))
-    model.shift = _thresholds(model, [rows[i] for i in np.flatnonzero(aside)], [words[i] for i in np.flatnonzero(aside)], y[aside])
-    return model
+    def model(self, vocabulary: Vocabulary) -> ToxicityModel:
+        taps, total = [np.ascontiguousarray(self.embed @ w, dtype=np.float32) for w in self.weight], len(self.rest) // 2
+        return ToxicityModel(vocabulary, taps, self.rest[:total], self.rest[total:-1], float(self.rest[-1]), np.zeros(len(LANGUAGES)))
+
+
+def _arrays(batch: pa.RecordBatch, column: str, dtype: type) -> list[np.ndarray]:
+    return [np.frombuffer(k, dtype=dtype) for k in batch.column(column).to_pylist()]
+
+
+def _telling_words(hashed: DataFrame, sizes: dict[int, int], least: int) -> tuple[np.ndarray, np.ndarray]:
+    """Words and stems of at least so many texts with how much likelier they are in toxic ones, clearest first.
+
+    Counted over all texts. Of those that share a slot of the vocabulary only
+    the clearest is fetched, so their number is bounded.
+    """
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            if len(b):
+                each = [np.unique(np.concatenate(k)) for k in zip(_arrays(b, "words", np.uint64), _arrays(b, "stems", np.uint64))]
+                found, at = np.unique(np.concatenate(each), return_inverse=True)
+                toxic = np.repeat(b.column("label").to_numpy(), [len(k) for k in each])
+                counts = [found.view(np.int64), np.bincount(at, minlength=len(found)), np.bincount(at, toxic, len(found)).astype(np.int64)]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in counts], names=["word", "texts", "toxic"])
+
+    words = hashed.mapInArrow(count, "word long, texts long, toxic long").groupBy("word").agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"))
+    odds = F.log((F.col("toxic") + 0.5) / (sizes[1] + 1)) - F.log((F.col("texts") - F.col("toxic") + 0.5) / (sizes[0] + 1))
+    known = words.where(F.col("texts") >= least).select("word", odds.alias("odds")).where("abs(odds) >= 0.7")  # the rest tells nothing
+    slot = F.col("word").bitwiseAND((1 << VOCABULARY_BITS) - 1)
+    best = known.groupBy(slot.alias("slot")).agg(F.max_by(F.struct("word", "odds"), F.struct(F.abs("odds"), "word")).alias("best"))
+    found = best.select("best.*").toArrow()
+    keys, odds = found["word"].to_numpy().view(np.uint64), found["odds"].to_numpy()
+    order = np.lexsort([keys, -np.abs(odds)])
+    return keys[order], odds[order]
+
+
+def _train_round(texts: DataFrame, network: Network, shards: int, seed: int) -> None:
+    """Each shard of the texts trains a copy of the network; what they learned is averaged.
+
+    A word's embedding is averaged over the shards that have the word.
+    """
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = [b for b in batches if len(b)]
+        if rows:
+            mine = [t for b in rows for t in _arrays(b, "tokens", np.int32)]
+            network.learn(mine, np.concatenate([b.column("label").to_numpy() for b in rows]), seed)
+            numbers, values = network.rows(np.unique(np.concatenate(mine)).astype(np.int64))
+            yield pa.RecordBatch.from_arrays([pa.array(numbers), *map(pa.array, values.T.copy())], names=names)
 
+    names = ["number", *(f"v{k}" for k in range(2 * network.embed.shape[1]))]
+    dealt = texts.repartition(shards, "copy").sortWithinPartitions("copy", "label")
+    learned = dealt.mapInArrow(learn, ", ".join([f"{names[0]} long", *(f"{n} double" for n in names[1:])]))
+    mean = learned.groupBy("number").agg(*[F.round(F.avg(n), 9).alias(n) for n in names[1:]]).toArrow()
+    network.replace(mean["number"].to_numpy(), np.column_stack([mean[n].to_numpy() for n in names[1:]]))
 
-def _thresholds(model: ToxicityModel, rows: list[np.ndarray], words: list[np.ndarray], y: np.ndarray) -> np.ndarray:
-    """For each language the middle of the log-odds at which fewest texts set aside are misjudged.
 
-    A language with few toxic or few other texts takes the threshold of all languages.
+def _thresholds(texts: DataFrame, model: ToxicityModel) -> np.ndarray:
+    """For each language the middle of the log-odds at which fewest of the texts set aside are misjudged.
+
+    Log-odds are counted in steps of 0.001. A language with few toxic or few
+    other texts takes the threshold of all languages.
     """
-    bounds = np.cumsum([0, *map(len, rows)])
-    if not len(rows):
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            if len(b):
+                rows = _arrays(b, "tokens", np.int32)
+                logit = model.logits(np.concatenate(rows), np.cumsum([0, *map(len, rows)]))
+                step = np.round(np.clip(logit, -30, 30) * 1000).astype(np.int64)
+                yield pa.RecordBatch.from_arrays([b.column("language"), b.column("label"), pa.array(step)], names=["language", "label", "step"])
+
+    counts = texts.mapInArrow(judge, "language int, label int, step long").groupBy("language", "step").agg(
+        F.count_if(F.col("label") == 1).alias("toxic"), F.count_if(F.col("label") == 0).alias("other")
+    ).toArrow()
+    spoken, step, toxic, other = (counts[c].to_numpy() for c in ("language", "step", "toxic", "other"))
+    if not len(step):
         return np.zeros(len(LANGUAGES))
-    logit, spoken = model.logits(np.concatenate(rows), bounds), languages(np.concatenate(words), bounds)
 
-    def best(z: np.ndarray, t: np.ndarray) -> float:
-        order = np.argsort(z, kind="stable")
-        z, t = z[order], t[order]
-        wrong = np.concatenate([[0], np.cumsum(t)]) + (1 - t).sum() - np.concatenate([[0], np.cumsum(1 - t)])
+    def best(chosen: np.ndarray) -> float:
+        z, at = np.unique(step[chosen] / 1000, return_inverse=True)
+        bad, good = np.bincount(at, toxic[chosen]), np.bincount(at, other[chosen])
+        wrong = np.concatenate([[0], np.cumsum(bad)]) + good.sum() - np.concatenate([[0], np.cumsum(good)])
         cuts = np.concatenate([[z[0] - 1], (z[1:] + z[:-1]) / 2, [z[-1] + 1]])
-        good = np.flatnonzero(wrong == wrong.min())
-        return float((cuts[good[0]] + cuts[good[-1]]) / 2)
+        fewest = np.flatnonzero(wrong == wrong.min())
+        return float((cuts[fewest[0]] + cuts[fewest[-1]]) / 2)
 
-    overall = best(logit, y)
-    each = [(logit[spoken == k], y[spoken == k]) for k in range(len(LANGUAGES))]
-    return np.array([best(z, t) if min(t.sum(), (1 - t).sum()) >= 20 else overall for z, t in each])
+    overall, each = best(np.full(len(step), True)), [spoken == k for k in range(len(LANGUAGES))]
+    return np.array([best(m) if min(toxic[m].sum(), other[m].sum()) >= 20 else overall for m in each])
 
 
-def fit_toxicity(sample: DataFrame, **settings: int) -> ToxicityModel | None:
-    """Train on a bounded DataFrame of (text, label), in one task; None without both labels.
+def fit_toxicity(
+    labelled: DataFrame, least: int = 5, dims: int = 8, filters: int = 8, epochs: int = 4, seed: int = 7
+) -> ToxicityModel | None:
+    """Train on every row of (text, label), with labels 0 or 1; None without both labels.
 
-    Copies of a text count once. Only the finished model reaches the driver.
+    Copies of a text count once. Every fifth text is set aside to calibrate the
+    thresholds. Texts stay on the executors; the driver holds only the network.
     """
-    fields = [StructField(c, BinaryType()) for c in ("words", "stems")]
+    once = labelled.groupBy(F.xxhash64("text").alias("copy"), "label").agg(F.first("text").alias("text"))
+    aside = F.pmod("copy", F.lit(5)) == 4
+    sizes = {r.label: r["count"] for r in once.where(~aside).groupBy("label").count().collect()}
+    if len(sizes) < 2:
+        return None
 
     def hashes(texts: Texts) -> list[pa.Array]:
         words, stems, bounds = word_keys(texts)
         return [pa.array([k[a:b].tobytes() for a, b in zip(bounds, bounds[1:])], pa.binary()) for k in (words, stems)]
 
-    once = sample.groupBy(F.xxhash64("text").alias("copy"), "label").agg(F.first("text").alias("text"))
-    hashed = with_text_columns(once, "text", fields, hashes, keep_text=False).repartition(1).sortWithinPartitions("copy", "label")
-
-    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = [b for b in batches if len(b)]
-        y = np.concatenate([np.empty(0), *(b.column("label").to_numpy() for b in rows)])
-        if len(np.unique(y)) == 2:
-            words, stems = ([np.frombuffer(k, dtype=np.uint64) for b in rows for k in b.column(c).to_pylist()] for c in ("words", "stems"))
-            yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(train(words, stems, y, **settings))])], names=["model"])
+    fields = [StructField(c, BinaryType()) for c in ("words", "stems")]
+    keys, odds = _telling_words(with_text_columns(once.where(~aside), "text", fields, hashes, keep_text=False), sizes, least)
+    vocabulary, placed = Vocabulary.of(keys, VOCABULARY_BITS)
 
-    learned = hashed.mapInArrow(learn, "model binary").collect()
-    return pickle.loads(learned[0].model) if learned else None
+    def tokens(texts: Texts) -> list[pa.Array]:
+        words, stems, bounds = word_keys(texts)
+        rows = vocabulary.tokens(words, stems).astype(np.int32)
+        return [pa.array([rows[a:b].tobytes() for a, b in zip(bounds, bounds[1:])], pa.binary()), pa.array(languages(words, bounds).astype(np.int32))]
+
+    fields = [StructField("tokens", BinaryType()), StructField("language", IntegerType())]
+    known = stored(with_text_columns(once, "text", fields, tokens, keep_text=False), "toxicity")
+    network = Network.begin(odds[placed], dims, filters, seed)
+    for k in range(epochs):
+        _train_round(known.where(~aside), network, -(-sum(sizes.values()) // SHARD_TEXTS), seed + k)
+    model = network.model(vocabulary)
+    model.shift = _thresholds(known.where(aside), model)
+    return model
 
 
 def score_toxicity(

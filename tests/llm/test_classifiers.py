@@ -2,7 +2,7 @@
 
 import pytest
 
-from bondlens.llm import quality_model, queries, toxicity
+from bondlens.llm import quality_model, queries, sampling, toxicity
 
 
 @pytest.mark.parametrize("label, scores", [("quality", queries.quality_scores), ("toxic", queries.toxicity_scores)])
@@ -24,3 +24,15 @@ def test_odd_rows_get_scores(spark, docs, made, no_docs):
             got = score(docs, model).where("score between 0 and 1 and predicted in (0, 1)")
             assert got.count() == len(made)
             assert score(no_docs, model).count() == 0
+
+
+def test_toxicity_is_learned_from_every_labelled_text(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "SHARD_TEXTS", 500)
+    # made-up texts: one word in a few late ones is the only sign of "toxic" there
+    usual = "case when id % 2 = 0 then 'you vile fool' else 'a calm day' end"
+    docs = spark.range(12_000).selectExpr("id doc_id", f"concat(case when id < 11000 then {usual} when id % 2 = 0 then 'zorgle' else 'plain' end, ' text ', id) text")
+    labels = docs.selectExpr("doc_id", "int(doc_id % 2 = 0) toxic")
+    learnable = sampling.labelled_texts(docs, labels, "toxic")
+    assert learnable.count() == docs.where(~sampling.held_out()).count()
+    scored = toxicity.score_toxicity(docs.where(sampling.held_out()), toxicity.fit_toxicity(learnable))
+    assert scored.where("predicted != int(doc_id % 2 = 0)").count() == 0
