@@ -14,6 +14,7 @@ from bondlens.operators import price_paths, quantiles, screen, skyline, strategy
 from bondlens.plans.daily import DailyScreen
 from bondlens.sources import store
 from bondlens.sources.tables import Captures
+from bondlens.sources.workspace import new_run_dir
 from bondlens.streaming import call_watch, late_pages
 
 
@@ -193,3 +194,14 @@ def test_archived_series_are_made_by_several_tasks(spark):
     got = trends.archived_trends(days)
     assert got.count() == 3 * (40 * 41 // 2 - 1)
     assert got.select(F.spark_partition_id()).distinct().count() > 1
+
+
+def test_ranks_of_all_lists_are_made_where_a_date_lies(spark, data_dir):
+    universe = DailyScreen.from_folder(spark, f"{data_dir}/sf0.001").universe.select(*store.STORED_UNIVERSE)
+    ranked = screen.all_ranks(store.by_date(universe), cols=store.STORED_COLUMNS)
+    ranked.write.parquet(path := f"{new_run_dir(spark, 'test')}/ranked")
+    ranked = spark.read.parquet(path)
+    for rank, whole in (("rank", screen.market_ranking), ("candidate_rank", screen.screen_candidates), ("watch_rank", screen.redemption_watch)):
+        got = ranked.where(F.col(rank).isNotNull()).withColumn("rank", F.col(rank)).select(*store.STORED_COLUMNS)
+        want = whole(universe, cols=store.STORED_COLUMNS)
+        assert got.count() > 0 and got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
