@@ -59,6 +59,12 @@ def test_series_are_cut_where_it_costs_least():
     assert price_paths.best_cuts(np.zeros(1)) == [] and price_paths.best_cuts(np.array([0.0, 1.0])) == []  # both ways cost 0.5
 
 
+def test_series_cut_together_are_cut_as_when_alone():
+    chance = np.random.default_rng(4)
+    series = [np.cumsum(chance.normal(0, 0.3, n)) for n in (40, 1, 90, 7, 90)]
+    assert price_paths.best_cuts_of_each(series) == [price_paths.best_cuts(v) for v in series]
+
+
 def test_breaks_name_the_levels_on_both_sides(spark):
     # Made-up bond: 5 days at 100, then 5 at 300; repeated rows and a lower second quote don't matter.
     prices = [(dt.date(2026, 8, 3 + d), "seg00", "000001", 100.0 if d < 5 else 300.0) for d in range(10)]
