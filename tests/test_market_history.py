@@ -92,6 +92,20 @@ def test_boards_are_thinned_out_before_the_rows_of_a_date_meet(spark):
     assert plan.count("FlatMapGroupsInPandas [snapshot_date") == 2
 
 
+def test_scores_are_ranked_with_two_sorts(spark):
+    """Ranks by value follow the order of the places, so only the ranks by gain need another sort."""
+    first, later = dt.date(2026, 8, 3), dt.date(2026, 8, 31)
+    rows = [(d, f"{k:06d}", 100.0 + k // 2 + (k % 3 if d == later else 0), k / 2, 100.0 + k) for d in (first, later) for k in range(20)]
+    universe = spark.createDataFrame(rows, "snapshot_date date, code string, price double, premium double, double_low double")
+    got = strategy.score_return_test(universe, spark.createDataFrame([(first,), (later,)], "run_date date"))
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    values, gains = [100.0 + k // 2 for k in range(20)], [(k % 3) / (100.0 + k // 2) for k in range(20)]
+    ranks = [[sum(a < b for a in v) + (v.count(b) + 1) / 2 for b in v] for v in (values, gains)]
+    price = next(r for r in got.collect() if r.score == "price")
+    assert price.bonds == 20 and math.isclose(price.rank_correlation, np.corrcoef(*ranks)[0, 1], abs_tol=1e-9)
+    assert len([line for line in plan.splitlines() if "Sort [" in line and "score" in line]) == 2
+
+
 @pytest.mark.parametrize("name", ["late_page_match_stream", "live_call_watch"])
 def test_streams_that_arrive_in_parts_end_alike(spark, tmp_path, data_dir, name):
     """Rows arrive out of order over three runs, and each run starts from where the last one stopped."""
