@@ -8,9 +8,13 @@ from pyspark.sql import functions as F
 from bondlens.plans.sizing import broadcast_if_small
 
 
-def overpriced_flag_flips(universe: DataFrame) -> DataFrame:
-    """Bonds whose overpriced flag changed from one tradable date to the next."""
-    per_day = universe.groupBy("snapshot_date", "segment", "code").agg(
+def overpriced_flag_flips(universe: DataFrame, tasks: int) -> DataFrame:
+    """Bonds whose overpriced flag changed from one tradable date to the next.
+
+    The rows of a bond are brought together once, in one of so many tasks.
+    """
+    bonds = universe.select("snapshot_date", "segment", "code", "is_overpriced", "price").repartition(tasks, "segment", "code")
+    per_day = bonds.groupBy("snapshot_date", "segment", "code").agg(
         F.bool_or("is_overpriced").alias("flag"), F.max("price").alias("price")
     )
     w = Window.partitionBy("segment", "code").orderBy("snapshot_date")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from bondlens import jobs
 from bondlens.operators import price_paths, quantiles, screen, skyline, strategy, trends, valuation, yields
+from bondlens.plans import sizing
 from bondlens.plans.daily import DailyScreen
 from bondlens.sources import store
 from bondlens.sources.tables import Captures
@@ -235,3 +236,24 @@ def test_ranks_of_all_lists_are_made_where_a_date_lies(spark, data_dir):
         got = ranked.where(F.col(rank).isNotNull()).withColumn("rank", F.col(rank)).select(*store.STORED_COLUMNS)
         want = whole(universe, cols=store.STORED_COLUMNS)
         assert got.count() > 0 and got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
+
+
+def test_rows_are_dealt_to_more_tasks_as_tables_grow(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", 100)
+    root = f"{data_dir}/sf0.001"
+    c = Captures(spark, root)
+    tasks = -(-c.quote_capture.count() // 100)
+    assert tasks > int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert jobs.overpriced_flag_flips(spark, root).rdd.getNumPartitions() == tasks
+    assert jobs.tradable_universe(spark, root).rdd.getNumPartitions() == tasks
+    rows = [(dt.date(2026, 1, 1 + k % 28), f"{k:06}", 100.0) for k in range(2000)]
+    universe = spark.createDataFrame(rows, "snapshot_date date, code string, price double")
+    assert strategy.next_gains(universe, strategy.run_periods(c.run_dates)).rdd.getNumPartitions() == 20
+
+
+def test_only_the_rows_of_the_chosen_dates_count_for_tasks(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", 1)
+    daily = DailyScreen.from_folder(spark, f"{data_dir}/sf0.001")
+    newest = daily.captures.run_dates.agg(F.max("run_date").alias("snapshot_date"))
+    one = daily.restricted_to(newest)
+    assert one.tasks == max(one.daily_quotes.count(), int(spark.conf.get("spark.sql.shuffle.partitions"))) < daily.tasks
