@@ -35,3 +35,9 @@ def test_every_step_takes_odd_rows(spark, data_dir, name, step):
         texts = {(r.doc_id, r.text or "") for r in left.collect()}
         assert texts == {(i, t or "") for i, t in rows}
     assert step(spark, docs.where(F.lit(False)), folder).count() == 0
+
+
+def test_texts_are_not_written_by_the_tasks_that_score_them(spark, data_dir, capsys):
+    folder = f"{data_dir}/sf0.001"
+    corpus_pipeline.drop_toxic(spark, spark.read.parquet(f"{folder}/documents.parquet"), folder).explain()
+    assert "MapInArrow" not in capsys.readouterr().out
