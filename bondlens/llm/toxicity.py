@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, DoubleType, IntegerType, StructField
 
-from bondlens.llm.arrays import LOWER, Texts, byte_class, mix, prefix_hashes, span_hashes, with_text_columns
+from bondlens.llm.arrays import LOWER, Texts, byte_class, mix, prefix_hashes, span_hashes, text_slices, with_text_columns
 from bondlens.sources.workspace import stored
 
 WORD = byte_class("abcdefghijklmnopqrstuvwxyz0123456789") | (np.arange(256) >= 128)
@@ -32,6 +32,7 @@ STEM_BYTES = 4
 STEM_SALT = np.uint64(0x5354454D)
 VOCABULARY_BITS = 18
 SHARD_TEXTS = 8_000  # texts that one task trains on
+JUDGED_TEXTS = 500  # texts that a task judges at a time to find the thresholds
 
 # Frequent function words that tell the languages apart.
 FUNCTION_WORDS = {
@@ -232,22 +233,34 @@ def _arrays(batch: pa.RecordBatch, column: str, dtype: type) -> list[np.ndarray]
     return [np.frombuffer(k, dtype=dtype) for k in batch.column(column).to_pylist()]
 
 
-def _telling_words(hashed: DataFrame, sizes: dict[int, int], least: int) -> tuple[np.ndarray, np.ndarray]:
-    """Words and stems of at least so many texts with how much likelier they are in toxic ones, clearest first.
+def _word_counts(labelled: DataFrame) -> DataFrame:
+    """For each word and stem of (text, label) the number of texts with it and of toxic ones among them.
 
-    Counted over all texts. Of those that share a slot of the vocabulary only
-    the clearest is fetched, so their number is bounded.
+    A task hashes and counts a few texts at a time in one Python process, so its
+    memory doesn't grow with the texts, and their hashes are never sent back.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            if len(b):
-                each = [np.unique(np.concatenate(k)) for k in zip(_arrays(b, "words", np.uint64), _arrays(b, "stems", np.uint64))]
+            label = b.column("label").to_numpy()
+            for low, high, part in text_slices(b.column("text")):
+                words, stems, bounds = word_keys(part)
+                each = [np.unique(np.concatenate([words[i:j], stems[i:j]])) for i, j in zip(bounds, bounds[1:])]
                 found, at = np.unique(np.concatenate(each), return_inverse=True)
-                toxic = np.repeat(b.column("label").to_numpy(), [len(k) for k in each])
+                toxic = np.repeat(label[low:high], [len(k) for k in each])
                 counts = [found.view(np.int64), np.bincount(at, minlength=len(found)), np.bincount(at, toxic, len(found)).astype(np.int64)]
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in counts], names=["word", "texts", "toxic"])
 
-    words = hashed.mapInArrow(count, "word long, texts long, toxic long").groupBy("word").agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"))
+    counted = labelled.select("text", "label").mapInArrow(count, "word long, texts long, toxic long")
+    return counted.groupBy("word").agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"))
+
+
+def _telling_words(labelled: DataFrame, sizes: dict[int, int], least: int) -> tuple[np.ndarray, np.ndarray]:
+    """Words and stems of at least so many texts with how much likelier they are in toxic ones, clearest first.
+
+    Counted over all texts. Of those that share a slot of the vocabulary only
+    the clearest is fetched, so their number is bounded.
+    """
+    words = _word_counts(labelled)
     odds = F.log((F.col("toxic") + 0.5) / (sizes[1] + 1)) - F.log((F.col("texts") - F.col("toxic") + 0.5) / (sizes[0] + 1))
     known = words.where(F.col("texts") >= least).select("word", odds.alias("odds")).where("abs(odds) >= 0.7")  # the rest tells nothing
     slot = F.col("word").bitwiseAND((1 << VOCABULARY_BITS) - 1)
@@ -285,8 +298,9 @@ def _thresholds(texts: DataFrame, model: ToxicityModel) -> np.ndarray:
     other texts takes the threshold of all languages.
     """
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
-            if len(b):
+        for whole in batches:
+            for low in range(0, len(whole), JUDGED_TEXTS):
+                b = whole.slice(low, JUDGED_TEXTS)
                 rows = _arrays(b, "tokens", np.int32)
                 logit = model.logits(np.concatenate(rows), np.cumsum([0, *map(len, rows)]))
                 step = np.round(np.clip(logit, -30, 30) * 1000).astype(np.int64)
@@ -325,12 +339,7 @@ def fit_toxicity(
     if len(sizes) < 2:
         return None
 
-    def hashes(texts: Texts) -> list[pa.Array]:
-        words, stems, bounds = word_keys(texts)
-        return [pa.array([k[a:b].tobytes() for a, b in zip(bounds, bounds[1:])], pa.binary()) for k in (words, stems)]
-
-    fields = [StructField(c, BinaryType()) for c in ("words", "stems")]
-    keys, odds = _telling_words(with_text_columns(once.where(~aside), "text", fields, hashes, keep_text=False), sizes, least)
+    keys, odds = _telling_words(once.where(~aside), sizes, least)
     vocabulary, placed = Vocabulary.of(keys, VOCABULARY_BITS)
 
     def tokens(texts: Texts) -> list[pa.Array]:

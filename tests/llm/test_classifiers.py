@@ -36,3 +36,12 @@ def test_toxicity_is_learned_from_every_labelled_text(spark, monkeypatch):
     assert learnable.count() == docs.where(~sampling.held_out()).count()
     scored = toxicity.score_toxicity(docs.where(sampling.held_out()), toxicity.fit_toxicity(learnable))
     assert scored.where("predicted != int(doc_id % 2 = 0)").count() == 0
+
+
+def test_words_are_hashed_and_counted_by_one_python_process(spark, capsys):
+    # made-up texts; "awful" and its stem "awfu" are two entries of two texts each
+    texts = spark.createDataFrame([("awful awful day", 1), ("an awful day", 0), (None, 0), ("", 1)], "text string, label int").coalesce(1)
+    counts = toxicity._word_counts(texts)
+    counts.explain()
+    assert capsys.readouterr().out.count("MapInArrow") == 1
+    assert sorted((r.texts, r.toxic) for r in counts.collect()) == [(1, 0)] * 2 + [(2, 1)] * 4
